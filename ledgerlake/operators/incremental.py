@@ -42,6 +42,18 @@ def arrived_before(messages: DataFrame, instant: dt.datetime | str) -> DataFrame
     return messages.filter(F.col("timestamp") < utc_instant(F.lit(text).cast("timestamp_ntz")))
 
 
+def arrived_between(messages: DataFrame, start: dt.datetime | None, end: dt.datetime | None) -> DataFrame:
+    """Messages with broker time in [``start``, ``end``) (UTC); None leaves that
+    side open."""
+    out = messages
+    if end is not None:
+        out = arrived_before(out, end)
+    if start is not None:
+        text = start.strftime("%Y-%m-%d %H:%M:%S")
+        out = out.filter(F.col("timestamp") >= utc_instant(F.lit(text).cast("timestamp_ntz")))
+    return out
+
+
 def _day_versions(valid: DataFrame) -> DataFrame:
     """Per (transaction, UTC arrival day) the newest version that arrived that day.
 

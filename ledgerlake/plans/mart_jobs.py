@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import diagnostics, marts, quality, staging
+from ledgerlake.operators.fraud import fraud_scores
 from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
+from ledgerlake.sources.lake import persist_for_reuse
 
 LOOKBACK_AS_OF = dt.date(2025, 7, 30)
 LOOKBACK_DAYS = 3
@@ -98,3 +100,13 @@ def check_relationship(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_relationship(fact, "merchant_id", marts.dim_merchants(enriched), "merchant_id").select(
         "transaction_id", "merchant_id"
     )
+
+
+FRAUD_CUTOFF = dt.date(2025, 7, 16)
+
+
+def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Fraud probability of every transaction dated on or after the cutoff, from
+    a model trained on the labelled rows before it."""
+    enriched = enriched_from_messages(load_messages(spark, root))
+    return fraud_scores(persist_for_reuse(enriched), FRAUD_CUTOFF)

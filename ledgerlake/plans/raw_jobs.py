@@ -8,6 +8,8 @@ from ledgerlake.operators import cursor, diagnostics, quality, versions
 from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import load_audit, load_messages, raw_from_messages
 from ledgerlake.schemas import RAW_COLUMNS
+from ledgerlake.session import new_work_path
+from ledgerlake.sources.warehouse import append_catalog_table, read_catalog_table
 
 
 def latest_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +64,16 @@ def card_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Card transactions replayed under new ids."""
     return diagnostics.card_replay_duplicates(raw_from_messages(load_messages(spark, root)))
 
+
+
+WAREHOUSE_TABLE = "raw.raw_transactions"
+
+
+def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
+    """Append the raw table to the warehouse table and read it back."""
+    work = new_work_path(spark, "warehouse")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS raw LOCATION '{work}/catalog'")
+    spark.sql(f"DROP TABLE IF EXISTS {WAREHOUSE_TABLE}")
+    append_catalog_table(raw_from_messages(load_messages(spark, root)), WAREHOUSE_TABLE, f"{work}/raw_transactions")
+    back = read_catalog_table(spark, WAREHOUSE_TABLE)
+    return back.select("transaction_id", "customer_name", "amount", "failure_reason", "kafka_offset")

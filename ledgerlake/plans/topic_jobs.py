@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import diagnostics, ingest, quality
 from ledgerlake.plans.inputs import load_cards, load_messages
-from ledgerlake.schemas import PARSED_COLUMNS, VALIDATED_COLUMNS
-from ledgerlake.sources.card_history import normalize_card_transactions
+from ledgerlake.schemas import PARSED_COLUMNS, PARTITION_COLUMNS, VALIDATED_COLUMNS
+from ledgerlake.session import new_work_path
+from ledgerlake.sources.card_history import normalize_card_transactions, read_card_csv
+from ledgerlake.sources.lake import persist_for_reuse, read_table, table_exists, write_partitioned
+from ledgerlake.sources.topic import publish_events, read_topic
 
 # Run id and clock of a card-export replay.
 CARD_RUN_ID = "r1"
@@ -53,3 +56,56 @@ def load_constraint_rejects(spark: SparkSession, root: str) -> DataFrame:
 def normalize_card_transactions_job(spark: SparkSession, root: str) -> DataFrame:
     """Card-export lines mapped to the 18-field transaction event."""
     return normalize_card_transactions(load_cards(spark, root), CARD_RUN_ID, CARD_RUN_NOW)
+
+
+CARD_BATCH_SOURCE = "card_history_batch"
+
+
+def land_card_export(spark: SparkSession, cards: DataFrame, bronze: str, dead_letters: str, run_id: str, now: str) -> None:
+    """Land a card export directly in the Bronze and dead-letter lakes, checked
+    by the stream's validation rules; there is no broker, so the kafka columns
+    are null."""
+    events = normalize_card_transactions(cards, run_id, now)
+    no_broker = events.withColumns(
+        {
+            "kafka_timestamp": F.lit(None).cast("timestamp"),
+            "kafka_offset": F.lit(None).cast("bigint"),
+            "kafka_partition": F.lit(None).cast("int"),
+            "raw_value": F.lit(None).cast("string"),
+        }
+    )
+    prepared = ingest.add_ingest_metadata(
+        ingest.add_event_partitions(ingest.validate_transactions(no_broker)), source=CARD_BATCH_SOURCE
+    )
+    prepared = persist_for_reuse(prepared)
+    write_partitioned(ingest.bronze_rows(prepared), bronze, PARTITION_COLUMNS, mode="append")
+    write_partitioned(ingest.dead_letter_rows(prepared), dead_letters, PARTITION_COLUMNS, mode="append")
+    prepared.unpersist()
+
+
+def card_history_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every card-export line with its validity, broken rules and event day, as
+    landed in the Bronze and dead-letter lakes."""
+    work = new_work_path(spark, "card-ingest")
+    bronze, dead = f"{work}/bronze", f"{work}/dead_letters"
+    land_card_export(spark, load_cards(spark, root), bronze, dead, CARD_RUN_ID, CARD_RUN_NOW)
+    cols = ["transaction_id", "is_valid", "failed_rules", *PARTITION_COLUMNS]
+    parts = []
+    if table_exists(spark, bronze):
+        parts.append(read_table(spark, bronze).withColumn("failed_rules", F.array().cast("array<string>")).select(*cols))
+    if table_exists(spark, dead):
+        parts.append(read_table(spark, dead).select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def replay_card_export(spark: SparkSession, csv_path: str, topic_path: str, run_id: str, now: str) -> DataFrame:
+    """Publish a card-history CSV export onto a topic as keyless JSON events and
+    return the published messages read back (transaction id and JSON text)."""
+    events = normalize_card_transactions(read_card_csv(spark, csv_path), run_id, now)
+    publish_events(events, path=topic_path)
+    published = read_topic(spark, topic_path)
+    text = ingest.payload_text(F.col("value"))
+    return published.select(F.get_json_object(text, "$.transaction_id").alias("transaction_id"), text.alias("value"))

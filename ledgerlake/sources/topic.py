@@ -27,10 +27,18 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream a landed topic copy: every new Parquet file under ``path`` becomes
-    part of the next micro-batch; the checkpoint remembers which were read."""
+    part of the next micro-batch; the checkpoint remembers which were read.
+
+    ``path`` may also name a single file, which is streamed through a glob
+    matching that file (a file stream otherwise needs a folder).
+    """
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        path = f"{path[:-1]}[{path[-1]}]"
     return reader.parquet(path)
 
 
