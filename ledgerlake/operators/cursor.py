@@ -12,6 +12,14 @@ from ledgerlake.operators.versions import latest_per_key
 
 CURSOR_COLUMNS = ["last_loaded_year", "last_loaded_month", "last_loaded_day"]
 
+# The resume cursor per table, as SQL over the audit log.
+LAST_SUCCESSFUL_LOAD_SQL = """
+SELECT table_name, id, last_loaded_year, last_loaded_month, last_loaded_day
+FROM load_audit
+WHERE status = 'SUCCESS'
+QUALIFY row_number() OVER (PARTITION BY table_name ORDER BY id DESC) = 1
+"""
+
 
 def last_successful_load(audit: DataFrame) -> DataFrame:
     """Per table, the cursor of its successful load with the greatest id.

@@ -73,10 +73,10 @@ def fraud_scores(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
     train_x = _with_history(train, history, overall, leave_own_out=True)
     scored_x = _with_history(scored, history, overall, leave_own_out=False)
 
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[*indexers, encoder, assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(
+    model = Pipeline(stages=[indexer, encoder, assembler, LogisticRegression(maxIter=20, regParam=0.001)]).fit(
         train_x.fillna("missing", subset=CATEGORICAL)
     )
     predictions = model.transform(scored_x.fillna("missing", subset=CATEGORICAL))

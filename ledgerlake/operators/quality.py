@@ -142,6 +142,20 @@ def enforce_constraints(df: DataFrame, rules: Sequence[tuple[str, Column]] | Non
     return df.filter(~any_broken), constraint_rejects(df, rules)
 
 
+# Load alerts with the default one-hour limit, as SQL over the audit log.
+LOAD_ALERTS_SQL = """
+SELECT id, table_name, load_timestamp, 'failed' AS alert FROM load_audit WHERE status = 'FAILED'
+UNION ALL
+SELECT id, table_name, load_timestamp, 'unfinished' FROM load_audit
+WHERE status IS NULL OR status NOT IN ('SUCCESS', 'FAILED')
+UNION ALL
+SELECT id, table_name, load_timestamp, 'empty' FROM load_audit
+WHERE status = 'SUCCESS' AND (rows_loaded IS NULL OR rows_loaded = 0)
+UNION ALL
+SELECT id, table_name, load_timestamp, 'slow' FROM load_audit WHERE duration_seconds > 3600
+"""
+
+
 def load_alerts(audit: DataFrame, max_minutes: float = 60) -> DataFrame:
     """One row per (audit row, alert): failed, unfinished, empty or slow."""
     status = F.col("status")

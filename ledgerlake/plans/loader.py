@@ -22,7 +22,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.cursor import latest_partition
 from ledgerlake.operators.versions import VERSION_ORDER, latest_per_key
 from ledgerlake.schemas import AUDIT_SCHEMA, BRONZE_COLUMNS, PARTITION_COLUMNS, RAW_COLUMNS
 from ledgerlake.sources.lake import merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
@@ -87,11 +86,11 @@ def append_audit(spark: SparkSession, tables: LoadTables, run_id: str, outcome:
 def load_batch(spark: SparkSession, tables: LoadTables, batch: DataFrame) -> RunOutcome:
     """Upsert one batch of new Bronze rows into raw; returns what it loaded."""
     newest = persist_for_reuse(latest_per_key(batch.select(*RAW_COLUMNS)))
-    stats = newest.agg(F.count(F.lit(1)).alias("n")).first()
-    top = latest_partition(newest).first()
+    dated = F.when(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull(), F.struct("year", "month", "day"))
+    stats = newest.agg(F.count(F.lit(1)).alias("n"), F.max(dated).alias("top")).first()
     outcome = RunOutcome(rows_loaded=int(stats["n"]))
-    if top is not None and top["year"] is not None:
-        outcome.last_day = (top["year"], top["month"], top["day"])
+    if stats["top"] is not None:
+        outcome.last_day = (stats["top"]["year"], stats["top"]["month"], stats["top"]["day"])
     if outcome.rows_loaded:
         merge_by_key(spark, tables.raw, newest, "transaction_id", PARTITION_COLUMNS, tables.work, newer_first=VERSION_ORDER)
     newest.unpersist()

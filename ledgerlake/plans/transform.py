@@ -60,6 +60,7 @@ def build_marts(
     days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Build every model from ``raw`` and report (table_name, rows) per object."""
+    raw = persist_for_reuse(raw)
     staged = staging.stage_transactions(raw)
     merchants = staging.stage_merchants(raw)
     enriched = persist_for_reuse(staging.enrich_transactions(staged))
@@ -85,6 +86,7 @@ def build_marts(
     counts.append(("fact_transactions", read_fact(spark, fact_path).count()))
     counts += [(name, read_published(spark, name, warehouse).count()) for name in REBUILT]
     enriched.unpersist()
+    raw.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows bigint").select(
         "table_name", F.col("rows").cast("bigint")
     )

@@ -23,6 +23,31 @@ CARD_CONSTANTS = {
     "ip_address": "192.168.1.1",
 }
 
+# The normalized events of an export, as SQL; {run_id} and {now} are the run's
+# parameters.
+NORMALIZED_CARD_EVENTS_SQL = """
+SELECT
+  'TXN_' || trans_num || '_' || '{run_id}' AS transaction_id,
+  coalesce(cc_num, 'UNKNOWN') AS customer_id,
+  regexp_replace(coalesce("first", '') || ' ' || coalesce("last", ''), '^\\s+|\\s+$', '', 'g') AS customer_name,
+  lower(coalesce("first", 'user')) || '.' || lower(coalesce("last", 'example')) || '@email.com' AS customer_email,
+  coalesce(merchant, 'Unknown Merchant') AS merchant_name,
+  coalesce(category, 'misc_net') AS merchant_category,
+  CASE WHEN regexp_full_match(trim(amt), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(amt) AS DOUBLE) ELSE 0.0 END AS amount,
+  'Card' AS payment_method,
+  'SUCCESS' AS status,
+  CAST(NULL AS VARCHAR) AS failure_reason,
+  coalesce(trans_date_trans_time, '{now}') AS "timestamp",
+  coalesce(city, 'Unknown') AS city,
+  coalesce(state, 'Unknown') AS state,
+  'USA' AS country,
+  'USD' AS currency,
+  'Mobile' AS device_type,
+  '192.168.1.1' AS ip_address,
+  coalesce(CASE WHEN regexp_full_match(is_fraud, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim(is_fraud) AS INTEGER) END, 0) AS is_fraud
+FROM card_history
+"""
+
 _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
