@@ -60,6 +60,12 @@ def future_dated_events(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.future_dated_events(raw_from_messages(load_messages(spark, root)))
 
 
+def settlement_latency(spark: SparkSession, root: str) -> DataFrame:
+    """How long settlements of pending transactions take to arrive, and which
+    arrive too late for the nightly lookback."""
+    return diagnostics.settlement_latency(valid_events(load_messages(spark, root)))
+
+
 def card_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Card transactions replayed under new ids."""
     return diagnostics.card_replay_duplicates(raw_from_messages(load_messages(spark, root)))

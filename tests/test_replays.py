@@ -70,3 +70,25 @@ def test_strict_cursor_replay_equals_run_loop(spark, odd_rows):
             cursor = max(dt.date(r["year"], r["month"], r["day"]) for r in new)
     got = incremental.strict_cursor_replay(valid_events(load_messages(spark, root)), FIRST, LAST).collect()
     assert {(g["run_date"], g["transaction_id"]) for g in got} == expected
+
+
+def test_settlement_latency_matches_model(spark, odd_rows):
+    from ledgerlake.operators.diagnostics import settlement_latency
+
+    root, rows = odd_rows
+    valid = [r for r in rows if r["is_valid"]]
+    first_pending = {}
+    for r in valid:
+        if r["status"] == "PENDING":
+            t = r["kafka_timestamp"]
+            first_pending[r["transaction_id"]] = min(t, first_pending.get(r["transaction_id"], t))
+    expected = {}
+    for r in sorted(valid, key=lambda r: (r["kafka_timestamp"], r["kafka_partition"], r["kafka_offset"])):
+        tid = r["transaction_id"]
+        if r["status"] in ("SUCCESS", "FAILED") and tid in first_pending and r["kafka_timestamp"] > first_pending[tid]:
+            expected.setdefault(tid, (r["kafka_timestamp"], r["status"], r["local"].date()))
+    got = settlement_latency(valid_events(load_messages(spark, root))).collect()
+    assert {g["transaction_id"]: (g["settled_at"], g["final_status"], g["transaction_date"]) for g in got} == expected
+    for g in got:
+        assert g["missed_by_lookback"] == (g["settled_at"].date() > g["transaction_date"] + dt.timedelta(days=3))
+        assert g["latency_hours"] > 0
