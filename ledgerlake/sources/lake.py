@@ -58,14 +58,22 @@ def persist_for_reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_cols``.
+def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Group rows by table partition before a partitioned write.
 
-    ``overwrite`` replaces the whole table (a full refresh drops every partition
-    the new contents lack); Spark's writer sorts each task's rows by partition, so
-    a day holding a large share of rows is written by many tasks in parallel.
+    The rebalance hint lets adaptive execution size the write tasks from the
+    measured data: small partitions share a task (few files per folder) and a
+    partition holding a large share of rows is split over several tasks, so a hot
+    day neither stalls one writer nor becomes thousands of tiny files.
     """
-    writer = df.write.mode(mode)
+    return df.hint("rebalance", *partition_cols)
+
+
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite") -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_cols``; ``overwrite``
+    replaces the whole table, so a full refresh drops every partition the new
+    contents lack."""
+    writer = balanced(df, partition_cols).write.mode(mode)
     if mode == "overwrite":
         writer = writer.option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_cols).parquet(path)
@@ -113,7 +121,7 @@ def overwrite_partitions(
     """Replace the ``touched`` partitions of the table at ``path`` with
     ``contents`` (which must hold only rows of those partitions)."""
     staging = f"{work_root}/staging-{uuid.uuid4().hex[:12]}"
-    contents.write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
+    balanced(contents, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
     staged = spark.read.parquet(staging)
     present = set(_touched_partitions([staged], partition_cols)) if table_exists(spark, staging) else set()
     if present:
@@ -155,7 +163,7 @@ def merge_by_key(
     if not table_exists(spark, path):
         touched = _touched_partitions([updates], partition_cols)
         if touched:
-            updates.write.mode("append").partitionBy(*partition_cols).parquet(path)
+            balanced(updates, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
         return touched
     target = spark.read.parquet(path).select(*columns)
     homes = target.join(updates.select(key), key, "left_semi")
