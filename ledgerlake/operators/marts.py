@@ -151,6 +151,17 @@ def daily_revenue_by_currency(enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_daily_spend(fact: DataFrame) -> DataFrame:
+    """Per customer and transaction day: transactions, spend, successful and
+    fraud counts; the input of per-customer velocity checks."""
+    return fact.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("amount").alias("total_spent"),
+        F.count_if(F.col("is_successful")).alias("successful_transactions"),
+        F.count_if(_is_fraud()).alias("fraud_transactions"),
+    )
+
+
 def approx_daily_unique_counts(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct customers and merchants per day.
 

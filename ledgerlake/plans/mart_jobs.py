@@ -71,6 +71,11 @@ def daily_revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
     return marts.daily_revenue_by_currency(enriched_from_messages(load_messages(spark, root)))
 
 
+def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer and day spend and counts from the fact over all messages."""
+    return marts.customer_daily_spend(marts.fact_transactions(enriched_from_messages(load_messages(spark, root))))
+
+
 def approx_daily_unique_counts(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_daily_unique_counts(enriched_from_messages(load_messages(spark, root)))
 

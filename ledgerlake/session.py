@@ -19,13 +19,25 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
-def build_session(master: str | None = None, app_name: str = "ledgerlake", **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+def build_session(
+    master: str | None = None,
+    app_name: str = "ledgerlake",
+    shuffle_partitions: int | None = None,
+    **conf: str,
+) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``shuffle_partitions`` sets the initial shuffle width; adaptive execution then
+    coalesces it to about 64 MB per task from measured sizes.  On a large cluster
+    set it well above the core count (for example a few times the number of
+    executor cores), so that no reducer receives more than fits in memory.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():

@@ -8,6 +8,8 @@ history is replayed in batch.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +68,12 @@ def read_kafka_stream(
     return reader.load().select("topic", "partition", "offset", "timestamp", "value")
 
 
+def kafka_starting_offsets(offsets: dict[int, int], topic: str = DEFAULT_TOPIC) -> str:
+    """Kafka's per-partition ``startingOffsets`` JSON for a replay; partitions not
+    named start at the earliest offset (-2)."""
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+
+
 def encode_events(events: DataFrame) -> DataFrame:
     """Encode event rows as keyless UTF-8 JSON messages with nulls written out."""
     payload = F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS]), {"ignoreNullFields": "false"})

@@ -133,3 +133,19 @@ def test_marts_reconcile(spark, case):
     assert len(rows) == 4 and all(r["matches"] for r in rows)
     assert len({(r["transactions"], r["amount"]) for r in rows}) == 1
     assert isinstance(rows[0]["amount"], Decimal)
+
+
+def test_customer_daily_spend_matches_model(spark, case):
+    root, expected = case
+    model: dict = {}
+    for r in bf.enriched(bf.latest_versions(expected)):
+        k = (r["customer_id"], r["transaction_date"])
+        n, total, ok, fraud = model.get(k, (0, Decimal("0.00"), 0, 0))
+        model[k] = (n + 1, total + r["amount_cents"], ok + r["is_successful"], fraud + (r["is_fraud"] == 1))
+    got = mart_jobs.customer_daily_spend(spark, root).collect()
+    assert {
+        (g["customer_id"], g["transaction_date"]): (
+            g["transactions"], g["total_spent"], g["successful_transactions"], g["fraud_transactions"]
+        )
+        for g in got
+    } == model
