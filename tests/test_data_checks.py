@@ -8,7 +8,7 @@ import pytest
 from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, check_relationship, check_unique, run_checks
 
 RAW = "transaction_id string, customer_id string, amount double"
-FACT = "transaction_id string, amount decimal(10,2), merchant_id string"
+FACT = "transaction_id string, amount double, merchant_id string"
 DIM = "merchant_id string"
 
 
@@ -21,7 +21,7 @@ def _tables(spark, raw, fact, dim):
 
 
 def test_clean_tables_pass(spark):
-    t = _tables(spark, [("a", "c", 1.0), ("b", "c", 2.0)], [("a", 1, "m1"), ("b", 2, "m2")], [("m1",), ("m2",)])
+    t = _tables(spark, [("a", "c", 1.0), ("b", "c", 2.0)], [("a", 1.0, "m1"), ("b", 2.0, "m2")], [("m1",), ("m2",)])
     rows = run_checks(t).collect()
     assert len(rows) == 9 and all(r["passed"] for r in rows)
     assert_checks_pass(run_checks(t))
@@ -29,7 +29,7 @@ def test_clean_tables_pass(spark):
 
 def test_each_check_finds_its_fault(spark):
     raw = [("a", "c", 1.0), ("a", "c", 1.0), (None, "c", 1.0), ("d", None, 1.0), ("e", "c", None)]
-    fact = [("a", 1, "m1"), ("a", 1, "m1"), ("a", 1, "m1"), (None, 1, "m1"), ("f", None, "m1"), ("g", 1, None), ("h", 1, "zz")]
+    fact = [("a", 1.0, "m1"), ("a", 1.0, "m1"), ("a", 1.0, "m1"), (None, 1.0, "m1"), ("f", None, "m1"), ("g", 1.0, None), ("h", 1.0, "zz")]
     got = {r["check_name"]: r["violations"] for r in run_checks(_tables(spark, raw, fact, [("m1",)])).collect()}
     assert got == {
         "source_not_null_transaction_id": 1,
