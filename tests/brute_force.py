@@ -9,7 +9,7 @@ import hashlib
 import json
 import math
 import re
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 
 EVENT_FIELDS = [
     "transaction_id", "customer_id", "customer_name", "customer_email", "merchant_name",
@@ -61,7 +61,7 @@ def local_dt(text: str | None) -> dt.datetime | None:
 def cents(x: float | None) -> Decimal | None:
     if x is None or math.isnan(x) or math.isinf(x):
         return None
-    q = Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    q = Decimal(repr(x)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP, context=Context(prec=800))
     return None if abs(q) >= Decimal("100000000") else q
 
 
