@@ -52,22 +52,27 @@ def lookback_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer identity (id, name, email): volumes, spend, fraud and success history."""
     return marts.dim_customers(enriched_from_messages(load_messages(spark, root)))
 
 
 def dim_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """One row per merchant (id, name, category): volume, revenue, fraud and success rates."""
     return marts.dim_merchants(enriched_from_messages(load_messages(spark, root)))
 
 
 def daily_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction day: volume, distinct customers and merchants, revenue, success and fraud figures, payment-method counts."""
     return marts.daily_revenue_summary(enriched_from_messages(load_messages(spark, root)))
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction day, the count of each of the four known payment methods."""
     return marts.payment_method_mix(enriched_from_messages(load_messages(spark, root)))
 
 
 def daily_revenue_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue figures split by currency, so rupee and dollar amounts stay apart."""
     return marts.daily_revenue_by_currency(enriched_from_messages(load_messages(spark, root)))
 
 
@@ -77,18 +82,22 @@ def customer_daily_spend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_unique_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per transaction day, HyperLogLog estimates of distinct customers and merchants."""
     return marts.approx_daily_unique_counts(enriched_from_messages(load_messages(spark, root)))
 
 
 def customer_identity_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids seen under more than one name or email."""
     return diagnostics.customer_identity_conflicts(enriched_from_messages(load_messages(spark, root)))
 
 
 def merchant_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Merchant ids shared by different name and category pairs."""
     return diagnostics.merchant_key_collisions(staging.stage_merchants(raw_from_messages(load_messages(spark, root))))
 
 
 def merchant_fraud_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per merchant, the fraud share and a flag above ten percent."""
     return quality.merchant_fraud_flags(enriched_from_messages(load_messages(spark, root)))
 
 

@@ -18,8 +18,8 @@ from ledgerlake.plans.inputs import MESSAGES, load_messages, table_path
 from ledgerlake.schemas import BRONZE_COLUMNS, DEAD_LETTER_COLUMNS
 from ledgerlake.session import new_work_path
 from ledgerlake.sources.lake import lake_presence, read_table, table_exists
-from ledgerlake.sources.topic import read_topic, read_topic_stream
-from ledgerlake.streaming.ingest import LakePaths, ingest_stream, run_to_completion
+from ledgerlake.sources.topic import kafka_starting_offsets, read_kafka_stream, read_topic, read_topic_stream
+from ledgerlake.streaming.ingest import DEFAULT_TRIGGER, LakePaths, ingest_stream, run_to_completion
 from ledgerlake.streaming.metrics import (
     daily_distinct_customers,
     minute_metrics as minute_metrics_agg,
@@ -66,6 +66,23 @@ def ingest_topic(spark: SparkSession, topic: str, work: str | None = None, start
     return paths
 
 
+def ingest_kafka(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    work: str,
+    topic: str = "transactions",
+    start_offsets: dict[int, int] | None = None,
+    partitions: int | None = None,
+    trigger: str | None = DEFAULT_TRIGGER,
+) -> list:
+    """Start the ingest queries on a Kafka topic, from chosen offsets when
+    replaying (with the topic's partition count, partitions not named start at
+    the earliest offset); returns the running queries."""
+    starting = kafka_starting_offsets(start_offsets, topic, partitions) if start_offsets else "latest"
+    stream = read_kafka_stream(spark, bootstrap_servers, topic, starting)
+    return ingest_stream(stream, LakePaths.under(work), trigger=trigger)
+
+
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The Bronze lake after streaming the whole topic."""
     paths = run_ingest(spark, root)

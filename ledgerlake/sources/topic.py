@@ -68,10 +68,16 @@ def read_kafka_stream(
     return reader.load().select("topic", "partition", "offset", "timestamp", "value")
 
 
-def kafka_starting_offsets(offsets: dict[int, int], topic: str = DEFAULT_TOPIC) -> str:
-    """Kafka's per-partition ``startingOffsets`` JSON for a replay; partitions not
-    named start at the earliest offset (-2)."""
-    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+def kafka_starting_offsets(offsets: dict[int, int], topic: str = DEFAULT_TOPIC, partitions: int | None = None) -> str:
+    """Kafka's per-partition ``startingOffsets`` JSON for a replay.
+
+    The connector wants every partition named, so with ``partitions`` (the
+    topic's partition count) the partitions not in ``offsets`` start at the
+    earliest offset (-2).
+    """
+    chosen = {p: -2 for p in range(partitions or 0)}
+    chosen.update(offsets)
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(chosen.items())}})
 
 
 def encode_events(events: DataFrame) -> DataFrame:

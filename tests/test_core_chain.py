@@ -29,7 +29,7 @@ def _same(a, b) -> bool:
     return a == b
 
 
-@pytest.fixture(scope="module", params=["odd", "sf0.001"])
+@pytest.fixture(scope="module", params=["odd", "sf0.001", "sf0.01"])
 def case(request):
     root = f"{data_root()}/{request.param}"
     rows = bf.validated(_messages(root))
