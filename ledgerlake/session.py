@@ -46,16 +46,18 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the cluster's shared work folder (``spark.checkpoint.dir``).
+    """Return the cluster's shared work folder.
 
-    Raises when the session names none: a machine-local fallback would break as soon
-    as a second executor or a restarted driver needs the files.
+    That is ``spark.checkpoint.dir`` when the session names one.  Otherwise the
+    jobs work under the catalog's warehouse folder (``spark.sql.warehouse.dir``),
+    which a cluster keeps on shared storage for its tables, and the session's
+    checkpoint folder is set to it so lineage checkpoints land there too.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for work files")
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerlake_work"
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
