@@ -13,7 +13,7 @@ from conftest import data_root
 from ledgerlake.operators.versions import latest_transaction_versions
 from ledgerlake.plans.inputs import load_messages
 from ledgerlake.plans.lake_jobs import loader_tables
-from ledgerlake.plans.loader import RunOutcome, append_audit, incremental_load, insert_new_into, load_batch
+from ledgerlake.plans.loader import append_audit, incremental_load, insert_new_into, load_batch
 from ledgerlake.plans.stream_jobs import ingest_topic, lake_schema
 from ledgerlake.schemas import AUDIT_SCHEMA
 from ledgerlake.sources.lake import lake_presence, merge_by_key, write_partitioned
