@@ -7,6 +7,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
@@ -87,16 +88,23 @@ def test_replayed_batch_and_audit_are_idempotent(spark, scratch):
     assert spark.read.parquet(tables.audit).count() == 1
 
 
-def test_failed_run_is_audited(spark, scratch):
-    tables = loader_tables(scratch, f"{scratch}/no-such-bronze")
-    try:
-        incremental_load(spark, tables, AUDIT_SCHEMA)
-    except Exception:
-        pass
+def test_failed_run_is_audited(spark, scratch, monkeypatch):
+    from ledgerlake.plans import loader
+
+    root = f"{data_root()}/sf0.001"
+    lake = ingest_topic(spark, f"{root}/txn_messages.parquet", f"{scratch}/lake")
+    tables = loader_tables(scratch, lake.bronze)
+
+    def broken(*_args, **_kwargs):
+        # The failure is made up for the test.
+        raise RuntimeError("warehouse unavailable")
+
+    monkeypatch.setattr(loader, "load_batch", broken)
+    with pytest.raises(Exception):
+        incremental_load(spark, tables, lake_schema(spark, root, "bronze"))
     audit = spark.read.schema(AUDIT_SCHEMA).parquet(tables.audit).collect()
-    assert len(audit) == 1 and audit[0]["status"] in ("FAILED", "SUCCESS")
-    if audit[0]["status"] == "FAILED":
-        assert audit[0]["error_message"]
+    assert len(audit) == 1 and audit[0]["status"] == "FAILED"
+    assert "warehouse unavailable" in audit[0]["error_message"]
 
 
 def test_insert_only_is_idempotent(spark, scratch):
@@ -114,11 +122,13 @@ def test_presence_ignores_uncommitted_files(spark, scratch):
     assert lake_presence(spark, f"{scratch}/missing").first()["passed"] is False
     lake = ingest_topic(spark, f"{root}/txn_messages.parquet", f"{scratch}/lake")
     before = lake_presence(spark, lake.bronze).first()
-    stray = spark.read.parquet(lake.bronze).limit(5)
-    stray.write.parquet(f"{scratch}/stray")
-    part = next(p for p in os.listdir(f"{scratch}/stray") if p.endswith(".parquet"))
-    day = next(p for p in os.listdir(lake.bronze) if p.startswith("year=2025"))
-    os.rename(f"{scratch}/stray/{part}", f"{lake.bronze}/{day}/uncommitted.parquet")
+    day = next(p for p in sorted(os.listdir(lake.bronze)) if p.startswith("year=2025"))
+    month = next(p for p in sorted(os.listdir(f"{lake.bronze}/{day}")) if p.startswith("month="))
+    folder = f"{lake.bronze}/{day}/{month}"
+    sub = next(p for p in sorted(os.listdir(folder)) if p.startswith("day="))
+    committed = next(p for p in os.listdir(f"{folder}/{sub}") if p.endswith(".parquet"))
+    # A data file no micro-batch committed, as a crashed writer would leave it.
+    pq.write_table(pq.read_table(f"{folder}/{sub}/{committed}"), f"{folder}/{sub}/uncommitted.parquet")
     after = lake_presence(spark, lake.bronze).first()
     assert before["rows"] == after["rows"] > 0 and after["passed"]
     assert spark.read.parquet(lake.bronze).filter(F.col("year").isNull()).count() == 0
