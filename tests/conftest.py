@@ -2,10 +2,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
+# Collected timestamps are rendered in the process time zone; the expected values
+# in the tests are UTC wall-clock times.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd; named by TEST_DATA_DIR."""
