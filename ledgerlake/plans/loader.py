@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.versions import VERSION_ORDER, latest_per_key
 from ledgerlake.schemas import AUDIT_SCHEMA, BRONZE_COLUMNS, PARTITION_COLUMNS, RAW_COLUMNS
-from ledgerlake.sources.lake import merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
+from ledgerlake.sources.lake import BROADCAST_KEYS_MAX, merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
 from ledgerlake.streaming.ingest import apply_trigger
 
 
@@ -92,7 +92,16 @@ def load_batch(spark: SparkSession, tables: LoadTables, batch: DataFrame) -> Run
     if stats["top"] is not None:
         outcome.last_day = (stats["top"]["year"], stats["top"]["month"], stats["top"]["day"])
     if outcome.rows_loaded:
-        merge_by_key(spark, tables.raw, newest, "transaction_id", PARTITION_COLUMNS, tables.work, newer_first=VERSION_ORDER)
+        merge_by_key(
+            spark,
+            tables.raw,
+            newest,
+            "transaction_id",
+            PARTITION_COLUMNS,
+            tables.work,
+            newer_first=VERSION_ORDER,
+            updates_count=outcome.rows_loaded,
+        )
     newest.unpersist()
     return outcome
 
@@ -139,9 +148,18 @@ def incremental_load(spark: SparkSession, tables: LoadTables, bronze_schema) ->
 def insert_new_into(spark: SparkSession, path: str, incoming: DataFrame, key: str = "transaction_id") -> int:
     """Insert-only load: append the incoming rows whose key the table at ``path``
     lacks.  Stored rows are never changed, so re-running with the same rows
-    appends nothing.  Returns the number of rows appended."""
+    appends nothing.  Returns the number of rows appended.
+
+    The keys already stored are found by probing the table's key column with the
+    incoming keys (broadcast when their checked count is small), so the table is
+    never shuffled; the anti join then runs against that short list.
+    """
+    incoming = persist_for_reuse(incoming)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(key)
+        keys = incoming.select(key)
+        if incoming.count() <= BROADCAST_KEYS_MAX:
+            keys = F.broadcast(keys)
+        stored = spark.read.parquet(path).select(key).join(keys, key, "left_semi")
         new_rows = incoming.join(stored, key, "left_anti")
     else:
         new_rows = incoming
@@ -150,6 +168,7 @@ def insert_new_into(spark: SparkSession, path: str, incoming: DataFrame, key: st
     if n:
         new_rows.write.mode("append").parquet(path)
     new_rows.unpersist()
+    incoming.unpersist()
     return n
 
 

@@ -143,6 +143,11 @@ def overwrite_partitions(
     remove_tree(spark, staging)
 
 
+# Incoming keys up to this many are broadcast to find where they live in the
+# table (about 50 MB of ids); more keys go through a shuffle join.
+BROADCAST_KEYS_MAX = 1_000_000
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -151,6 +156,7 @@ def merge_by_key(
     partition_cols: Sequence[str],
     work_root: str,
     newer_first: Sequence[str] | None = None,
+    updates_count: int | None = None,
 ) -> list[tuple]:
     """Upsert ``updates`` (unique per key) into the table at ``path``.
 
@@ -158,6 +164,11 @@ def merge_by_key(
     it, the row with the greatest ``newer_first`` values wins and an older update
     is ignored.  A key whose partition changes leaves no stale copy behind.
     Returns the partitions that were rewritten.
+
+    Finding the keys' current partitions reads only the key and partition
+    columns of the table.  When the caller knows the update holds at most
+    ``BROADCAST_KEYS_MAX`` rows (``updates_count``), the keys are broadcast and the
+    table's key column is probed in place instead of being shuffled.
     """
     columns = updates.columns
     if not table_exists(spark, path):
@@ -166,7 +177,10 @@ def merge_by_key(
             balanced(updates, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
         return touched
     target = spark.read.parquet(path).select(*columns)
-    homes = target.join(updates.select(key), key, "left_semi")
+    keys = updates.select(key)
+    if updates_count is not None and updates_count <= BROADCAST_KEYS_MAX:
+        keys = F.broadcast(keys)
+    homes = target.join(keys, key, "left_semi")
     touched = _touched_partitions([homes, updates], partition_cols)
     if not touched:
         return []
