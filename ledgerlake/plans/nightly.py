@@ -1,9 +1,10 @@
 """The nightly batch: lake presence check, raw load, mart build and data tests,
 in order, stopping at the first failed step.
 
-A step that raises an infrastructure error is retried (twice, five minutes apart,
-by default).  A failed gate or data test is a verdict about the data, which a
-retry over the same data cannot change, so it fails the step at once.
+A step that raises an error is retried (twice, five minutes apart, by default);
+that includes an empty lake, whose files may still be landing.  A failed data
+test is a verdict about data already loaded, which a retry cannot change, so it
+fails the step at once.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, assert_flag, run_checks
+from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, run_checks
 from ledgerlake.plans.lake_jobs import read_fact, read_raw
 from ledgerlake.plans.loader import LoadTables, incremental_load
 from ledgerlake.plans.transform import build_marts, read_published
-from ledgerlake.sources.lake import lake_presence
+from ledgerlake.sources.lake import check_data_present as check_lake
 
 DEFAULT_RETRIES = 2
 DEFAULT_RETRY_DELAY_SECONDS = 300.0
@@ -62,7 +63,7 @@ def nightly_steps(
     """The four nightly steps over one lake, raw table and warehouse."""
 
     def check_data_present():
-        assert_flag(lake_presence(spark, tables.bronze), "passed", f"no data in {tables.bronze}")
+        check_lake(spark, tables.bronze)
 
     def load_raw():
         incremental_load(spark, tables, bronze_schema)

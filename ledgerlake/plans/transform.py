@@ -48,6 +48,19 @@ def publish_table(spark: SparkSession, df: DataFrame, name: str, warehouse: str)
     return qualified
 
 
+def materialize(spark: SparkSession, df: DataFrame, name: str, kind: str, warehouse: str | None = None) -> DataFrame:
+    """Publish a model result as a ``view`` (a temporary view, recomputed by every
+    reader) or a ``table`` (rebuilt in full and swapped in atomically)."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    if kind == "table":
+        if warehouse is None:
+            raise ValueError("a table needs a warehouse folder")
+        return spark.table(publish_table(spark, df, name, warehouse))
+    raise ValueError(f"unknown materialization {kind!r}")
+
+
 def read_published(spark: SparkSession, name: str, warehouse: str) -> DataFrame:
     return spark.table(f"{warehouse_database(spark, warehouse)}.{name}")
 
@@ -64,9 +77,9 @@ def build_marts(
     staged = staging.stage_transactions(raw)
     merchants = staging.stage_merchants(raw)
     enriched = persist_for_reuse(staging.enrich_transactions(staged))
-    staged.createOrReplaceTempView("stage_transactions")
-    merchants.createOrReplaceTempView("stage_merchants")
-    enriched.createOrReplaceTempView("enrich_transactions")
+    materialize(spark, staged, "stage_transactions", "view")
+    materialize(spark, merchants, "stage_merchants", "view")
+    materialize(spark, enriched, "enrich_transactions", "view")
 
     fact_path = f"{warehouse}/fact_transactions"
     if table_exists(spark, fact_path):
@@ -80,7 +93,7 @@ def build_marts(
         "daily_revenue_summary": marts.daily_revenue_summary(enriched),
     }
     for name, df in rebuilt.items():
-        publish_table(spark, df, name, warehouse)
+        materialize(spark, df, name, "table", warehouse)
 
     counts = [(name, spark.table(name).count()) for name in VIEWS]
     counts.append(("fact_transactions", read_fact(spark, fact_path).count()))

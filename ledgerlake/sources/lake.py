@@ -229,3 +229,17 @@ def lake_presence(spark: SparkSession, path: str, partition_cols: Sequence[str]
         F.col("rows").cast("bigint"),
         (F.col("rows") > 0).alias("passed"),
     )
+
+
+def check_data_present(spark: SparkSession, path: str, partition_cols: Sequence[str] = ("year", "month", "day")) -> DataFrame:
+    """The lake's presence figures; raises when the lake is missing or empty, so
+    the calling run stops before loading nothing."""
+    stats = lake_presence(spark, path, partition_cols)
+    row = stats.first()
+    if row is None or not row["passed"]:
+        raise LakeEmpty(f"no committed rows in {path}")
+    return stats
+
+
+class LakeEmpty(RuntimeError):
+    """The lake a run depends on is missing or holds no rows."""

@@ -101,3 +101,24 @@ def write_finalized(agg: DataFrame, path: str, checkpoint: str, trigger: str | N
     """Append windows once the watermark finalizes them."""
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     return apply_trigger(writer, trigger).start()
+
+
+def write_metrics(
+    agg: DataFrame,
+    checkpoint: str,
+    sink: str = "console",
+    path: str | None = None,
+    trigger: str | None = METRICS_TRIGGER,
+) -> StreamingQuery:
+    """Emit a metrics aggregate: the whole table to the console or to a Parquet
+    snapshot on every trigger (``console``, ``table``), or finalized windows
+    appended to Parquet (``append``, for watermarked aggregates)."""
+    if sink == "console":
+        return write_console(agg, checkpoint, trigger)
+    if path is None:
+        raise ValueError(f"the {sink} sink needs a path")
+    if sink == "table":
+        return write_complete_table(agg, path, checkpoint, trigger)
+    if sink == "append":
+        return write_finalized(agg, path, checkpoint, trigger)
+    raise ValueError(f"unknown metrics sink {sink!r}")
