@@ -28,6 +28,27 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+TEXT_FIELDS = [c for c in EVENT_COLUMNS if c not in ("amount", "is_fraud")]
+# Values of the wrong JSON type.  Spark's JSON reader renders a number, boolean,
+# object, array, NaN or Infinity token in a text field as its JSON text, and reads
+# an amount given as the string "NaN" or "Infinity" as a number; the event schema
+# wants null for both.
+_NON_TEXT_VALUE = r"\s*:\s*[-0-9tfNI{\[]"
+_TEXT_AMOUNT = r'"amount"\s*:\s*"'
+
+
+def wrong_type_patterns() -> list[tuple[str, str]]:
+    """(field, pattern) pairs that flag a field whose value has the wrong type."""
+    return [(c, f'"{c}"{_NON_TEXT_VALUE}') for c in TEXT_FIELDS] + [("amount", _TEXT_AMOUNT)]
+
+
+def any_wrong_type_pattern() -> str:
+    """One pattern matching any wrong-typed field.  It starts with a single quote
+    character, so the field-name alternation is only tried at quote positions."""
+    names = "|".join(TEXT_FIELDS)
+    return f'"(?:(?:{names})"{_NON_TEXT_VALUE}|amount"\\s*:\\s*")'
+
+
 def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode each broker message into the 18 event fields plus broker metadata.
 
@@ -36,19 +57,32 @@ def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     ``keep_payload`` the decoded text is kept as ``raw_value`` for dead letters.
     """
     text = payload_text(F.col("value"))
+    patterns = wrong_type_patterns()
+    # One combined match per message; the per-field matches run only for the rare
+    # payloads it flags.
+    wrong = F.when(text.rlike(any_wrong_type_pattern()), F.array(*[text.rlike(p) for _, p in patterns]))
     # The decode is a one-row generator so that it runs once per message: filters
     # on the decoded fields cannot be pushed below a generator, which would
     # otherwise re-parse the JSON once per referenced field.
     decoded = F.struct(
         F.from_json(text, EVENT_SCHEMA).alias("_event"),
+        wrong.alias("_wrong"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("offset").alias("kafka_offset"),
         F.col("partition").alias("kafka_partition"),
         *([text.alias("raw_value")] if keep_payload else []),
     )
     parsed = messages.select(F.inline(F.array(decoded)))
+    flag = {name: i for i, (name, _) in enumerate(patterns)}
+
+    def field(c: str) -> Column:
+        value = F.col(f"_event.{c}")
+        if c not in flag:
+            return value.alias(c)
+        return F.when(F.coalesce(F.col("_wrong")[flag[c]], F.lit(False)), F.lit(None)).otherwise(value).alias(c)
+
     return parsed.select(
-        *[F.col(f"_event.{c}").alias(c) for c in EVENT_COLUMNS],
+        *[field(c) for c in EVENT_COLUMNS],
         "kafka_timestamp",
         "kafka_offset",
         "kafka_partition",

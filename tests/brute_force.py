@@ -38,7 +38,8 @@ def decode(value: bytes | None) -> dict:
         if f == "amount":
             event[f] = float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None
         elif f == "is_fraud":
-            event[f] = v if isinstance(v, int) and not isinstance(v, bool) else None
+            in_range = isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31
+            event[f] = v if in_range else None
         else:
             event[f] = v if isinstance(v, str) else None
     return event

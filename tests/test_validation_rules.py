@@ -82,3 +82,40 @@ def test_partitions_ignore_zone_suffix(spark, edge_root):
     assert (zoned["year"], zoned["month"], zoned["day"], zoned["hour"]) == (2025, 6, 3, 10)
     assert zoned["processing_date"] == dt.datetime(2025, 6, 3, 10, 15, 30)
     assert got[22]["year"] is None and got[22]["processing_date"] is None
+
+
+# Fields of the wrong JSON type, each made up for the test.
+WRONG_TYPES = [
+    '{"customer_id": 123, "amount": 5}',
+    '{"customer_id": true, "city": "x"}',
+    '{"customer_id": {"a": 1}}',
+    '{"customer_id": [1, 2]}',
+    '{"customer_id": NaN}',
+    '{"is_fraud": 1.0}',
+    '{"is_fraud": 2147483648}',
+    '{"is_fraud": true}',
+    '{"is_fraud": "1"}',
+    '{"customer_id": null, "amount": -Infinity}',
+    '{"amount": true}',
+    '{"amount": [1]}',
+    '{"amount": 1e400}',
+    '{"amount": "NaN"}',
+    '{"amount": "Infinity", "city": 5}',
+    '{"failure_reason": "x \\"customer_id\\": 5", "customer_id": "C"}',
+]
+
+
+def test_wrong_json_types_read_as_null(spark):
+    import math
+
+    import brute_force as bf
+
+    msgs = [message(0, i, dt.datetime(2025, 6, 3), p) for i, p in enumerate(WRONG_TYPES)]
+    root = write_topic(tempfile.mkdtemp(prefix="types-"), msgs)
+    got = {r["kafka_offset"]: r for r in topic_jobs.parse_events(spark, root).collect()}
+    for e in bf.validated([{**m, "timestamp": m["timestamp"].replace(tzinfo=None)} for m in msgs]):
+        g = got[e["kafka_offset"]]
+        for f in bf.EVENT_FIELDS:
+            a, b = g[f], e[f]
+            same = a == b or (isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b))
+            assert same, (WRONG_TYPES[e["kafka_offset"]], f, a, b)
