@@ -73,3 +73,21 @@ def test_stream_distinct_customers_within_five_percent(spark, scratch):
         got = approx[r["d"]]
         assert abs(got["approx_customers"] - r["n"]) <= 0.05 * r["n"]
         assert got["transactions"] == r["rows"]
+
+
+def test_metrics_resume_from_checkpoint(spark, scratch):
+    root = f"{data_root()}/odd"
+    table = pq.read_table(f"{root}/txn_messages.parquet")
+    topic = f"{scratch}/topic"
+    os.makedirs(topic, exist_ok=True)
+    n = table.num_rows
+    out, ck = f"{scratch}/metrics", f"{scratch}/_metrics_ck"
+    for i, (lo, hi) in enumerate([(0, n // 2), (n // 2, n)]):
+        pq.write_table(table.slice(lo, hi - lo), f"{topic}/part-{i}.parquet")
+        stream = ingest.prepare_messages(read_topic_stream(spark, topic))
+        run_to_completion([write_complete_table(minute_metrics(stream), out, ck, None)])
+    streamed = spark.read.parquet(out)
+    batch = minute_metrics(ingest.prepare_messages(load_messages(spark, root)))
+    cols = ["minute", "total_transactions", "valid_transactions", "invalid_transactions", "fraud_transactions"]
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
