@@ -122,9 +122,10 @@ def overwrite_partitions(
     ``contents`` (which must hold only rows of those partitions)."""
     staging = f"{work_root}/staging-{uuid.uuid4().hex[:12]}"
     balanced(contents, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    staged = spark.read.parquet(staging)
-    present = set(_touched_partitions([staged], partition_cols)) if table_exists(spark, staging) else set()
-    if present:
+    present: set[tuple] = set()
+    if table_exists(spark, staging):
+        staged = spark.read.parquet(staging)
+        present = set(_touched_partitions([staged], partition_cols))
         (
             staged.select(*contents.columns)
             .write.mode("overwrite")

@@ -132,3 +132,14 @@ def test_presence_ignores_uncommitted_files(spark, scratch):
     after = lake_presence(spark, lake.bronze).first()
     assert before["rows"] == after["rows"] > 0 and after["passed"]
     assert spark.read.parquet(lake.bronze).filter(F.col("year").isNull()).count() == 0
+
+
+def test_rebuild_of_a_range_with_no_rows_drops_it(spark, scratch):
+    from ledgerlake.sources.lake import replace_partitions_from
+
+    path, work = f"{scratch}/t", f"{scratch}/_w"
+    write_partitioned(_table(spark, [("A", D[0], 1, 1), ("B", D[1], 1, 1)]), path, ["d"])
+    empty = _table(spark, [("Z", D[5], 1, 1)])
+    in_range = F.col("d") == F.lit(D[0])
+    replace_partitions_from(spark, path, empty, in_range, ["d"], work)
+    assert {r["id"] for r in spark.read.parquet(path).collect()} == {"B"}
