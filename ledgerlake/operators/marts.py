@@ -162,15 +162,24 @@ def customer_daily_spend(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_unique_counts(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct customers and merchants per day.
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error, so a 5%
+# error bound sits about six standard errors out.
+HLL_LG_K = 14
 
-    One fixed-size sketch per day and no shuffle of distinct keys; ``rsd`` 0.01
-    keeps estimates well inside a 5% error bound.
-    """
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated distinct non-null values from a mergeable HLL sketch (exact for
+    small counts); the sketch is a fixed-size buffer per group, combined
+    map-side like any partial aggregate."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
+
+
+def approx_daily_unique_counts(enriched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """HLL estimates of distinct customers and merchants per day: one fixed-size
+    sketch per day instead of a shuffle of every distinct key."""
     return enriched.groupBy("transaction_date").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-        F.approx_count_distinct("merchant_id", rsd).alias("approx_merchants"),
+        approx_distinct("customer_id", lg_k).alias("approx_customers"),
+        approx_distinct("merchant_id", lg_k).alias("approx_merchants"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import local_datetime, utc_wallclock
+from ledgerlake.operators.marts import approx_distinct
 from ledgerlake.streaming.ingest import apply_trigger
 
 METRICS_TRIGGER = "60 seconds"
@@ -66,11 +67,12 @@ def minute_metrics_windowed(prepared: DataFrame, ingestion: str = "kafka_timesta
     return _with_rates(windowed)
 
 
-def daily_distinct_customers(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Running HyperLogLog estimate of distinct customers per event date, with
-    exact row counts."""
+def daily_distinct_customers(valid: DataFrame) -> DataFrame:
+    """Running HLL-sketch estimate of distinct customers per event date, with
+    exact row counts; the sketch is the streaming state, so it survives restarts
+    through the checkpoint."""
     return valid.groupBy(F.to_date(local_datetime("timestamp")).alias("event_date")).agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        approx_distinct("customer_id").alias("approx_customers"),
         F.count(F.lit(1)).alias("transactions"),
     )
 
