@@ -17,6 +17,23 @@ from ledgerlake.operators.marts import approx_distinct
 from ledgerlake.streaming.ingest import apply_trigger
 
 METRICS_TRIGGER = "60 seconds"
+# Shuffle width of the stateful metric queries.  Their state is one small row per
+# minute or day, so a few state partitions suffice; the first run records the
+# width in the checkpoint and every restart keeps it.
+STATE_PARTITIONS = 8
+
+
+def start_stateful(writer, spark, partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with its own shuffle width.  The query copies the
+    session's settings when it starts, so the session's own width is restored
+    right after."""
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or STATE_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def _metric_aggs() -> list[Column]:
@@ -77,7 +94,9 @@ def daily_distinct_customers(valid: DataFrame) -> DataFrame:
     )
 
 
-def write_complete_table(agg: DataFrame, path: str, checkpoint: str, trigger: str | None = METRICS_TRIGGER) -> StreamingQuery:
+def write_complete_table(
+    agg: DataFrame, path: str, checkpoint: str, trigger: str | None = METRICS_TRIGGER, partitions: int | None = None
+) -> StreamingQuery:
     """Emit the whole aggregate table on every trigger, replacing the Parquet
     snapshot at ``path``; the checkpoint carries the state across restarts."""
 
@@ -85,10 +104,10 @@ def write_complete_table(agg: DataFrame, path: str, checkpoint: str, trigger: st
         batch.write.mode("overwrite").parquet(path)
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return apply_trigger(writer, trigger).start()
+    return start_stateful(apply_trigger(writer, trigger), agg.sparkSession, partitions)
 
 
-def write_console(agg: DataFrame, checkpoint: str, trigger: str | None = METRICS_TRIGGER) -> StreamingQuery:
+def write_console(agg: DataFrame, checkpoint: str, trigger: str | None = METRICS_TRIGGER, partitions: int | None = None) -> StreamingQuery:
     """Print the whole aggregate table on every trigger."""
     writer = (
         agg.writeStream.outputMode("complete")
@@ -96,13 +115,15 @@ def write_console(agg: DataFrame, checkpoint: str, trigger: str | None = METRICS
         .option("truncate", "false")
         .option("checkpointLocation", checkpoint)
     )
-    return apply_trigger(writer, trigger).start()
+    return start_stateful(apply_trigger(writer, trigger), agg.sparkSession, partitions)
 
 
-def write_finalized(agg: DataFrame, path: str, checkpoint: str, trigger: str | None = METRICS_TRIGGER) -> StreamingQuery:
+def write_finalized(
+    agg: DataFrame, path: str, checkpoint: str, trigger: str | None = METRICS_TRIGGER, partitions: int | None = None
+) -> StreamingQuery:
     """Append windows once the watermark finalizes them."""
     writer = agg.writeStream.outputMode("append").format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    return apply_trigger(writer, trigger).start()
+    return start_stateful(apply_trigger(writer, trigger), agg.sparkSession, partitions)
 
 
 def write_metrics(
