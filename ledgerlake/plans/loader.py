@@ -121,7 +121,14 @@ def incremental_load(spark: SparkSession, tables: LoadTables, bronze_schema) ->
     started = time.monotonic()
     outcome = RunOutcome()
 
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # A streaming query runs with adaptive execution off; the batch jobs below
+        # (newest-version window, merge, partitioned writes) are ordinary batch
+        # plans and get the caller's setting back, so shuffles are sized from
+        # measured data and partitioned writes are rebalanced.
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", adaptive)
         got = load_batch(spark, tables, batch)
         append_audit(spark, tables, batch_run_id(tables, batch_id), got, "SUCCESS", max(time.monotonic() - started, 1e-6))
         outcome.rows_loaded += got.rows_loaded
