@@ -11,6 +11,8 @@ from ledgerlake.operators import diagnostics, marts, quality, staging
 from ledgerlake.operators.fraud import fraud_scores
 from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
+from ledgerlake.plans.transform import materialize
+from ledgerlake.session import new_work_path
 from ledgerlake.sources.lake import persist_for_reuse
 
 LOOKBACK_AS_OF = dt.date(2025, 7, 30)
@@ -50,19 +52,29 @@ def lookback_window(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("transaction_id", "transaction_date")
 
 
+def _published(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Rebuild ``name`` in full as a published table and read it back."""
+    return materialize(spark, df, name, "table", f"{new_work_path(spark, 'marts')}/warehouse")
+
+
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    """One row per customer identity (id, name, email): volumes, spend, fraud and success history."""
-    return marts.dim_customers(enriched_from_messages(load_messages(spark, root)))
+    """One row per customer identity (id, name, email): volumes, spend, fraud and
+    success history; rebuilt in full as a published table."""
+    return _published(spark, marts.dim_customers(enriched_from_messages(load_messages(spark, root))), "dim_customers")
 
 
 def dim_merchants(spark: SparkSession, root: str) -> DataFrame:
-    """One row per merchant (id, name, category): volume, revenue, fraud and success rates."""
-    return marts.dim_merchants(enriched_from_messages(load_messages(spark, root)))
+    """One row per merchant (id, name, category): volume, revenue, fraud and
+    success rates; rebuilt in full as a published table."""
+    return _published(spark, marts.dim_merchants(enriched_from_messages(load_messages(spark, root))), "dim_merchants")
 
 
 def daily_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per transaction day: volume, distinct customers and merchants, revenue, success and fraud figures, payment-method counts."""
-    return marts.daily_revenue_summary(enriched_from_messages(load_messages(spark, root)))
+    """Per transaction day, in date order: volume, distinct customers and
+    merchants, revenue, success and fraud figures, payment-method counts;
+    rebuilt in full as a published table."""
+    summary = marts.daily_revenue_summary(enriched_from_messages(load_messages(spark, root)))
+    return _published(spark, summary, "daily_revenue_summary").orderBy("transaction_date")
 
 
 def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -49,12 +49,20 @@ def run_ingest(spark: SparkSession, root: str, work: str | None = None, start_of
     return ingest_topic(spark, table_path(root, MESSAGES), work, start_offsets)
 
 
-def ingest_topic(spark: SparkSession, topic: str, work: str | None = None, start_offsets: dict[int, int] | None = None) -> LakePaths:
+def ingest_topic(
+    spark: SparkSession,
+    topic: str,
+    work: str | None = None,
+    start_offsets: dict[int, int] | None = None,
+    with_metrics: bool = False,
+) -> LakePaths:
     """Stream the landed topic at ``topic`` into the lakes under ``work``.
 
     Running it again with the same ``work`` resumes from the checkpoints and
     processes only files that arrived since.  ``start_offsets`` maps a partition
     to its first offset to process; partitions not named start at the earliest.
+    With ``with_metrics`` the per-minute metrics query runs beside the two lake
+    sinks, with its own checkpoint, into ``<work>/minute_metrics``.
     """
     paths = LakePaths.under(work or new_work_path(spark, "ingest"))
     stream = read_topic_stream(spark, topic)
@@ -62,7 +70,14 @@ def ingest_topic(spark: SparkSession, topic: str, work: str | None = None, start
         starts = F.create_map(*[x for p, o in sorted(start_offsets.items()) for x in (F.lit(p), F.lit(o))])
         start = F.coalesce(F.try_element_at(starts, F.col("partition")), F.col("offset"))
         stream = stream.filter(F.col("offset") >= start)
-    run_to_completion(ingest_stream(stream, paths, trigger=None))
+    metrics = None
+    if with_metrics:
+        table = f"{paths.bronze.rsplit('/', 1)[0]}/minute_metrics"
+
+        def metrics(prepared: DataFrame, checkpoint: str):
+            return write_complete_table(minute_metrics_agg(prepared), table, checkpoint, None)
+
+    run_to_completion(ingest_stream(stream, paths, trigger=None, metrics_sink=metrics))
     return paths
 
 
@@ -84,8 +99,9 @@ def ingest_kafka(
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """The Bronze lake after streaming the whole topic."""
-    paths = run_ingest(spark, root)
+    """The Bronze lake after streaming the whole topic (the dead-letter lake and
+    the per-minute metrics are written beside it)."""
+    paths = ingest_topic(spark, table_path(root, MESSAGES), with_metrics=True)
     return read_lake(spark, paths.bronze, lake_schema(spark, root, "bronze"), BRONZE_COLUMNS)
 
 

@@ -91,3 +91,11 @@ def test_metrics_resume_from_checkpoint(spark, scratch):
     cols = ["minute", "total_transactions", "valid_transactions", "invalid_transactions", "fraud_transactions"]
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_ingest_writes_metrics_beside_the_lakes(spark, scratch):
+    root = f"{data_root()}/sf0.001"
+    paths = ingest_topic(spark, f"{root}/txn_messages.parquet", f"{scratch}/lake", with_metrics=True)
+    metrics = spark.read.parquet(f"{scratch}/lake/minute_metrics")
+    assert metrics.agg(F.sum("total_transactions")).first()[0] == load_messages(spark, root).count()
+    assert spark.read.parquet(paths.bronze).count() + spark.read.parquet(paths.dead_letters).count() == load_messages(spark, root).count()
