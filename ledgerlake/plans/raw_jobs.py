@@ -9,7 +9,7 @@ from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import load_audit, load_messages, raw_from_messages
 from ledgerlake.schemas import RAW_COLUMNS
 from ledgerlake.session import new_work_path
-from ledgerlake.sources.warehouse import append_catalog_table, read_catalog_table
+from ledgerlake.sources.warehouse import append_catalog_table, append_jdbc, read_catalog_table, read_jdbc
 
 
 def latest_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -73,13 +73,34 @@ def card_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 WAREHOUSE_TABLE = "raw.raw_transactions"
+# Session settings naming the relational warehouse; without a URL the warehouse
+# table is a catalog table in the shared work folder.
+WAREHOUSE_URL_CONF = "spark.ledgerlake.warehouse.url"
+WAREHOUSE_USER_CONF = "spark.ledgerlake.warehouse.user"
+WAREHOUSE_PASSWORD_CONF = "spark.ledgerlake.warehouse.password"
 
 
 def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
-    """Append the raw table to the warehouse table and read it back."""
-    work = new_work_path(spark, "warehouse")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS raw LOCATION '{work}/catalog'")
-    spark.sql(f"DROP TABLE IF EXISTS {WAREHOUSE_TABLE}")
-    append_catalog_table(raw_from_messages(load_messages(spark, root)), WAREHOUSE_TABLE, f"{work}/raw_transactions")
-    back = read_catalog_table(spark, WAREHOUSE_TABLE)
+    """Append the raw table to the warehouse table raw.raw_transactions and read
+    it back as the models' source: over JDBC when the session names a warehouse
+    URL, else through a catalog table."""
+    raw = raw_from_messages(load_messages(spark, root))
+    url = spark.conf.get(WAREHOUSE_URL_CONF, None)
+    if url:
+        props = {
+            k: v
+            for k, v in {
+                "user": spark.conf.get(WAREHOUSE_USER_CONF, None),
+                "password": spark.conf.get(WAREHOUSE_PASSWORD_CONF, None),
+            }.items()
+            if v
+        }
+        append_jdbc(raw, url, WAREHOUSE_TABLE, props)
+        back = read_jdbc(spark, url, WAREHOUSE_TABLE, props)
+    else:
+        work = new_work_path(spark, "warehouse")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS raw LOCATION '{work}/catalog'")
+        spark.sql(f"DROP TABLE IF EXISTS {WAREHOUSE_TABLE}")
+        append_catalog_table(raw, WAREHOUSE_TABLE, f"{work}/raw_transactions")
+        back = read_catalog_table(spark, WAREHOUSE_TABLE)
     return back.select("transaction_id", "customer_name", "amount", "failure_reason", "kafka_offset")

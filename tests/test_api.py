@@ -47,3 +47,14 @@ def test_metrics_sink_needs_a_path(spark, scratch):
     stream = spark.readStream.format("rate").load()
     with pytest.raises(ValueError):
         write_metrics(stream.groupBy().count(), f"{scratch}/_ck", sink="table")
+
+
+def test_warehouse_export_round_trips(spark):
+    from ledgerlake.plans.raw_jobs import warehouse_export
+
+    root = f"{data_root()}/odd"
+    back = warehouse_export(spark, root)
+    cols = ["transaction_id", "customer_name", "amount", "failure_reason", "kafka_offset"]
+    source = raw_from_messages(load_messages(spark, root)).select(*cols)
+    assert back.count() == source.count()
+    assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
