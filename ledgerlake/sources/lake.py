@@ -172,26 +172,32 @@ def merge_by_key(
     table's key column is probed in place instead of being shuffled.
     """
     columns = updates.columns
-    if not table_exists(spark, path):
-        touched = _touched_partitions([updates], partition_cols)
-        if touched:
-            balanced(updates, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+    # The update is read by several jobs below (touched partitions, the merge
+    # itself); keep it rather than recompute it from its sources each time.
+    updates = persist_for_reuse(updates)
+    try:
+        if not table_exists(spark, path):
+            touched = _touched_partitions([updates], partition_cols)
+            if touched:
+                balanced(updates, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+            return touched
+        target = spark.read.parquet(path).select(*columns)
+        keys = updates.select(key)
+        if updates_count is not None and updates_count <= BROADCAST_KEYS_MAX:
+            keys = F.broadcast(keys)
+        homes = target.join(keys, key, "left_semi")
+        touched = _touched_partitions([homes, updates], partition_cols)
+        if not touched:
+            return []
+        labels = ["/".join(_partition_value(v) for v in t) for t in touched]
+        current = target.filter(_partition_label(partition_cols).isin(labels))
+        both = current.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
+        order = [F.col(c).desc() for c in (newer_first or [])] + [F.col("_incoming").desc()]
+        merged = latest_per_key(both, key, order).drop("_incoming")
+        overwrite_partitions(spark, path, merged.select(*columns), partition_cols, touched, work_root)
         return touched
-    target = spark.read.parquet(path).select(*columns)
-    keys = updates.select(key)
-    if updates_count is not None and updates_count <= BROADCAST_KEYS_MAX:
-        keys = F.broadcast(keys)
-    homes = target.join(keys, key, "left_semi")
-    touched = _touched_partitions([homes, updates], partition_cols)
-    if not touched:
-        return []
-    labels = ["/".join(_partition_value(v) for v in t) for t in touched]
-    current = target.filter(_partition_label(partition_cols).isin(labels))
-    both = current.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
-    order = [F.col(c).desc() for c in (newer_first or [])] + [F.col("_incoming").desc()]
-    merged = latest_per_key(both, key, order).drop("_incoming")
-    overwrite_partitions(spark, path, merged.select(*columns), partition_cols, touched, work_root)
-    return touched
+    finally:
+        updates.unpersist()
 
 
 def replace_partitions_from(
