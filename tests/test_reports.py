@@ -177,3 +177,20 @@ def test_duplicates_approx_counts_and_cursors(spark, case):
     assert fresh["newest_arrival"] == newest
     assert math.isclose(fresh["age_seconds"], (dt.datetime(2025, 8, 20) - newest).total_seconds())
     assert fresh["fresh"] is (fresh["age_seconds"] <= 7200)
+
+
+def test_strict_cursor_filter(spark, case):
+    root, checked, _, _ = case
+    audit = pq.read_table(f"{root}/load_audit.parquet").to_pylist()
+    ok = [a for a in audit if a["status"] == "SUCCESS" and a["table_name"] == "raw_transactions"]
+    top = max(ok, key=lambda a: a["id"]) if ok else None
+    cursor = None
+    if top and None not in (top["last_loaded_year"], top["last_loaded_month"], top["last_loaded_day"]):
+        cursor = dt.date(top["last_loaded_year"], top["last_loaded_month"], top["last_loaded_day"])
+    expected = Counter(
+        (r["transaction_id"], r["kafka_partition"], r["kafka_offset"])
+        for r in checked
+        if r["is_valid"] and (cursor is None or dt.date(r["year"], r["month"], r["day"]) > cursor)
+    )
+    got = Counter((g["transaction_id"], g["kafka_partition"], g["kafka_offset"]) for g in raw_jobs.strict_cursor_filter(spark, root).collect())
+    assert got == expected
