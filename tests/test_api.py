@@ -58,3 +58,13 @@ def test_warehouse_export_round_trips(spark):
     source = raw_from_messages(load_messages(spark, root)).select(*cols)
     assert back.count() == source.count()
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
+
+
+def test_kafka_starting_offsets_name_every_partition():
+    import json
+
+    from ledgerlake.sources.topic import kafka_starting_offsets
+
+    got = json.loads(kafka_starting_offsets({0: 5, 2: 7}, "transactions", partitions=4))
+    assert got == {"transactions": {"0": 5, "1": -2, "2": 7, "3": -2}}
+    assert json.loads(kafka_starting_offsets({1: 3})) == {"transactions": {"1": 3}}
