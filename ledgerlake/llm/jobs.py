@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import chat_format, exact_dedup, mixing, url_filter, warc
+from ledgerlake.llm import chat_format, exact_dedup, mixing, quality, url_filter, warc
 from ledgerlake.session import new_work_path
 
 # Hosts and folders that the crawl takes or leaves; the longest rule that fits decides.
@@ -51,3 +51,8 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     """The rule and verdict for every page's url."""
     rules = ", ".join(f"('{host}', '{path}', '{verdict}')" for host, path, verdict in URL_RULES)
     return url_filter.judge_urls(table(spark, root, "pages"), spark.sql(f"VALUES {rules} AS rules(host, path, verdict)"))
+
+
+def keep_good_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that are neither of low quality nor toxic, with their scores."""
+    return quality.score_documents(table(spark, root, "documents"), table(spark, root, "labels")).filter("kept")
