@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import chat_format, exact_dedup, mixing, quality, url_filter, warc
+from ledgerlake.llm import chat_format, decontaminate, exact_dedup, license_scan, mixing, quality, url_filter, warc
 from ledgerlake.session import new_work_path
 
 # Hosts and folders that the crawl takes or leaves; the longest rule that fits decides.
@@ -56,3 +56,13 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, root: str) -> DataFrame:
     """The documents that are neither of low quality nor toxic, with their scores."""
     return quality.score_documents(table(spark, root, "documents"), table(spark, root, "labels")).filter("kept")
+
+
+def find_license_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence statement in the documents with its family."""
+    return license_scan.scan_licenses(table(spark, root, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontaminate.find_contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))

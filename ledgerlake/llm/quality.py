@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import byte_values, mix, stem_hashes, text_bytes, word_hashes, word_starts
+from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, stem_hashes, text_bytes, word_hashes, word_starts
 from ledgerlake.session import new_work_path
 
 # English insults that mark a text as toxic.
@@ -35,10 +35,6 @@ _BYTES = np.arange(256, dtype=np.uint8)
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
 _LETTER = _UPPER | (_BYTES >= ord("a")) & (_BYTES <= ord("z"))
 _SYMBOL = np.isin(_BYTES, [ord(c) for c in "!#$%&*+<=>@^_`{|}~"])
-# Punctuation parts words here, so that ``idiot!`` and ``idiot`` are one word.
-_BREAKS = ~_LETTER & (_BYTES < 0x80) & ~((_BYTES >= ord("0")) & (_BYTES <= ord("9")))
-_VALUES = byte_values(_BREAKS, np.where(_UPPER, _BYTES + np.uint8(32), _BYTES))
-
 _STEPS = np.concatenate((np.arange(1, 20) / 20, np.arange(2, 11) / 2))
 
 
@@ -52,9 +48,9 @@ def describe(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     The figures are the shares of upper case among letters and of symbols, bars and
     different words per word.
     """
-    starts = word_starts(data, _BREAKS)
-    words = word_hashes(data, starts, _VALUES)
-    stems = [_slots(x, size) for size, x in stem_hashes(data, starts, (4, 6), _VALUES).items()]
+    starts = word_starts(data, PLAIN_BREAKS)
+    words = word_hashes(data, starts, PLAIN_VALUES)
+    stems = [_slots(x, size) for size, x in stem_hashes(data, starts, (4, 6), PLAIN_VALUES).items()]
     found, n = np.bincount(data, minlength=256), max(1, len(words))
     style = np.array([found[_UPPER].sum() / max(1, found[_LETTER].sum()), found[_SYMBOL].sum() / n, found[0x7C] / n, len(np.unique(words)) / n])
     # Each step of a figure that the text reaches is a feature, so that a linear scorer can follow the figure.
@@ -169,7 +165,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     seen = base.join(F.broadcast(reviewed), F.col("doc_id") == F.col("label_id")).select("text", "toxic")
     seen.mapInArrow(features, "toxic int, words array<int>, stems array<int>").write.parquet(f"{work}/reviewed")
     cues = {"insults": np.zeros(1 << FEATURE_BITS, bool)}
-    cues["insults"][_slots(word_hashes(np.frombuffer(INSULTS.encode(), np.uint8), values=_VALUES), 1)] = True
+    cues["insults"][_slots(word_hashes(np.frombuffer(INSULTS.encode(), np.uint8), values=PLAIN_VALUES), 1)] = True
     for kind in ("words", "stems"):
         counted = spark.read.parquet(f"{work}/reviewed").select("toxic", F.explode(F.array_distinct(kind)).alias("feature")).groupBy("feature")
         strong = counted.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).filter("bad >= 3 and bad >= 0.95 * n").orderBy(F.desc("bad"), "feature")

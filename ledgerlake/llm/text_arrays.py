@@ -40,6 +40,10 @@ def byte_values(spaces: np.ndarray, fold: np.ndarray) -> np.ndarray:
 
 
 _VALUES = byte_values(_SPACE, _LOWER)
+# Tables for words without punctuation, in which ``idiot!`` and ``idiot`` are one word.
+_ALNUM = [chr(i).isalnum() for i in range(0x80)] + [True] * 0x80
+PLAIN_BREAKS = ~np.array(_ALNUM)
+PLAIN_VALUES = byte_values(PLAIN_BREAKS, _LOWER)
 
 
 def text_bytes(text: pa.Scalar) -> np.ndarray:
