@@ -24,7 +24,7 @@ INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthle
 
 FEATURE_BITS = 18
 TRAINING_ROWS = 12_000  # bound of the labelled rows and of the training sample
-TRAINING_SHARDS = 4
+SHARD_ROWS = 3_000  # the sample is trained in parts of about this many rows
 LEARNING_RATE, SPARSITY = 0.3, 0.01  # step size, and the pull of every weight towards 0
 MAX_CUES = 20_000  # bound of the learned cue words
 GOOD, BAD, ABSTAIN = 0, 1, -1
@@ -103,6 +103,20 @@ def estimate_accuracies(patterns: np.ndarray, counts: np.ndarray, prior: float =
     return bad_vote, posterior
 
 
+def cue_support(reviewed: int, toxic: int) -> int:
+    """Toxic documents that must share a feature before it counts as a cue.
+
+    With fewer, some of the many features would occur in toxic documents only by chance.
+    """
+    share = min(0.5, max(1, toxic) / max(2, reviewed))
+    return int(np.ceil(np.log((1 << FEATURE_BITS) / 0.05) / -np.log(share)))
+
+
+def training_label(pattern: tuple[int, ...], posterior: dict[tuple[int, ...], float]) -> float:
+    """Chance that a document is bad: the reviewer's word where there is one, else the labellers' posterior."""
+    return float(pattern[-1]) if pattern[-1] != ABSTAIN else posterior[pattern]
+
+
 def _train(rows: pd.DataFrame) -> pd.DataFrame:
     """Sparse logistic regression on the shard's posterior labels, one weight vector per aspect."""
     lengths = rows["features"].map(len).to_numpy()
@@ -166,9 +180,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     seen.mapInArrow(features, "toxic int, words array<int>, stems array<int>").write.parquet(f"{work}/reviewed")
     cues = {"insults": np.zeros(1 << FEATURE_BITS, bool)}
     cues["insults"][_slots(word_hashes(np.frombuffer(INSULTS.encode(), np.uint8), values=PLAIN_VALUES), 1)] = True
+    seen_rows, seen_bad = spark.read.parquet(f"{work}/reviewed").agg(F.count("toxic"), F.sum("toxic")).first()
     for kind in ("words", "stems"):
         counted = spark.read.parquet(f"{work}/reviewed").select("toxic", F.explode(F.array_distinct(kind)).alias("feature")).groupBy("feature")
-        strong = counted.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).filter("bad >= 3 and bad >= 0.95 * n").orderBy(F.desc("bad"), "feature")
+        least = cue_support(seen_rows, seen_bad or 0)
+        strong = counted.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).filter(f"bad >= {least} and bad >= 0.95 * n").orderBy(F.desc("bad"), "feature")
         cues[kind] = np.zeros(1 << FEATURE_BITS, bool)
         cues[kind][[r["feature"] for r in strong.limit(MAX_CUES).collect()]] = True
 
@@ -196,9 +212,9 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(np.concatenate(describe(text_bytes(text))[1:])) for text in batch["text"]]
-            chance = [[posteriors[a].get(tuple(v.as_py()), 0.0) for v in batch[a]] for a in ("low", "toxic")]
+            chance = [[training_label(tuple(v.as_py()), posteriors[a]) for v in batch[a]] for a in ("low", "toxic")]
             yield pa.RecordBatch.from_arrays(
-                [pa.compute.bit_wise_and(batch["place"], TRAINING_SHARDS - 1), pa.array(found, pa.list_(pa.int32())), *map(pa.array, chance)],
+                [batch["shard"], pa.array(found, pa.list_(pa.int32())), *map(pa.array, chance)],
                 names=["shard", "features", "low", "toxic"],
             )
 
@@ -206,7 +222,10 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     share = min(1.0, TRAINING_ROWS / max(1, total))
     sampled = cast.withColumn("place", place).filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20)))
     sampled = sampled.withColumnRenamed("doc_id", "label_id")
-    rows = base.join(F.broadcast(sampled), F.col("doc_id") == F.col("label_id")).select("text", "place", "low", "toxic")
+    shards = min(total, TRAINING_ROWS) // SHARD_ROWS + 1
+    rows = base.join(F.broadcast(sampled), F.col("doc_id") == F.col("label_id")).select(
+        "text", F.pmod(F.shiftright("place", 20), F.lit(shards)).alias("shard"), "low", "toxic"
+    )
     trained = (
         rows.mapInArrow(training_rows, "shard long, features array<int>, low double, toxic double")
         .groupBy("shard")
