@@ -1,0 +1,39 @@
+"""Connected components by alternating star contractions, entirely in DataFrames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _hang(edges: DataFrame, smaller: bool) -> DataFrame:
+    """Hang the neighbours of each node on the least of them: the larger ones, or the smaller ones and the node itself."""
+    both = edges if smaller else edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    moved = both.join(least, "a")
+    if smaller:
+        moved = moved.select("b", "low").unionByName(least.select(F.col("a").alias("b"), "low"))
+    else:
+        moved = moved.filter("b > a").select("b", "low")
+    return moved.filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def connected_components(edges: DataFrame, work: str) -> DataFrame:
+    """Give every node of the ``edges`` (a, b) its component's smallest node: node, component.
+
+    Each round is written under ``work``, a new shared folder, which keeps the lineage
+    short.  The rounds grow with the logarithm of the longest path.
+    """
+    spark = edges.sparkSession
+    current = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct()
+    before, turn = None, 0
+    while True:
+        current.write.parquet(f"{work}/round-{turn}")
+        current = spark.read.parquet(f"{work}/round-{turn}")
+        state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == before or not state[0]:
+            return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        before, turn = state, turn + 1
+        current = _hang(_hang(current, smaller=False), smaller=True)

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import chat_format, decontaminate, exact_dedup, license_scan, mixing, quality, url_filter, warc
+from ledgerlake.llm import chat_format, decontaminate, exact_dedup, jaccard_join, license_scan, mixing, quality, url_filter, warc
 from ledgerlake.session import new_work_path
 
 # Hosts and folders that the crawl takes or leaves; the longest rule that fits decides.
@@ -66,3 +66,8 @@ def find_license_statements(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return decontaminate.find_contaminated(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their four-word shingles."""
+    return jaccard_join.similar_documents(table(spark, root, "documents"), width=4, percent=85)
