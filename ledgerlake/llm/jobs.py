@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import chat_format, decontaminate, exact_dedup, jaccard_join, license_scan, mixing, quality, url_filter, warc
+from ledgerlake.llm import chat_format, decontaminate, exact_dedup, jaccard_join, license_scan, mixing, quality, suffix_dedup, url_filter, warc
 from ledgerlake.session import new_work_path
 
 # Hosts and folders that the crawl takes or leaves; the longest rule that fits decides.
@@ -71,3 +71,8 @@ def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
     return jaccard_join.similar_documents(table(spark, root, "documents"), width=4, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document without the passages that earlier documents have."""
+    return suffix_dedup.remove_repeats(table(spark, root, "documents"))
