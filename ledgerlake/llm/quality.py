@@ -154,14 +154,15 @@ def _review(row_quality: pa.Scalar, row_toxic: pa.Scalar) -> tuple[int | None, i
     return row_quality.as_py(), row_toxic.as_py()
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge every document: doc_id, p_low_quality, p_toxic and kept.
+Models = dict[str, tuple[np.ndarray, float]]
+
+
+def train_models(docs: DataFrame, labels: DataFrame) -> Models:
+    """Learn weights and bias for low quality and for toxicity from all documents' votes.
 
     ``labels`` (doc_id, quality, toxic) are reviewed documents; a bounded sample of them
-    teaches the cue labellers and is one voter of its own.  A document is kept unless one
-    of the chances exceeds one half.  Null and empty texts have no features: their
-    chances are 0 and they are kept.  Repeated rows are
-    judged alike.
+    teaches the cue labellers and is one voter of its own.  The scorer is fitted on a
+    bounded sample of the documents.
     """
     spark = docs.sparkSession
     work = new_work_path(spark, "quality")
@@ -232,24 +233,47 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .applyInPandas(_train, "aspect string, bias double, weights binary")
         .collect()
     )
-    # Shards are trained apart and their weights averaged.
-    models = {
-        aspect: (
-            np.mean([np.frombuffer(r["weights"], np.float32) for r in trained if r["aspect"] == aspect], axis=0),
-            float(np.mean([r["bias"] for r in trained if r["aspect"] == aspect])),
-        )
-        for aspect in {r["aspect"] for r in trained}
-    }
+    # Shards are trained apart and their weights averaged.  Without documents nothing counts as bad.
+    empty = (np.zeros(1 << FEATURE_BITS, np.float32), -1.0)
+    mean = lambda rows: (np.mean([np.frombuffer(r["weights"], np.float32) for r in rows], axis=0), float(np.mean([r["bias"] for r in rows])))
+    return {a: mean(rows) if (rows := [r for r in trained if r["aspect"] == a]) else empty for a in ("low", "toxic")}
+
+
+def _judge(texts: pa.Array, models: Models) -> list[list[float]]:
+    """Chances of low quality and of toxicity per text; 0 for null and empty texts."""
+    chances: list[list[float]] = [[], []]
+    for text in texts:
+        data = text_bytes(text)
+        features = np.concatenate(describe(data)[1:]) if len(data) else None
+        for aspect, out in zip(("low", "toxic"), chances, strict=True):
+            out.append(0.0 if features is None else _chance(features, *models[aspect]))
+    return chances
+
+
+def keep_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that are neither of low quality nor toxic.
+
+    A document is kept unless one of the chances exceeds one half.  Null and empty texts
+    have no features and are kept.  Repeated rows are judged alike.
+    """
+    models = train_models(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            low, toxic = map(np.array, _judge(batch["text"], models))
+            yield batch.filter(pa.array((low <= 0.5) & (toxic <= 0.5), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Judge every document as ``keep_documents`` does: doc_id, p_low_quality, p_toxic and kept."""
+    models = train_models(docs, labels)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chances: dict[str, list[float]] = {"low": [], "toxic": []}
-            for text in batch["text"]:
-                data = text_bytes(text)
-                features = np.concatenate(describe(data)[1:]) if len(data) else None
-                for aspect, out in chances.items():
-                    out.append(0.0 if features is None else _chance(features, *models[aspect]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, chances.values())], names=["doc_id", "p_low_quality", "p_toxic"])
-
-    scored = base.mapInArrow(score, "doc_id long, p_low_quality double, p_toxic double")
+            chances = [pa.array(x, pa.float64()) for x in _judge(batch["text"], models)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *chances], names=["doc_id", "p_low_quality", "p_toxic"])
+
+    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, p_low_quality double, p_toxic double")
     return scored.withColumn("kept", (F.col("p_low_quality") <= 0.5) & (F.col("p_toxic") <= 0.5))
