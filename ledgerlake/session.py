@@ -51,10 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
     That is ``spark.checkpoint.dir`` when the session names one.  Otherwise the
     jobs work under the catalog's warehouse folder (``spark.sql.warehouse.dir``),
     which a cluster keeps on shared storage for its tables, and the session's
-    checkpoint folder is set to it so lineage checkpoints land there too.
+    checkpoint folder is set to it so lineage checkpoints land there too.  On a
+    cluster one of the two must be set, since executors don't share local folders.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local") and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_ledgerlake_work"
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
