@@ -21,7 +21,7 @@ from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.text_arrays import mix, shingle_hashes, text_bytes, word_hashes
 from ledgerlake.session import new_work_path
 
-BAND_GROWTH = 1.5  # size limits of the partition schemes grow by this factor
+BAND_GROWTH = 1.25  # size limits of the partition schemes grow by this factor
 TILE_SHINGLES = 1_500_000  # a tile's side holds about this many shingles
 FIRST, LAST = np.uint64(0), np.uint64(2**64 - 1)
 
@@ -46,14 +46,14 @@ def _limits() -> np.ndarray:
 
 @cache
 def _scheme(band: int, percent: int) -> tuple[np.ndarray, int]:
-    """Borders of a band's parts and the number of empty parts that need no key.
+    """Borders of a band's parts and the number of light parts that need no key.
 
     Two linked sets of at most ``limit`` shingles differ in at most ``most`` of them, so
     they agree in at least ``spare + 1`` parts.
     """
     limit = int(_limits()[band])
     most = 2 * limit * (100 - percent) // (100 + percent)
-    spare = 6 + most // 12
+    spare = 6 + most // 6
     parts = most + 1 + spare
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64), spare
 
@@ -62,8 +62,9 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two linked but different sets share at least one.
 
     A set uses the scheme of its size and, if it can link with sets of the next band, that
-    band's scheme too.  Empty parts get keys only in sets with more of them than a scheme
-    spares; then the sets that agree in nothing but empty parts meet as well.
+    band's scheme too.  Parts with fewer than two shingles, in which unrelated sets often
+    agree, get keys only in sets with more of them than a scheme spares; then the sets
+    that agree in nothing but such parts meet as well.
     """
     n, limits = len(shingles), _limits()
     if 2 * (n * 100 // percent) * (100 - percent) < 100 + percent:
@@ -74,7 +75,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     for scheme in (band, band + 1) if n * 100 >= limits[band] * percent else (band,):
         borders, spare = _scheme(scheme, percent)
         cuts = np.concatenate(([0], np.searchsorted(shingles, borders), [n]))
-        full = cuts[1:] > cuts[:-1]
+        full = cuts[1:] - cuts[:-1] >= 2
         if (~full).sum() > spare:
             full[:] = True
         part = np.flatnonzero(full).astype(np.uint64)
@@ -93,10 +94,6 @@ def link_equal_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return keys[heads], owners[heads], np.unique(np.stack((owners[other], lead[other]), axis=1), axis=0)
 
 
-def _blob(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.int64) for x in column]
-
-
 def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of set digests that tie together all sets with a common key.
 
@@ -104,8 +101,9 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     sets, and sends every key once, so a key that a third of all documents have reaches
     the next stage once per task.
     """
-    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    borders = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    # A block stands for the upper bits of its keys, and the next 32 bits are sent.  Keys that
+    # agree by chance only add candidates.
+    bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,9 +115,9 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     seen.add(name)
                     keys.append(part_keys(shingles, percent))
                     owners.append(np.full(len(keys[-1]), name))
-            once, owner, ties = link_equal_keys(np.concatenate(keys), np.concatenate(owners))
-            cuts = [0, *np.searchsorted(once, borders), len(once)]
-            rows = [(k, once[i:j].tobytes(), owner[i:j].tobytes(), b"") for k, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            once, owner, ties = link_equal_keys(np.concatenate(keys) >> np.uint64(32 - bits), np.concatenate(owners))
+            cuts = [0, *np.searchsorted(once, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32)), len(once)]
+            rows = [(k, once[i:j].astype(np.uint32).tobytes(), owner[i:j].tobytes(), b"") for k, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
             rows.append((0, b"", b"", ties.tobytes()))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
@@ -129,7 +127,9 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [(np.empty(0, np.int64),) * 3]
         for batch in batches:
-            held += zip(_blob(batch["keys"]), _blob(batch["owners"]), _blob(batch["ties"]), strict=True)
+            for number, keys, owners, ties in zip(*batch.columns, strict=True):
+                low = np.frombuffer(keys.as_buffer(), np.uint32).astype(np.int64)
+                held.append((low | number.as_py() << 32, *(np.frombuffer(x.as_buffer(), np.int64) for x in (owners, ties))))
         keys, owners, ties = (np.concatenate(x) for x in zip(*held, strict=True))
         _, _, found = link_equal_keys(keys, owners)
         pairs = np.unique(np.concatenate((found, ties.reshape(-1, 2))), axis=0)
@@ -233,7 +233,8 @@ def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int)
 
     spots = tiles.groupBy("rep").agg(F.collect_set(F.struct("tile", "side")).alias("spots"))
     kind = spots.schema["spots"].dataType.simpleString()
-    sets = docs.select("doc_id", "text").join(spots, F.col("doc_id") == F.col("rep")).select("rep", "spots", "text")
+    # Candidates grow with the corpus, so this join is planned for two large sides at any size.
+    sets = docs.select("doc_id", "text").join(spots.hint("merge"), F.col("doc_id") == F.col("rep")).select("rep", "spots", "text")
     placed = sets.mapInArrow(fetch, f"rep long, spots {kind}, shingles binary").select(F.explode("spots").alias("spot"), "rep", "shingles")
     return (
         placed.select("spot.tile", "spot.side", "rep", "shingles")

@@ -17,14 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import byte_values, mix, powers, text_bytes
+from ledgerlake.llm.text_arrays import byte_values, mix, pack, powers, text_bytes, text_slices, unpack
 from ledgerlake.session import new_work_path
 
 MATCH = 50
 GRAM = 20
 WINDOW = MATCH - GRAM + 1  # anchors to choose from in a window
 CHUNK = 1 << 16  # windows hashed at once
-SORTED_AT_ONCE = 1 << 20  # suffixes
+SORTED_AT_ONCE = 1 << 19  # suffixes
+CUT_AT_ONCE = 4 << 20  # bytes of text whose stretches a task holds
 
 _POWERS, _INVERSES = powers(CHUNK + MATCH), powers(CHUNK + MATCH, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = byte_values(np.zeros(256, bool), np.arange(256))
@@ -188,7 +189,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
                 if b > a:
                     at = once[a:b]
                     # The range gives a key's upper bits; a key that is settled here goes on without an owner.
-                    rows.append((i, (key[at] & 0xFFFFFFFF).astype(np.uint32).tobytes(), np.where(several[at], -1, owner[at]).tobytes(), None, None))
+                    rows.append((i, (key[at] & 0xFFFFFFFF).astype(np.uint32).tobytes(), pack(np.where(several[at], -1, owner[at])), None, None))
             rows += [(doc % (1 << bits), None, None, doc, found) for doc, found in spread(key[several], owner[several])]
             kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
@@ -204,7 +205,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
             for number, low, owner in zip(batch["key_range"], batch["low"], batch["owners"], strict=True):
                 if low.is_valid:
                     keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number.as_py() << 32)
-                    owners.append(np.frombuffer(owner.as_buffer(), np.int64))
+                    owners.append(np.frombuffer(unpack(owner), np.int64))
         key, owner = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(key, kind="stable")
         key, owner = key[order], owner[order]
@@ -222,7 +223,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
     """Runs of 50-byte windows that begin in a smaller document too: doc_id, first, last."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, CUT_AT_ONCE):
             pieces, owners, starts, keys = [], [], [], []
             for doc_id, text, known in zip(batch["doc_id"], batch["text"], batch["keys"], strict=True):
                 data = text_bytes(text)
@@ -244,7 +245,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
             for a, b in zip(begins, np.append(begins, len(kept))[1:], strict=True):
                 some = kept[a:b]
                 facts = np.array([(owners[i], starts[i], len(pieces[i]), keys[i]) for i in some], np.int64)
-                rows.append((int(number[a]), b"".join(pieces[i] for i in some), facts.T.tobytes(), b""))
+                rows.append((int(number[a]), pack(b"".join(pieces[i] for i in some)), pack(facts.T), b""))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[0] for r in rows], pa.int64()), *(pa.array([r[i] for r in rows], pa.binary()) for i in (1, 2, 3))],
                 names=["key_range", "pieces", "facts", "done"],
@@ -257,7 +258,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
                 yield _span_batch(done.reshape(-1, 3))
             for text, fact in zip(batch["pieces"], batch["facts"], strict=True):
                 if len(fact.as_buffer()):
-                    raw, rows = text.as_buffer().to_pybytes(), np.frombuffer(fact.as_buffer(), np.int64).reshape(4, -1)
+                    raw, rows = unpack(text), np.frombuffer(unpack(fact), np.int64).reshape(4, -1)
                     ends = np.cumsum(rows[2]).tolist()
                     pieces += [raw[a:b] for a, b in zip([0, *ends], ends)]
                     facts.append(rows)
@@ -270,7 +271,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in text_slices(batches, CUT_AT_ONCE):
         rows = []
         for text, firsts, lasts in zip(batch["text"], batch["firsts"], batch["lasts"], strict=True):
             data = text_bytes(text)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+import zstandard
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -95,3 +99,22 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     for i in range(width):
         total = total * np.uint64(_STEP) + words[i : i + count]
     return mix(total + np.uint64(width))
+
+
+def pack(data: np.ndarray | bytes) -> bytes:
+    """Compress values for a shuffle more tightly than Spark's own codec does."""
+    return zstandard.ZstdCompressor(level=1).compress(data if isinstance(data, bytes) else data.tobytes())
+
+
+def unpack(cell: pa.Scalar) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(cell.as_buffer())
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into pieces of about ``size`` bytes of text, at least a row each."""
+    for batch in batches:
+        lengths = pa.compute.fill_null(pa.compute.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        slot = np.cumsum(lengths, dtype=np.int64) // size
+        starts = np.flatnonzero(np.diff(slot, prepend=-1))
+        for start, end in zip(starts, np.append(starts, len(slot))[1:], strict=True):
+            yield batch.slice(start, end - start)
