@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A local date-time as the event feeds write it: date, 'T' or one space, time, an
 # optional 1-6 digit fraction and an optional zone suffix ('Z' or +HH:mm / -HH:mm)
 # that is ignored.
-LOCAL_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+LOCAL_DATETIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 
 # Placeholder the merchant surrogate key writes for a null part.
 NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"

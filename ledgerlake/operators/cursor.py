@@ -34,10 +34,12 @@ def last_successful_load(audit: DataFrame) -> DataFrame:
 def cursor_date(audit: DataFrame, table: str) -> dt.date | None:
     """The resume day for one table, or None when it has no successful load.
 
-    One row at most reaches the driver.
+    Loads that found nothing record no day and leave the cursor where it was.  One row
+    at most reaches the driver.
     """
-    row = last_successful_load(audit.filter(F.col("table_name") == F.lit(table))).first()
-    if row is None or None in (row["last_loaded_year"], row["last_loaded_month"], row["last_loaded_day"]):
+    dated = audit.filter(F.col("table_name") == F.lit(table)).dropna(subset=CURSOR_COLUMNS)
+    row = last_successful_load(dated).first()
+    if row is None:
         return None
     return dt.date(row["last_loaded_year"], row["last_loaded_month"], row["last_loaded_day"])
 

@@ -4,9 +4,8 @@ distributed.
 
 Features are the transaction's own attributes (amount, hour, weekday, device,
 category, payment method, currency) plus the customer's fraud history from the
-training period.  A training row's own label is left out of its customer's
-history, so the model cannot learn from the answer; scored rows are all later
-than the training period, so their history holds only earlier rows.
+training period.  A row's history holds only days before its own, so the model never
+learns from an answer that was not known yet.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["device_type", "merchant_category", "payment_method", "currency", "time_of_day", "transaction_size", "hour_text", "weekday_text"]
@@ -43,13 +42,17 @@ def customer_history(train: DataFrame) -> DataFrame:
     )
 
 
-def _with_history(rows: DataFrame, history: DataFrame, overall_rate: float, leave_own_out: bool) -> DataFrame:
-    joined = rows.join(history, "customer_id", "left")
+def earlier_history(train: DataFrame) -> DataFrame:
+    """Per customer and day: labelled rows and fraud count of the days before."""
+    before = Window.partitionBy("customer_id").orderBy("transaction_date").rowsBetween(Window.unboundedPreceding, -1)
+    daily = train.groupBy("customer_id", "transaction_date").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("k"))
+    return daily.select("customer_id", "transaction_date", F.sum("n").over(before).alias("_hist_rows"), F.sum("k").over(before).alias("_hist_fraud"))
+
+
+def _with_history(rows: DataFrame, history: DataFrame, overall_rate: float, keys: list[str]) -> DataFrame:
+    joined = rows.join(history, keys, "left")
     n = F.coalesce(F.col("_hist_rows"), F.lit(0)).cast("double")
     k = F.coalesce(F.col("_hist_fraud"), F.lit(0.0))
-    if leave_own_out:
-        n = n - 1
-        k = k - F.col("label")
     prior_weight = 5.0
     rate = (k + F.lit(overall_rate * prior_weight)) / (n + F.lit(prior_weight))
     return joined.withColumns(
@@ -70,8 +73,8 @@ def fraud_scores(enriched: DataFrame, cutoff: dt.date) -> DataFrame:
     scored = rows.filter(F.col("transaction_date") >= boundary)
     history = customer_history(train)
     overall = train.agg(F.avg("label")).first()[0] or 0.0
-    train_x = _with_history(train, history, overall, leave_own_out=True)
-    scored_x = _with_history(scored, history, overall, leave_own_out=False)
+    train_x = _with_history(train, earlier_history(train), overall, ["customer_id", "transaction_date"])
+    scored_x = _with_history(scored, history, overall, ["customer_id"])
 
     indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")

@@ -19,26 +19,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer splits than cores.
-
-    A large input arrives as many files and row groups and is left as it is; a
-    small one stored as a single row group would otherwise decode in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_messages(spark: SparkSession, root: str) -> DataFrame:
     """The landed transaction topic (broker envelope)."""
-    return spread(read_topic(spark, table_path(root, MESSAGES)))
+    return read_topic(spark, table_path(root, MESSAGES))
 
 
 def load_cards(spark: SparkSession, root: str) -> DataFrame:
     """The card-history export, every cell as text."""
-    return spread(spark.read.schema(CARD_SCHEMA).parquet(table_path(root, CARDS)))
+    return spark.read.schema(CARD_SCHEMA).parquet(table_path(root, CARDS))
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:

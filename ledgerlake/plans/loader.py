@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.versions import VERSION_ORDER, latest_per_key
 from ledgerlake.schemas import AUDIT_SCHEMA, BRONZE_COLUMNS, PARTITION_COLUMNS, RAW_COLUMNS
-from ledgerlake.sources.lake import BROADCAST_KEYS_MAX, merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
+from ledgerlake.sources.lake import merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
+from ledgerlake.sources.topic import file_stream
 from ledgerlake.streaming.ingest import apply_trigger
 
 
@@ -59,7 +60,7 @@ def _audit_row(spark: SparkSession, tables: LoadTables, run_id: str, outcome: Ru
         year,
         month,
         day,
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+        dt.datetime.now(dt.timezone.utc),
         outcome.rows_loaded,
         status,
         run_id,
@@ -100,7 +101,6 @@ def load_batch(spark: SparkSession, tables: LoadTables, batch: DataFrame) -> Run
             PARTITION_COLUMNS,
             tables.work,
             newer_first=VERSION_ORDER,
-            updates_count=outcome.rows_loaded,
         )
     newest.unpersist()
     return outcome
@@ -137,7 +137,7 @@ def incremental_load(spark: SparkSession, tables: LoadTables, bronze_schema) ->
         outcome.batches.append(batch_id)
 
     try:
-        stream = spark.readStream.schema(bronze_schema).parquet(tables.bronze).select(*BRONZE_COLUMNS)
+        stream = file_stream(spark, bronze_schema).parquet(tables.bronze).select(*BRONZE_COLUMNS)
         writer = stream.writeStream.option("checkpointLocation", tables.checkpoint).foreachBatch(on_batch)
         query = apply_trigger(writer, None).start()
         query.awaitTermination()
@@ -145,7 +145,7 @@ def incremental_load(spark: SparkSession, tables: LoadTables, bronze_schema) ->
             raise query.exception()
     except Exception as err:
         run_id = f"run_{uuid.uuid4().hex[:8]}"
-        append_audit(spark, tables, run_id, outcome, "FAILED", time.monotonic() - started, str(err)[:4000])
+        append_audit(spark, tables, run_id, outcome, "FAILED", time.monotonic() - started, str(err))
         raise
     if not outcome.batches:
         append_audit(spark, tables, f"run_{uuid.uuid4().hex[:8]}", outcome, "SUCCESS", max(time.monotonic() - started, 1e-6))
@@ -157,16 +157,12 @@ def insert_new_into(spark: SparkSession, path: str, incoming: DataFrame, key: st
     lacks.  Stored rows are never changed, so re-running with the same rows
     appends nothing.  Returns the number of rows appended.
 
-    The keys already stored are found by probing the table's key column with the
-    incoming keys (broadcast when their checked count is small), so the table is
-    never shuffled; the anti join then runs against that short list.
+    Only the table's key column is read.  Adaptive execution broadcasts the incoming
+    keys when their measured size allows it.
     """
     incoming = persist_for_reuse(incoming)
     if table_exists(spark, path):
-        keys = incoming.select(key)
-        if incoming.count() <= BROADCAST_KEYS_MAX:
-            keys = F.broadcast(keys)
-        stored = spark.read.parquet(path).select(key).join(keys, key, "left_semi")
+        stored = spark.read.parquet(path).select(key).join(incoming.select(key), key, "left_semi")
         new_rows = incoming.join(stored, key, "left_anti")
     else:
         new_rows = incoming

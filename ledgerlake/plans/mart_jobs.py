@@ -13,7 +13,7 @@ from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
 from ledgerlake.plans.transform import materialize
 from ledgerlake.session import new_work_path
-from ledgerlake.sources.lake import persist_for_reuse
+from ledgerlake.session import written
 
 LOOKBACK_AS_OF = dt.date(2025, 7, 30)
 LOOKBACK_DAYS = 3
@@ -134,4 +134,4 @@ def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Fraud probability of every transaction dated on or after the cutoff, from
     a model trained on the labelled rows before it."""
     enriched = enriched_from_messages(load_messages(spark, root))
-    return fraud_scores(persist_for_reuse(enriched), FRAUD_CUTOFF)
+    return fraud_scores(written(enriched, "fraud"), FRAUD_CUTOFF)

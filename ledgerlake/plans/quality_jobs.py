@@ -9,7 +9,7 @@ from ledgerlake.functions import utc_instant
 from ledgerlake.operators import marts, quality
 from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
-from ledgerlake.sources.lake import persist_for_reuse
+from ledgerlake.session import written
 
 FRESHNESS_NOW = "2025-08-20 00:00:00"
 FRESHNESS_MAX_AGE_SECONDS = 7200.0
@@ -39,7 +39,7 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_totals_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and money as the fact and the three aggregate marts count them."""
-    enriched = persist_for_reuse(enriched_from_messages(load_messages(spark, root)))
+    enriched = written(enriched_from_messages(load_messages(spark, root)), "reconcile")
     return marts.mart_totals(
         marts.fact_transactions(enriched),
         marts.dim_customers(enriched),

@@ -81,9 +81,9 @@ WAREHOUSE_PASSWORD_CONF = "spark.ledgerlake.warehouse.password"
 
 
 def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
-    """Append the raw table to the warehouse table raw.raw_transactions and read
-    it back as the models' source: over JDBC when the session names a warehouse
-    URL, else through a catalog table."""
+    """Append the raw table to the warehouse and read it back as the models' source:
+    over JDBC to raw.raw_transactions when the session names a warehouse URL, else
+    through a catalog table of this run, so that no existing table is touched."""
     raw = raw_from_messages(load_messages(spark, root))
     url = spark.conf.get(WAREHOUSE_URL_CONF, None)
     if url:
@@ -100,7 +100,7 @@ def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
     else:
         work = new_work_path(spark, "warehouse")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS raw LOCATION '{work}/catalog'")
-        spark.sql(f"DROP TABLE IF EXISTS {WAREHOUSE_TABLE}")
-        append_catalog_table(raw, WAREHOUSE_TABLE, f"{work}/raw_transactions")
-        back = read_catalog_table(spark, WAREHOUSE_TABLE)
+        name = f"{WAREHOUSE_TABLE}_{work.rpartition('-')[2]}"
+        append_catalog_table(raw, name, f"{work}/raw_transactions")
+        back = read_catalog_table(spark, name)
     return back.select("transaction_id", "customer_name", "amount", "failure_reason", "kafka_offset")

@@ -95,8 +95,8 @@ def card_history_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
         parts.append(read_table(spark, bronze).withColumn("failed_rules", F.array().cast("array<string>")).select(*cols))
     if table_exists(spark, dead):
         parts.append(read_table(spark, dead).select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
+    out = spark.createDataFrame([], "transaction_id string, is_valid boolean, failed_rules array<string>, year int, month int, day int")
+    for p in parts:
         out = out.unionByName(p)
     return out
 

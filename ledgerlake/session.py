@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC clocks, adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion from measured sizes) and Arrow transfer.
@@ -67,3 +67,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_path(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared work folder."""
     return f"{shared_dir(spark)}/ledgerlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate that several outputs read to the shared folder, and read it back.
+
+    Unlike a cached table it can't be picked up by a later query over newer inputs.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

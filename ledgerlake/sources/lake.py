@@ -3,15 +3,16 @@ and key-based merges that rewrite only the partitions they touch.
 
 Plain Parquet has no MERGE, so an upsert here (1) finds the partitions the update
 lands in plus those where its keys live now, (2) recomputes exactly those
-partitions into a staging folder, (3) swaps them in with Spark's dynamic partition
-overwrite and (4) removes partitions the merge emptied.  Every step is recomputed
-from the table and the update, so a retry after a crash at any point gives the
-same table, assuming one writer.
+partitions into a staging folder, (3) records the swap in a marker file and (4)
+moves the staged folders into place.  After a crash before the marker the table is
+untouched; after it, the next merge first finishes the recorded swap.  One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -32,22 +33,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created during the current run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table with at least one file."""
+    """True when ``path`` holds a readable Parquet table with at least one file.
+
+    Files below folders such as ``_temporary``, which a crashed write leaves, don't count.
+    """
     if not path_exists(spark, path):
         return False
     fs, p = _fs(spark, path)
+    root = fs.getFileStatus(p).getPath().toString()
     it = fs.listFiles(p, True)
     while it.hasNext():
-        name = it.next().getPath().getName()
-        if name.endswith(".parquet"):
+        parts = it.next().getPath().toString()[len(root) :].split("/")
+        if not any(x.startswith(("_", ".")) for x in parts) and (parts[-1] or root).endswith(".parquet"):
             return True
     return False
 
@@ -121,32 +119,47 @@ def overwrite_partitions(
     """Replace the ``touched`` partitions of the table at ``path`` with
     ``contents`` (which must hold only rows of those partitions)."""
     staging = f"{work_root}/staging-{uuid.uuid4().hex[:12]}"
-    balanced(contents, partition_cols).write.mode("overwrite").partitionBy(*partition_cols).parquet(staging)
-    present: set[tuple] = set()
-    if table_exists(spark, staging):
-        staged = spark.read.parquet(staging)
-        present = set(_touched_partitions([staged], partition_cols))
-        (
-            staged.select(*contents.columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .parquet(path)
-        )
+    balanced(contents, partition_cols).write.partitionBy(*partition_cols).parquet(staging)
+    folders = ["/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, part)) for part in touched]
     fs, _ = _fs(spark, path)
-    for part in touched:
-        if tuple(part) in present:
-            continue
-        sub = "/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, part))
-        target = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{sub}")
-        if fs.exists(target):
-            fs.delete(target, True)
-    remove_tree(spark, staging)
+    staged = [x for x in folders if path_exists(spark, f"{staging}/{x}")]
+    swap = {"staging": staging, "staged": staged, "emptied": sorted(set(folders) - set(staged))}
+    fs.mkdirs(_fs(spark, path)[1])
+    # Written under another name first, so that the marker is there whole or not at all.
+    draft, marker = (_fs(spark, f"{path}/{name}")[1] for name in ("_swap.draft", SWAP_MARKER))
+    out = fs.create(draft, True)
+    out.write(bytearray(json.dumps(swap).encode()))
+    out.close()
+    fs.rename(draft, marker)
+    finish_swap(spark, path)
+
+
+SWAP_MARKER = "_swap.json"
 
 
-# Incoming keys up to this many are broadcast to find where they live in the
-# table (about 50 MB of ids); more keys go through a shuffle join.
-BROADCAST_KEYS_MAX = 1_000_000
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Carry out the partition swap recorded in the table's folder, if there is one.
+
+    A staged folder that is gone was moved by an earlier attempt, so repeating the swap
+    is safe after a crash at any point.
+    """
+    fs, marker = _fs(spark, f"{path}/{SWAP_MARKER}")
+    if not fs.exists(marker):
+        return
+    stream = fs.open(marker)
+    swap = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    stream.close()
+    for folder in swap["staged"]:
+        source, target = (_fs(spark, f"{root}/{folder}")[1] for root in (swap["staging"], path))
+        if fs.exists(source):
+            fs.delete(target, True)
+            fs.mkdirs(target.getParent())
+            if not fs.rename(source, target):
+                raise OSError(f"could not move {source} to {target}")
+    for folder in swap["emptied"]:
+        fs.delete(_fs(spark, f"{path}/{folder}")[1], True)
+    fs.delete(marker, False)
+    spark.catalog.refreshByPath(path)
 
 
 def merge_by_key(
@@ -157,7 +170,6 @@ def merge_by_key(
     partition_cols: Sequence[str],
     work_root: str,
     newer_first: Sequence[str] | None = None,
-    updates_count: int | None = None,
 ) -> list[tuple]:
     """Upsert ``updates`` (unique per key) into the table at ``path``.
 
@@ -167,10 +179,9 @@ def merge_by_key(
     Returns the partitions that were rewritten.
 
     Finding the keys' current partitions reads only the key and partition
-    columns of the table.  When the caller knows the update holds at most
-    ``BROADCAST_KEYS_MAX`` rows (``updates_count``), the keys are broadcast and the
-    table's key column is probed in place instead of being shuffled.
+    columns of the table.
     """
+    finish_swap(spark, path)
     columns = updates.columns
     # The update is read by several jobs below (touched partitions, the merge
     # itself); keep it rather than recompute it from its sources each time.
@@ -179,13 +190,10 @@ def merge_by_key(
         if not table_exists(spark, path):
             touched = _touched_partitions([updates], partition_cols)
             if touched:
-                balanced(updates, partition_cols).write.mode("append").partitionBy(*partition_cols).parquet(path)
+                overwrite_partitions(spark, path, updates, partition_cols, touched, work_root)
             return touched
         target = spark.read.parquet(path).select(*columns)
-        keys = updates.select(key)
-        if updates_count is not None and updates_count <= BROADCAST_KEYS_MAX:
-            keys = F.broadcast(keys)
-        homes = target.join(keys, key, "left_semi")
+        homes = target.join(updates.select(key), key, "left_semi")
         touched = _touched_partitions([homes, updates], partition_cols)
         if not touched:
             return []
@@ -210,6 +218,7 @@ def replace_partitions_from(
 ) -> list[tuple]:
     """Rebuild every partition of the table selected by ``partition_filter`` from
     ``contents``; partitions outside the filter are not touched."""
+    finish_swap(spark, path)
     columns = contents.columns
     target = spark.read.parquet(path).select(*columns)
     touched = _touched_partitions([target.filter(partition_filter), contents.filter(partition_filter)], partition_cols)

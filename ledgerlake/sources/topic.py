@@ -12,8 +12,10 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgerlake.schemas import ENVELOPE_SCHEMA, EVENT_COLUMNS
+from ledgerlake.sources.lake import table_exists
 
 DEFAULT_TOPIC = "transactions"
 
@@ -23,6 +25,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(path)
 
 
+def file_stream(spark: SparkSession, schema) -> DataStreamReader:
+    """A file stream that reads every new file, however old its modification time.
+
+    By default a stream skips files a week older than the newest it has seen, which
+    would lose files that were copied with their times.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def read_topic_stream(
     spark: SparkSession,
     path: str,
@@ -34,7 +45,7 @@ def read_topic_stream(
     ``path`` may also name a single file, which is streamed through a glob
     matching that file (a file stream otherwise needs a folder).
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+    reader = file_stream(spark, ENVELOPE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -116,10 +127,13 @@ def publish_events(
     if not path:
         raise ValueError("publish_events needs a broker or a topic path")
     # Without a broker there is no offset assignment: each writing task becomes a
-    # partition and row positions become offsets, unique within one publish.
+    # partition of its own, after those the topic has, and row positions become offsets.
+    spark = events.sparkSession
+    last = read_topic(spark, path).agg(F.max("partition")).first()[0] if table_exists(spark, path) else None
+    first_partition = 0 if last is None else last + 1
     landed = encoded.select(
         F.lit(topic).alias("topic"),
-        F.spark_partition_id().alias("partition"),
+        (F.spark_partition_id() + F.lit(first_partition)).alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
         F.current_timestamp().alias("timestamp"),
         "value",
