@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -252,22 +253,24 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
             )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, facts = [], [np.empty((4, 0), np.int64)]
-        for batch in batches:
-            if len(done := _numbers(batch["done"])):
-                yield _span_batch(done.reshape(-1, 3))
-            for text, fact in zip(batch["pieces"], batch["facts"], strict=True):
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for _, blocks in groupby(rows, key=lambda row: row[0].as_py()):
+            pieces, facts = [], [np.empty((4, 0), np.int64)]
+            for _, text, fact, done in blocks:
+                if len(done.as_buffer()):
+                    yield _span_batch(np.frombuffer(done.as_buffer(), np.int64).reshape(-1, 3))
                 if len(fact.as_buffer()):
-                    raw, rows = unpack(text), np.frombuffer(unpack(fact), np.int64).reshape(4, -1)
-                    ends = np.cumsum(rows[2]).tolist()
+                    raw, columns = unpack(text), np.frombuffer(unpack(fact), np.int64).reshape(4, -1)
+                    ends = np.cumsum(columns[2]).tolist()
                     pieces += [raw[a:b] for a, b in zip([0, *ends], ends)]
-                    facts.append(rows)
-        docs_, starts, _, keys = np.concatenate(facts, axis=1)
-        yield _span_batch(settle(pieces, docs_.tolist(), starts.tolist(), keys.tolist()))
+                    facts.append(columns)
+            docs_, starts, _, keys = np.concatenate(facts, axis=1)
+            yield _span_batch(settle(pieces, docs_.tolist(), starts.tolist(), keys.tolist()))
 
     known = repeated_anchors(docs, bits).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
     blocks = docs.join(known, "doc_id").mapInArrow(cut, "key_range long, pieces binary, facts binary, done binary")
-    return blocks.repartition("key_range").mapInArrow(meet, "doc_id long, first long, last long")
+    # Sorted by key range, a partition is settled range by range and never held whole.
+    return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(meet, "doc_id long, first long, last long")
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
