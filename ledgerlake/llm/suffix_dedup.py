@@ -198,26 +198,27 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for batch in batches:
-            settled = batch.filter(pa.compute.is_valid(batch["doc_id"])).select(["doc_id", "keys"])
-            if settled.num_rows:
-                yield settled
-            for number, low, owner in zip(batch["key_range"], batch["low"], batch["owners"], strict=True):
-                if low.is_valid:
-                    keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number.as_py() << 32)
+        cells = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for number, blocks in groupby(cells, key=lambda row: row[0].as_py()):
+            keys, owners, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            for _, low, owner, doc_id, settled in blocks:
+                if doc_id.is_valid:
+                    rows.append((doc_id.as_py(), settled.as_buffer().to_pybytes()))
+                else:
+                    keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number << 32)
                     owners.append(np.frombuffer(unpack(owner), np.int64))
-        key, owner = np.concatenate(keys), np.concatenate(owners)
-        order = np.argsort(key, kind="stable")
-        key, owner = key[order], owner[order]
-        starts = _changes(key)
-        sizes = np.diff(np.append(starts, len(key)))
-        back = np.repeat(sizes > 1, sizes) & (owner != -1)
-        rows = spread(key[back], owner[back])
-        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "keys"])
+            key, owner = np.concatenate(keys), np.concatenate(owners)
+            order = np.argsort(key, kind="stable")
+            key, owner = key[order], owner[order]
+            starts = _changes(key)
+            sizes = np.diff(np.append(starts, len(key)))
+            back = np.repeat(sizes > 1, sizes) & (owner != -1)
+            rows += spread(key[back], owner[back])
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "keys"])
 
     blocks = docs.mapInArrow(gather, "key_range long, low binary, owners binary, doc_id long, keys binary")
-    return blocks.repartition("key_range").mapInArrow(compare, "doc_id long, keys binary")
+    # Sorted by key range, a partition is compared range by range and never held whole.
+    return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(compare, "doc_id long, keys binary")
 
 
 def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
@@ -269,7 +270,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
 
     known = repeated_anchors(docs, bits).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
     blocks = docs.join(known, "doc_id").mapInArrow(cut, "key_range long, pieces binary, facts binary, done binary")
-    # Sorted by key range, a partition is settled range by range and never held whole.
+    # Here too one range is held at a time.
     return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(meet, "doc_id long, first long, last long")
 
 
