@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from ledgerlake.functions import local_datetime, to_cents, utc_instant
 from ledgerlake.schemas import (
@@ -29,57 +30,70 @@ def payload_text(value: Column) -> Column:
 
 
 TEXT_FIELDS = [c for c in EVENT_COLUMNS if c not in ("amount", "is_fraud")]
-# Values of the wrong JSON type.  Spark's JSON reader renders a number, boolean,
-# object, array, NaN or Infinity token in a text field as its JSON text, and reads
-# an amount given as the string "NaN" or "Infinity" as a number; the event schema
-# wants null for both.
-_NON_TEXT_VALUE = r"\s*:\s*[-0-9tfNI{\[]"
-_TEXT_AMOUNT = r'"amount"\s*:\s*"'
+STRICT_JSON = {"allowSingleQuotes": "false"}
 
 
-def wrong_type_patterns() -> list[tuple[str, str]]:
-    """(field, pattern) pairs that flag a field whose value has the wrong type."""
-    return [(c, f'"{c}"{_NON_TEXT_VALUE}') for c in TEXT_FIELDS] + [("amount", _TEXT_AMOUNT)]
+def _may_have_wrong_type(text: Column) -> Column:
+    """Whether a payload may hold a field of the wrong JSON type; never false when it does.
 
-
-def any_wrong_type_pattern() -> str:
-    """One pattern matching any wrong-typed field.  It starts with a single quote
-    character, so the field-name alternation is only tried at quote positions."""
+    The pattern starts with a single quote character, so the field names are only tried
+    at quotes.  Names written with escapes can't be matched and count as suspicious.
+    """
     names = "|".join(TEXT_FIELDS)
-    return f'"(?:(?:{names})"{_NON_TEXT_VALUE}|amount"\\s*:\\s*")'
+    escaped = text.contains("\\u00") & text.rlike(r"\\u00[5-7]")
+    return text.rlike(rf'"(?:(?:{names})"\s*:\s*[-0-9tfNI{{\[]|amount"\s*:\s*")') | escaped
+
+
+def _wrong_types(payload: Column) -> Column:
+    """Per text field, and for ``amount`` last, whether its value has the wrong JSON type.
+
+    Spark's JSON reader renders any value of a text field as text and takes an amount
+    given as the text "NaN" or "Infinity" for a number; the event schema wants null.  Read
+    as text, a bare NaN keeps quotes that the text "NaN" loses.
+    """
+    fields = ", ".join(f"`{c}`: variant" for c in TEXT_FIELDS)
+    typed = F.from_json(payload, f"array<struct<{fields}, amount: string>>", STRICT_JSON)
+    return F.get(
+        F.transform(
+            typed,
+            lambda e: F.array(*[F.schema_of_variant(e[c]) != "STRING" for c in TEXT_FIELDS], e["amount"].rlike("^[+-]?[IN]")),
+        ),
+        F.lit(0),
+    )
 
 
 def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode each broker message into the 18 event fields plus broker metadata.
 
-    A payload that is null, empty, not JSON or not a JSON object gives all-null
-    fields; a field of the wrong JSON type is null on its own.  With
+    A payload that is null, empty, not JSON or not exactly one JSON object gives
+    all-null fields; a field of the wrong JSON type is null on its own.  With
     ``keep_payload`` the decoded text is kept as ``raw_value`` for dead letters.
     """
     text = payload_text(F.col("value"))
-    patterns = wrong_type_patterns()
-    # One combined match per message; the per-field matches run only for the rare
-    # payloads it flags.
-    wrong = F.when(text.rlike(any_wrong_type_pattern()), F.array(*[text.rlike(p) for _, p in patterns]))
+    # Read as the only element of an array, an object with anything after it is an error.
+    # Only a payload with a closing bracket could end that array early; such a payload
+    # must also read as the field of an object.
+    payload = F.concat(F.lit("["), text, F.lit("]"))
+    closed = F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), "event string", STRICT_JSON)["event"].isNotNull()
     # The decode is a one-row generator so that it runs once per message: filters
     # on the decoded fields cannot be pushed below a generator, which would
     # otherwise re-parse the JSON once per referenced field.
     decoded = F.struct(
-        F.from_json(text, EVENT_SCHEMA).alias("_event"),
-        wrong.alias("_wrong"),
+        F.from_json(payload, ArrayType(EVENT_SCHEMA), STRICT_JSON).alias("_events"),
+        F.when(text.contains("]"), closed).otherwise(True).alias("_closed"),
+        F.when(_may_have_wrong_type(text), _wrong_types(payload)).alias("_wrong"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("offset").alias("kafka_offset"),
         F.col("partition").alias("kafka_partition"),
         *([text.alias("raw_value")] if keep_payload else []),
     )
     parsed = messages.select(F.inline(F.array(decoded)))
-    flag = {name: i for i, (name, _) in enumerate(patterns)}
+    flag = {name: i for i, name in enumerate([*TEXT_FIELDS, "amount"])}
+    single = F.col("_closed") & (F.size("_events") == 1)
 
     def field(c: str) -> Column:
-        value = F.col(f"_event.{c}")
-        if c not in flag:
-            return value.alias(c)
-        return F.when(F.coalesce(F.col("_wrong")[flag[c]], F.lit(False)), F.lit(None)).otherwise(value).alias(c)
+        usable = single & ~F.coalesce(F.col("_wrong")[flag[c]], F.lit(False)) if c in flag else single
+        return F.when(usable, F.col("_events")[0][c]).alias(c)
 
     return parsed.select(
         *[field(c) for c in EVENT_COLUMNS],

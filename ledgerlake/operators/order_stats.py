@@ -1,92 +1,36 @@
-"""Exact order statistics per group without gathering a group in one place.
-
-Exact percentiles in Spark hold every distinct value of a group in one task's
-memory, which fails when one group carries a large share of the data.  Here the
-k-th smallest distinct value is located by repeated bucket counting: each pass
-splits the remaining value range of every (group, target) into at most
-``buckets`` sub-ranges, counts distinct values per sub-range with a grouped
-aggregation, and keeps the sub-range holding the target.  Only bucket counts
-(at most groups x targets x buckets rows) reach the driver, and once a range
-holds no more than ``buckets`` values those values are read directly.
-"""
+"""Exact order statistics per group without gathering a group in one place."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.lake import persist_for_reuse
-
-
-def kth_distinct_values(
-    df: DataFrame,
-    group: str,
-    value: str,
-    targets: dict[object, list[int]],
-    buckets: int = 1024,
-) -> dict[tuple[object, int], int]:
-    """For each group and 1-based rank k in ``targets[group]``, the k-th smallest
-    distinct integer ``value`` of that group."""
-    spark = df.sparkSession
-    distinct = persist_for_reuse(df.select(group, value).filter(F.col(value).isNotNull()).distinct())
-    bounds = {r[0]: (r[1], r[2]) for r in distinct.groupBy(group).agg(F.min(value), F.max(value)).collect()}
-    # state per (group, k): [lo, hi, rank of k within [lo, hi]]
-    state = {(g, k): [bounds[g][0], bounds[g][1], k] for g, ks in targets.items() for k in ks if g in bounds}
-    found: dict[tuple[object, int], int] = {}
-    while state:
-        ranges = [(g, k, lo, hi, max(1, -(-(hi - lo + 1) // buckets))) for (g, k), (lo, hi, _) in state.items()]
-        small = [(g, k, lo, hi) for g, k, lo, hi, w in ranges if hi - lo + 1 <= buckets]
-        wide = [(g, k, lo, hi, w) for g, k, lo, hi, w in ranges if hi - lo + 1 > buckets]
-        if small:
-            spec = spark.createDataFrame(small, f"_g {df.schema[group].dataType.simpleString()}, _k int, _lo long, _hi long")
-            rows = (
-                distinct.join(F.broadcast(spec), F.col(group) == F.col("_g"))
-                .filter(F.col(value).between(F.col("_lo"), F.col("_hi")))
-                .select("_g", "_k", value)
-                .collect()
-            )
-            values: dict[tuple[object, int], list[int]] = {}
-            for r in rows:
-                values.setdefault((r[0], r[1]), []).append(r[2])
-            for g, k, _, _ in small:
-                vs = sorted(values.get((g, k), []))
-                found[(g, k)] = vs[state[(g, k)][2] - 1]
-                del state[(g, k)]
-        if wide:
-            spec = spark.createDataFrame(wide, f"_g {df.schema[group].dataType.simpleString()}, _k int, _lo long, _hi long, _w long")
-            counts = (
-                distinct.join(F.broadcast(spec), F.col(group) == F.col("_g"))
-                .filter(F.col(value).between(F.col("_lo"), F.col("_hi")))
-                .groupBy("_g", "_k", ((F.col(value) - F.col("_lo")) / F.col("_w")).cast("long").alias("_b"))
-                .count()
-                .collect()
-            )
-            per: dict[tuple[object, int], list[tuple[int, int]]] = {}
-            for r in counts:
-                per.setdefault((r[0], r[1]), []).append((r[2], r[3]))
-            for g, k, lo, hi, w in wide:
-                rank = state[(g, k)][2]
-                for b, n in sorted(per[(g, k)]):
-                    if rank <= n:
-                        state[(g, k)] = [lo + b * w, min(hi, lo + (b + 1) * w - 1), rank]
-                        break
-                    rank -= n
-    distinct.unpersist()
-    return found
-
-
-def median_distinct(df: DataFrame, group: str, value: str) -> dict[object, int]:
-    """Per group, the median of the distinct integer values, rounded down."""
-    counts = {
-        r[0]: r[1]
-        for r in df.select(group, value).filter(F.col(value).isNotNull()).groupBy(group).agg(F.count_distinct(value)).collect()
-    }
-    targets = {g: sorted({(n + 1) // 2, n // 2 + 1}) for g, n in counts.items() if n > 0}
-    kth = kth_distinct_values(df, group, value, targets)
-    out = {}
-    for g, n in counts.items():
-        if n == 0:
-            continue
-        lo, hi = kth[(g, (n + 1) // 2)], kth[(g, n // 2 + 1)]
-        out[g] = (lo + hi) // 2 if n % 2 == 0 else lo
-    return out
+BUCKET_WIDTH = 1 << 16
+
+
+def median_distinct(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group, the median of its distinct integer values, rounded down: group, ``median``.
+
+    Spark's exact percentile holds all distinct values of a group in one task.  Here they
+    are counted by buckets of neighbouring values, running counts find the bucket that
+    holds the middle, and only that bucket's values are ranked.
+    """
+    bucket = F.floor(F.col(value) / F.lit(BUCKET_WIDTH))
+    distinct = df.select(group, value).filter(F.col(value).isNotNull()).distinct().withColumn("_bucket", bucket)
+    whole = Window.partitionBy(group)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (
+        distinct.groupBy(group, "_bucket")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(group, "_bucket", "_n", F.sum("_n").over(whole).alias("_all"), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_ahead"))
+        .withColumns({"_low": F.expr("(_all + 1) div 2"), "_high": F.expr("_all div 2 + 1")})
+    )
+    middle = counts.filter("_low between _ahead + 1 and _ahead + _n or _high between _ahead + 1 and _ahead + _n")
+    rank = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(value)) + F.col("_ahead")
+    return (
+        distinct.join(middle, [group, "_bucket"])
+        .withColumn("_rank", rank)
+        .filter("_rank = _low or _rank = _high")
+        .groupBy(group)
+        .agg(F.floor((F.min(value) + F.max(value)) / 2).alias("median"))
+    )

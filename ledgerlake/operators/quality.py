@@ -38,11 +38,14 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-null ``column`` matches no ``parent.field``."""
-    keys = parent.select(F.col(field).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
-    return child.filter(F.col(column).isNotNull()).join(
-        keys, child[column] == keys["_parent_key"], "left_anti"
-    )
+    """Child rows whose non-null ``column`` matches no ``parent.field``.
+
+    Distinct keys are compared first, so the child's rows, many of which may share one
+    key, are only joined with the keys that are missing.
+    """
+    keys = parent.select(F.col(field).alias("_key")).filter(F.col("_key").isNotNull())
+    missing = child.select(F.col(column).alias("_key")).filter(F.col("_key").isNotNull()).distinct().join(keys, "_key", "left_anti")
+    return child.join(missing, F.col(column) == F.col("_key"), "left_semi")
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, run_checks
 from ledgerlake.plans.lake_jobs import read_fact, read_raw
@@ -32,25 +33,27 @@ def run_steps(
     retry_delay_seconds: float = DEFAULT_RETRY_DELAY_SECONDS,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
-    """Run steps in order; one (step_order, step, status) row per attempted step."""
+    """Run steps in order; one row per attempted step: step_order, step, status and the last ``error``."""
     outcomes = []
     for order, (name, step) in enumerate(steps, start=1):
-        status = "FAILED"
+        status, error = "FAILED", None
         for attempt in range(retries + 1):
             try:
                 step()
-                status = "SUCCESS"
+                status, error = "SUCCESS", None
                 break
-            except CheckFailed:
+            except CheckFailed as failure:
+                error = str(failure)
                 break
-            except Exception:
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
                 if attempt == retries:
                     break
                 sleep(retry_delay_seconds)
-        outcomes.append((order, name, status))
+        outcomes.append((order, name, status, error))
         if status != "SUCCESS":
             break
-    return spark.createDataFrame(outcomes, "step_order int, step string, status string")
+    return spark.createDataFrame(outcomes, "step_order int, step string, status string, error string")
 
 
 def nightly_steps(
@@ -60,7 +63,11 @@ def nightly_steps(
     warehouse: str,
     run_date: dt.date | None = None,
 ) -> list[tuple[str, Callable[[], object]]]:
-    """The four nightly steps over one lake, raw table and warehouse."""
+    """The four nightly steps over one lake, raw table and warehouse.
+
+    The results of all data tests are added to ``<warehouse>/data_test_results`` with the
+    time of the run, before a failed one fails the step.
+    """
 
     def check_data_present():
         check_lake(spark, tables.bronze)
@@ -80,7 +87,10 @@ def nightly_steps(
                 "dim_merchants": read_published(spark, "dim_merchants", warehouse),
             }
         )
-        assert_checks_pass(checks)
+        results = f"{warehouse}/data_test_results"
+        tested_at = dt.datetime.now(dt.timezone.utc)
+        checks.withColumn("tested_at", F.lit(tested_at)).write.mode("append").parquet(results)
+        assert_checks_pass(spark.read.parquet(results).filter(F.col("tested_at") == F.lit(tested_at)))
 
     return [
         ("check_data_present", check_data_present),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import utc_instant
 from ledgerlake.operators import marts, quality
 from ledgerlake.operators.ingest import valid_events
+from ledgerlake.operators.staging import enrich_transactions, stage_transactions
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
 from ledgerlake.session import written
 
@@ -28,8 +29,8 @@ def data_test_results(raw: DataFrame, enriched: DataFrame) -> DataFrame:
 
 def data_tests(spark: SparkSession, root: str) -> DataFrame:
     """Results of the nine declared data tests over all messages."""
-    messages = load_messages(spark, root)
-    return data_test_results(raw_from_messages(messages), enriched_from_messages(messages))
+    raw = written(raw_from_messages(load_messages(spark, root)), "data-tests")
+    return data_test_results(raw, enrich_transactions(stage_transactions(raw)))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerlake.operators.order_stats import median_distinct
 from ledgerlake.operators.quality import assert_flag
 from ledgerlake.plans.inputs import MESSAGES, load_messages, table_path
 from ledgerlake.schemas import BRONZE_COLUMNS, DEAD_LETTER_COLUMNS
-from ledgerlake.session import new_work_path
+from ledgerlake.session import new_work_path, written
 from ledgerlake.sources.lake import lake_presence, read_table, table_exists
 from ledgerlake.sources.topic import kafka_starting_offsets, read_kafka_stream, read_topic, read_topic_stream
 from ledgerlake.streaming.ingest import DEFAULT_TRIGGER, LakePaths, ingest_stream, run_to_completion
@@ -43,40 +43,41 @@ def read_lake(spark: SparkSession, path: str, schema, columns) -> DataFrame:
     return read_table(spark, path).select(*columns)
 
 
-def run_ingest(spark: SparkSession, root: str, work: str | None = None, start_offsets: dict[int, int] | None = None) -> LakePaths:
+def run_ingest(spark: SparkSession, root: str, work: str | None = None, start_offsets: DataFrame | None = None) -> LakePaths:
     """Stream the topic copy under ``root`` into Bronze and dead-letter lakes
     under ``work`` and stop when everything available has been processed."""
     return ingest_topic(spark, table_path(root, MESSAGES), work, start_offsets)
 
 
+def _metrics_sink(paths: LakePaths, trigger: str | None):
+    """Starts the per-minute metrics query on a prepared stream, beside the lakes of ``paths``."""
+    table = f"{paths.bronze.rsplit('/', 1)[0]}/minute_metrics"
+    return lambda prepared, checkpoint: write_complete_table(minute_metrics_agg(prepared), table, checkpoint, trigger)
+
+
 def ingest_topic(
     spark: SparkSession,
     topic: str,
     work: str | None = None,
-    start_offsets: dict[int, int] | None = None,
+    start_offsets: DataFrame | None = None,
     with_metrics: bool = False,
 ) -> LakePaths:
     """Stream the landed topic at ``topic`` into the lakes under ``work``.
 
     Running it again with the same ``work`` resumes from the checkpoints and
-    processes only files that arrived since.  ``start_offsets`` maps a partition
-    to its first offset to process; partitions not named start at the earliest.
+    processes only files that arrived since.  ``start_offsets`` (partition,
+    start_offset) has the first offset to process of each partition, at most one
+    row each; partitions not named start at the earliest.
     With ``with_metrics`` the per-minute metrics query runs beside the two lake
     sinks, with its own checkpoint, into ``<work>/minute_metrics``.
     """
     paths = LakePaths.under(work or new_work_path(spark, "ingest"))
     stream = read_topic_stream(spark, topic)
-    if start_offsets:
-        starts = F.create_map(*[x for p, o in sorted(start_offsets.items()) for x in (F.lit(p), F.lit(o))])
-        start = F.coalesce(F.try_element_at(starts, F.col("partition")), F.col("offset"))
-        stream = stream.filter(F.col("offset") >= start)
-    metrics = None
-    if with_metrics:
-        table = f"{paths.bronze.rsplit('/', 1)[0]}/minute_metrics"
-
-        def metrics(prepared: DataFrame, checkpoint: str):
-            return write_complete_table(minute_metrics_agg(prepared), table, checkpoint, None)
-
+    if start_offsets is not None:
+        # Every micro-batch reads the start offsets again, so they are written first.
+        starts = written(start_offsets.select("partition", "start_offset"), "start-offsets")
+        stream = stream.join(starts, "partition", "left").filter("start_offset is null or offset >= start_offset").drop("start_offset")
+    metrics = _metrics_sink(paths, None) if with_metrics else None
     run_to_completion(ingest_stream(stream, paths, trigger=None, metrics_sink=metrics))
     return paths
 
@@ -89,13 +90,15 @@ def ingest_kafka(
     start_offsets: dict[int, int] | None = None,
     partitions: int | None = None,
     trigger: str | None = DEFAULT_TRIGGER,
+    max_offsets_per_trigger: int | None = None,
 ) -> list:
-    """Start the ingest queries on a Kafka topic, from chosen offsets when
-    replaying (with the topic's partition count, partitions not named start at
-    the earliest offset); returns the running queries."""
+    """Start the two lake queries and the per-minute metrics on a Kafka topic, from
+    chosen offsets when replaying (with the topic's partition count, partitions not
+    named start at the earliest offset); returns the running queries."""
     starting = kafka_starting_offsets(start_offsets, topic, partitions) if start_offsets else "latest"
-    stream = read_kafka_stream(spark, bootstrap_servers, topic, starting)
-    return ingest_stream(stream, LakePaths.under(work), trigger=trigger)
+    stream = read_kafka_stream(spark, bootstrap_servers, topic, starting, max_offsets_per_trigger)
+    paths = LakePaths.under(work)
+    return ingest_stream(stream, paths, trigger=trigger, metrics_sink=_metrics_sink(paths, trigger))
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -120,9 +123,9 @@ def lake_presence_gate(spark: SparkSession, root: str) -> DataFrame:
     return stats
 
 
-def replay_start_offsets(spark: SparkSession, root: str) -> dict[int, int]:
+def replay_start_offsets(spark: SparkSession, root: str) -> DataFrame:
     """The replay's start point: each partition's median distinct offset."""
-    return median_distinct(load_messages(spark, root), "partition", "offset")
+    return median_distinct(load_messages(spark, root), "partition", "offset").withColumnRenamed("median", "start_offset")
 
 
 def replay_from_offsets(spark: SparkSession, root: str) -> DataFrame:

@@ -102,6 +102,23 @@ WRONG_TYPES = [
     '{"amount": "NaN"}',
     '{"amount": "Infinity", "city": 5}',
     '{"failure_reason": "x \\"customer_id\\": 5", "customer_id": "C"}',
+    '{"customer_id": "C", "amount": 2, "meta": {"customer_id": 7, "amount": "NaN"}}',
+    '{"customer\\u005fid": 7, "city": "\\u0050une"}',
+    '{"city": "[Pune]", "amount": 2}',
+]
+
+# Texts that hold no single JSON object; made up for the test.
+NOT_ONE_OBJECT = [
+    "{'customer_id': 'C'}",
+    '{"customer_id": "C"} tail',
+    '{"customer_id": "C"}{"customer_id": "D"}',
+    '{"customer_id": "C"}, {"customer_id": "D"}',
+    '{"customer_id": "C"}]',
+    '{"customer_id": "C"}], [{"customer_id": "D"}',
+    '{"customer_id": "C"}}',
+    '{"customer_id": "C",}',
+    '{"customer_id": "C", "amount": 1',
+    '[{"customer_id": "C"}]',
 ]
 
 
@@ -119,3 +136,10 @@ def test_wrong_json_types_read_as_null(spark):
             a, b = g[f], e[f]
             same = a == b or (isinstance(a, float) and isinstance(b, float) and math.isnan(a) and math.isnan(b))
             assert same, (WRONG_TYPES[e["kafka_offset"]], f, a, b)
+
+
+def test_only_single_objects_are_read(spark):
+    msgs = [message(0, i, dt.datetime(2025, 6, 3), p) for i, p in enumerate(NOT_ONE_OBJECT)]
+    root = write_topic(tempfile.mkdtemp(prefix="objects-"), msgs)
+    for row in topic_jobs.parse_events(spark, root).collect():
+        assert row["customer_id"] is None and row["amount"] is None, NOT_ONE_OBJECT[row["kafka_offset"]]
