@@ -34,4 +34,4 @@ def nightly_run(spark: SparkSession, root: str, run_date: dt.date = MARTS_RUN_DA
     tables = loader_tables(work, lake.bronze)
     steps = nightly_steps(spark, tables, lake_schema(spark, root, "bronze"), f"{work}/warehouse", run_date)
     outcomes = written(run_steps(spark, steps), "nightly-steps")
-    return outcomes.drop("error")
+    return outcomes.drop("error").orderBy("step_order")
