@@ -85,6 +85,47 @@ def _method_counts():
     return [F.count_if(F.col("payment_method") == F.lit(m)).alias(name) for m, name in PAYMENT_METHODS]
 
 
+REGION_LEVELS = [("country", ["country"]), ("state", ["country", "state"]), ("city", ["country", "state", "city"])]
+
+
+def regional_revenue(fact: DataFrame) -> DataFrame:
+    """Monthly revenue, customers, success and fraud per country, state and city.
+
+    ``level`` tells subtotals from groups whose city or state is null in the data.
+    Rows are first added up per customer and city, so a busy city doesn't reach one
+    task row by row.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    per_customer = fact.groupBy(month, "country", "state", "city", "customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").cast("decimal(20,2)").alias("spent"),
+        F.count_if(F.col("is_successful")).alias("successful"),
+        F.count_if(_is_fraud()).alias("fraud"),
+    )
+    places = ["country", "state", "city"]
+    levels = F.array(
+        *[F.struct(F.lit(name).alias("level"), *[F.col(p) if p in kept else F.lit(None).cast("string").alias(p) for p in places]) for name, kept in REGION_LEVELS]
+    )
+    rows = per_customer.withColumn("at", F.explode(levels)).select("month", "at.*", "customer_id", "n", "spent", "successful", "fraud")
+    agg = rows.groupBy("month", "level", *places).agg(
+        F.sum("n").alias("transactions"),
+        F.sum("spent").cast("decimal(20,2)").alias("revenue"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.sum("successful").alias("successful"),
+        F.sum("fraud").alias("fraud"),
+    )
+    return agg.select(
+        "month",
+        "level",
+        *places,
+        "transactions",
+        "revenue",
+        "unique_customers",
+        pct_rate(F.col("successful"), F.col("transactions")).alias("success_rate"),
+        pct_rate(F.col("fraud"), F.col("transactions")).alias("fraud_rate"),
+    )
+
+
 def daily_revenue_summary(enriched: DataFrame, by: Sequence[str] = ("transaction_date",)) -> DataFrame:
     """Per day: volume, exact distinct customers and merchants, revenue, success
     and fraud figures, and payment-method counts; ordered by the grouping keys.

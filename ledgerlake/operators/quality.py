@@ -129,6 +129,14 @@ def load_constraints() -> list[tuple[str, Column]]:
     ]
 
 
+def judge_rows(df: DataFrame) -> DataFrame:
+    """Add ``rules``, the load constraints that each row breaks; a row without a
+    transaction id can't be upserted and breaks ``missing_transaction_id``."""
+    no_id = F.coalesce(F.col("transaction_id"), F.lit("")) == F.lit("")
+    rules = [("missing_transaction_id", no_id), *load_constraints()]
+    return df.withColumn("rules", F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])))
+
+
 def constraint_rejects(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None) -> DataFrame:
     """One row per (input row, broken rule), with the rule name in ``rule``."""
     rules = rules if rules is not None else load_constraints()

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import incremental, marts
-from ledgerlake.operators.ingest import valid_events
+from ledgerlake.operators.ingest import prepare_messages, valid_events
 from ledgerlake.operators.versions import latest_transaction_versions
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages
-from ledgerlake.plans.loader import LoadTables, incremental_load
+from ledgerlake.plans.loader import LoadTables, constrained_load as load_constrained, incremental_load
 from ledgerlake.plans.stream_jobs import lake_schema, run_ingest
 from ledgerlake.schemas import FACT_COLUMNS, PARTITION_COLUMNS
 from ledgerlake.session import new_work_path
-from ledgerlake.sources.lake import merge_by_key, read_table, write_partitioned
+from ledgerlake.sources.lake import merge_by_key, read_table, replace_partitions_from
+from ledgerlake.sources.warehouse import register_table
 
 # The replayed history: nightly runs on every day of this range.
 HISTORY_FIRST_RUN = dt.date(2025, 6, 1)
@@ -32,6 +33,7 @@ def loader_tables(work: str, bronze: str) -> LoadTables:
         audit=f"{work}/load_audit",
         checkpoint=f"{work}/_checkpoints/raw_load",
         work=f"{work}/_staging",
+        landed=f"{bronze}_landed",
     )
 
 
@@ -54,7 +56,8 @@ def incremental_raw_load(spark: SparkSession, root: str) -> DataFrame:
 def write_fact(enriched: DataFrame, path: str) -> None:
     """Full refresh: rebuild the fact table from scratch, one folder per date;
     dates the new contents lack disappear."""
-    write_partitioned(marts.fact_transactions(enriched), path, FACT_PARTITIONS, mode="overwrite")
+    fact = marts.fact_transactions(enriched)
+    replace_partitions_from(enriched.sparkSession, path, fact, F.lit(True), FACT_PARTITIONS, f"{path}/_staging")
 
 
 def read_fact(spark: SparkSession, path: str) -> DataFrame:
@@ -84,6 +87,24 @@ def daily_incremental_fact_runs(spark: SparkSession, root: str) -> DataFrame:
     return incremental.incremental_fact_replay(valid, HISTORY_FIRST_RUN, HISTORY_LAST_RUN)
 
 
+def regional_revenue_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly revenue by country, state and city, read from the fact table by name."""
+    work = new_work_path(spark, "regional")
+    write_fact(enriched_from_messages(load_messages(spark, root)), f"{work}/fact_transactions")
+    database = f"regional_{work.rpartition('-')[2]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{work}/_catalog'")
+    register_table(spark, f"{database}.fact_transactions", f"{work}/fact_transactions")
+    return marts.regional_revenue(spark.table(f"{database}.fact_transactions"))
+
+
+def constrained_load(spark: SparkSession, root: str) -> DataFrame:
+    """What becomes of every message in a load of the unchecked topic into an empty raw table."""
+    work = new_work_path(spark, "constrained")
+    feed = prepare_messages(load_messages(spark, root))
+    judged = load_constrained(spark, feed, f"{work}/raw", f"{work}/quarantine", f"{work}/_staging")
+    return judged.select("kafka_partition", "kafka_offset", "transaction_id", "outcome", "rules")
+
+
 def fact_differences(incremental_fact: DataFrame, full_fact: DataFrame) -> DataFrame:
     """Transactions present on one side only, or differing in any fact column
     other than the ingestion clock (nulls equal)."""

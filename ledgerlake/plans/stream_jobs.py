@@ -8,6 +8,8 @@ for continuous runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,10 @@ def lake_schema(spark: SparkSession, root: str, which: str):
 
 
 def read_lake(spark: SparkSession, path: str, schema, columns) -> DataFrame:
-    """Read a lake through its commit log; an empty lake reads as no rows."""
-    if not table_exists(spark, path):
-        return spark.createDataFrame([], schema).select(*columns)
-    return read_table(spark, path).select(*columns)
+    """Read a lake through its commit log, with the rows landed beside it by batch
+    jobs; an empty lake reads as no rows."""
+    parts = [read_table(spark, p).select(*columns) for p in (path, f"{path}_landed") if table_exists(spark, p)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema).select(*columns)
 
 
 def run_ingest(spark: SparkSession, root: str, work: str | None = None, start_offsets: DataFrame | None = None) -> LakePaths:

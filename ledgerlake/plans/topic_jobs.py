@@ -17,6 +17,7 @@ from ledgerlake.session import new_work_path
 from ledgerlake.sources.card_history import normalize_card_transactions, read_card_csv
 from ledgerlake.sources.lake import persist_for_reuse, read_table, table_exists, write_partitioned
 from ledgerlake.sources.topic import publish_events, read_topic
+from ledgerlake.streaming.ingest import LakePaths
 
 # Run id and clock of a card-export replay.
 CARD_RUN_ID = "r1"
@@ -61,10 +62,10 @@ def normalize_card_transactions_job(spark: SparkSession, root: str) -> DataFrame
 CARD_BATCH_SOURCE = "card_history_batch"
 
 
-def land_card_export(spark: SparkSession, cards: DataFrame, bronze: str, dead_letters: str, run_id: str, now: str) -> None:
-    """Land a card export directly in the Bronze and dead-letter lakes, checked
-    by the stream's validation rules; there is no broker, so the kafka columns
-    are null."""
+def land_card_export(cards: DataFrame, lake: LakePaths, run_id: str, now: str) -> None:
+    """Land a card export beside the streamed Bronze and dead-letter lakes, where
+    their readers and the raw load find it, checked by the stream's validation
+    rules; there is no broker, so the kafka columns are null."""
     events = normalize_card_transactions(cards, run_id, now)
     no_broker = events.withColumns(
         {
@@ -78,8 +79,8 @@ def land_card_export(spark: SparkSession, cards: DataFrame, bronze: str, dead_le
         ingest.add_event_partitions(ingest.validate_transactions(no_broker)), source=CARD_BATCH_SOURCE
     )
     prepared = persist_for_reuse(prepared)
-    write_partitioned(ingest.bronze_rows(prepared), bronze, PARTITION_COLUMNS, mode="append")
-    write_partitioned(ingest.dead_letter_rows(prepared), dead_letters, PARTITION_COLUMNS, mode="append")
+    write_partitioned(ingest.bronze_rows(prepared), lake.landed, PARTITION_COLUMNS, mode="append")
+    write_partitioned(ingest.dead_letter_rows(prepared), lake.landed_dead_letters, PARTITION_COLUMNS, mode="append")
     prepared.unpersist()
 
 
@@ -87,8 +88,9 @@ def card_history_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Every card-export line with its validity, broken rules and event day, as
     landed in the Bronze and dead-letter lakes."""
     work = new_work_path(spark, "card-ingest")
-    bronze, dead = f"{work}/bronze", f"{work}/dead_letters"
-    land_card_export(spark, load_cards(spark, root), bronze, dead, CARD_RUN_ID, CARD_RUN_NOW)
+    lake = LakePaths.under(work)
+    bronze, dead = lake.landed, lake.landed_dead_letters
+    land_card_export(load_cards(spark, root), lake, CARD_RUN_ID, CARD_RUN_NOW)
     cols = ["transaction_id", "is_valid", "failed_rules", *PARTITION_COLUMNS]
     parts = []
     if table_exists(spark, bronze):

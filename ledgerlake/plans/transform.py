@@ -3,7 +3,8 @@ the dimensions and the daily summary, in dependency order.
 
 Views are temporary views over the raw table (Catalyst inlines them into every
 query that reads them).  The fact is a table partitioned by transaction_date:
-built in full on the first run, merged over the lookback window afterwards.  The
+built in full on the first run, merged over the lookback window afterwards, and
+registered in the catalog like the others.  The
 dimensions and the summary are rebuilt in full into a new folder each run and
 published by pointing their catalog table at it, so readers switch from the old
 contents to the new in one catalog update and never see a half-written table.
@@ -22,6 +23,7 @@ from ledgerlake.operators import marts, staging
 from ledgerlake.operators.incremental import DEFAULT_LOOKBACK_DAYS
 from ledgerlake.plans.lake_jobs import merge_fact, read_fact, write_fact
 from ledgerlake.sources.lake import persist_for_reuse, table_exists
+from ledgerlake.sources.warehouse import register_table
 
 VIEWS = ["stage_transactions", "stage_merchants", "enrich_transactions"]
 REBUILT = ["dim_customers", "dim_merchants", "daily_revenue_summary"]
@@ -87,6 +89,8 @@ def build_marts(
     else:
         write_fact(enriched, fact_path)
 
+    register_table(spark, f"{warehouse_database(spark, warehouse)}.fact_transactions", fact_path)
+
     rebuilt = {
         "dim_customers": marts.dim_customers(enriched),
         "dim_merchants": marts.dim_merchants(enriched),

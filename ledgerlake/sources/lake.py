@@ -4,7 +4,7 @@ and key-based merges that rewrite only the partitions they touch.
 Plain Parquet has no MERGE, so an upsert here (1) finds the partitions the update
 lands in plus those where its keys live now, (2) recomputes exactly those
 partitions into a staging folder, (3) records the swap in a marker file and (4)
-moves the staged folders into place.  After a crash before the marker the table is
+moves the staged folders into place and those they replace aside.  After a crash before the marker the table is
 untouched; after it, the next merge first finishes the recorded swap.  One writer
 at a time is assumed.
 """
@@ -67,14 +67,10 @@ def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "overwrite") -> None:
-    """Write ``df`` as Parquet partitioned by ``partition_cols``; ``overwrite``
-    replaces the whole table, so a full refresh drops every partition the new
-    contents lack."""
-    writer = balanced(df, partition_cols).write.mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_cols).parquet(path)
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet partitioned by ``partition_cols`` to a new table, or
+    add it to a stored one with ``append``."""
+    balanced(df, partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -108,40 +104,46 @@ def _touched_partitions(frames: Sequence[DataFrame], partition_cols: Sequence[st
     return [tuple(r) for r in union.distinct().collect()]
 
 
-def overwrite_partitions(
-    spark: SparkSession,
-    path: str,
-    contents: DataFrame,
-    partition_cols: Sequence[str],
-    touched: Sequence[tuple],
-    work_root: str,
-) -> None:
-    """Replace the ``touched`` partitions of the table at ``path`` with
-    ``contents`` (which must hold only rows of those partitions)."""
+def _stage(contents: DataFrame, partition_cols: Sequence[str], work_root: str) -> str:
+    """Write the new contents of a table's partitions beside it; returns their folder."""
     staging = f"{work_root}/staging-{uuid.uuid4().hex[:12]}"
     balanced(contents, partition_cols).write.partitionBy(*partition_cols).parquet(staging)
-    folders = ["/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, part)) for part in touched]
-    fs, _ = _fs(spark, path)
-    staged = [x for x in folders if path_exists(spark, f"{staging}/{x}")]
-    swap = {"staging": staging, "staged": staged, "emptied": sorted(set(folders) - set(staged))}
-    fs.mkdirs(_fs(spark, path)[1])
+    return staging
+
+
+def swap_partitions(spark: SparkSession, path: str, staging: str, partition_cols: Sequence[str], touched: Sequence[tuple]) -> None:
+    """Replace the ``touched`` partitions of the table at ``path`` with those staged
+    (no other partition may be staged)."""
+    folders = {"/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, part)) for part in touched}
+    staged = sorted(x for x in folders if path_exists(spark, f"{staging}/{x}"))
+    swap = {"id": uuid.uuid4().hex, "staging": staging, "staged": staged, "emptied": sorted(folders - set(staged))}
+    fs, table = _fs(spark, path)
+    fs.mkdirs(table)
     # Written under another name first, so that the marker is there whole or not at all.
-    draft, marker = (_fs(spark, f"{path}/{name}")[1] for name in ("_swap.draft", SWAP_MARKER))
+    draft, marker = (_fs(spark, f"{path}/{name}")[1] for name in (f"_swap-{swap['id']}.draft", SWAP_MARKER))
     out = fs.create(draft, True)
     out.write(bytearray(json.dumps(swap).encode()))
     out.close()
-    fs.rename(draft, marker)
+    _move(fs, draft, marker)
     finish_swap(spark, path)
 
 
 SWAP_MARKER = "_swap.json"
+REPLACED = "_replaced"
+
+
+def _move(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def finish_swap(spark: SparkSession, path: str) -> None:
     """Carry out the partition swap recorded in the table's folder, if there is one.
 
-    A staged folder that is gone was moved by an earlier attempt, so repeating the swap
-    is safe after a crash at any point.
+    Nothing is deleted: the partitions replaced go to ``_replaced/<swap id>`` in the
+    table's folder, which readers skip.  A staged folder that is gone was moved by an
+    earlier attempt, so repeating the swap is safe after a crash at any point.
     """
     fs, marker = _fs(spark, f"{path}/{SWAP_MARKER}")
     if not fs.exists(marker):
@@ -149,19 +151,39 @@ def finish_swap(spark: SparkSession, path: str) -> None:
     stream = fs.open(marker)
     swap = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
     stream.close()
+    kept = f"{path}/{REPLACED}/{swap['id']}"
+
+    def keep_replaced(folder: str) -> None:
+        old, aside = (_fs(spark, f"{root}/{folder}")[1] for root in (path, kept))
+        if fs.exists(old):
+            _move(fs, old, aside)
+
     for folder in swap["staged"]:
         source, target = (_fs(spark, f"{root}/{folder}")[1] for root in (swap["staging"], path))
         if fs.exists(source):
-            fs.delete(target, True)
-            fs.mkdirs(target.getParent())
-            if not fs.rename(source, target):
-                raise OSError(f"could not move {source} to {target}")
+            keep_replaced(folder)
+            _move(fs, source, target)
     for folder in swap["emptied"]:
-        fs.delete(_fs(spark, f"{path}/{folder}")[1], True)
-    fs.delete(marker, False)
+        keep_replaced(folder)
+    _move(fs, marker, _fs(spark, f"{kept}/{SWAP_MARKER}")[1])
     spark.catalog.refreshByPath(path)
 
 
+def move_into_place(df: DataFrame, path: str, folder: str) -> None:
+    """Write ``df`` out of readers' sight, then move it to ``<path>/<folder>`` in one step."""
+    staging = f"{path}/_staging/{uuid.uuid4().hex}"
+    df.write.parquet(staging)
+    fs, source = _fs(df.sparkSession, staging)
+    _move(fs, source, _fs(df.sparkSession, f"{path}/{folder}")[1])
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Move what is stored at ``path``, if anything, to a folder beside it."""
+    fs, stored = _fs(spark, path)
+    if fs.exists(stored):
+        _move(fs, stored, _fs(spark, f"{path}_before-{uuid.uuid4().hex[:12]}")[1])
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -190,7 +212,7 @@ def merge_by_key(
         if not table_exists(spark, path):
             touched = _touched_partitions([updates], partition_cols)
             if touched:
-                overwrite_partitions(spark, path, updates, partition_cols, touched, work_root)
+                swap_partitions(spark, path, _stage(updates, partition_cols, work_root), partition_cols, touched)
             return touched
         target = spark.read.parquet(path).select(*columns)
         homes = target.join(updates.select(key), key, "left_semi")
@@ -202,7 +224,7 @@ def merge_by_key(
         both = current.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
         order = [F.col(c).desc() for c in (newer_first or [])] + [F.col("_incoming").desc()]
         merged = latest_per_key(both, key, order).drop("_incoming")
-        overwrite_partitions(spark, path, merged.select(*columns), partition_cols, touched, work_root)
+        swap_partitions(spark, path, _stage(merged.select(*columns), partition_cols, work_root), partition_cols, touched)
         return touched
     finally:
         updates.unpersist()
@@ -217,12 +239,19 @@ def replace_partitions_from(
     work_root: str,
 ) -> list[tuple]:
     """Rebuild every partition of the table selected by ``partition_filter`` from
-    ``contents``; partitions outside the filter are not touched."""
+    ``contents``; partitions outside the filter are not touched.
+
+    ``contents`` is computed once: the days it holds are read from the staged folders.
+    """
     finish_swap(spark, path)
-    columns = contents.columns
-    target = spark.read.parquet(path).select(*columns)
-    touched = _touched_partitions([target.filter(partition_filter), contents.filter(partition_filter)], partition_cols)
-    overwrite_partitions(spark, path, contents.filter(partition_filter), partition_cols, touched, work_root)
+    staging = _stage(contents.filter(partition_filter), partition_cols, work_root)
+    days = contents.select(*partition_cols).schema
+    homes = [spark.read.schema(days).parquet(staging)]
+    if table_exists(spark, path):
+        homes.append(spark.read.schema(days).parquet(path).filter(partition_filter))
+    touched = _touched_partitions(homes, partition_cols)
+    if touched:
+        swap_partitions(spark, path, staging, partition_cols, touched)
     return touched
 
 

@@ -10,6 +10,9 @@ Spark's own catalog, for deployments whose warehouse is the lakehouse itself.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.lake import move_into_place, path_exists
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
@@ -41,6 +44,29 @@ def append_catalog_table(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("append").option("path", path).saveAsTable(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make the partitioned Parquet table at ``path`` readable as catalog table
+    ``name``, with the partitions it has now."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=path, source="parquet")
+    spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+    spark.catalog.refreshTable(name)
+
+
+def append_load(rows: DataFrame, path: str, run_number: int, load_id: str) -> None:
+    """Append one load to the table at ``path``, partitioned by run number and load.
+
+    The load is written aside and moved in as one folder, so a load repeated after a
+    crash at any point is there once, under the run that first delivered it.
+    """
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = spark.read.schema("run_number int, load_id string").parquet(path)
+        if not stored.filter(F.col("load_id") == F.lit(load_id)).isEmpty():
+            return
+    move_into_place(rows, path, f"run_number={run_number}/load_id={load_id}")
+
+
 def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
     spark.catalog.refreshTable(name)
     return spark.table(name)

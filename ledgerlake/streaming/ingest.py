@@ -21,12 +21,24 @@ DEFAULT_TRIGGER = "30 seconds"
 
 @dataclass(frozen=True)
 class LakePaths:
-    """Where one ingest pipeline writes: the two lakes and their checkpoints."""
+    """Where one ingest pipeline writes: the two lakes and their checkpoints.
+
+    Batch jobs land rows in the lakes at ``landed`` and ``landed_dead_letters``: readers
+    of a streamed lake see only the files in its commit log.
+    """
 
     bronze: str
     dead_letters: str
     checkpoints: str
 
+    @property
+    def landed(self) -> str:
+        return f"{self.bronze}_landed"
+
+    @property
+    def landed_dead_letters(self) -> str:
+        return f"{self.dead_letters}_landed"
+
     @classmethod
     def under(cls, root: str) -> "LakePaths":
         return cls(f"{root}/bronze", f"{root}/dead_letters", f"{root}/_checkpoints")

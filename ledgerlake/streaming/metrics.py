@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions import local_datetime, utc_wallclock
 from ledgerlake.operators.marts import approx_distinct
+from ledgerlake.sources.lake import set_aside
 from ledgerlake.streaming.ingest import apply_trigger
 
 METRICS_TRIGGER = "60 seconds"
@@ -98,9 +99,17 @@ def write_complete_table(
     agg: DataFrame, path: str, checkpoint: str, trigger: str | None = METRICS_TRIGGER, partitions: int | None = None
 ) -> StreamingQuery:
     """Emit the whole aggregate table on every trigger, replacing the Parquet
-    snapshot at ``path``; the checkpoint carries the state across restarts."""
+    snapshot at ``path``; the checkpoint carries the state across restarts.
+
+    Only this run's own snapshots are replaced; one of an earlier run is moved to
+    ``<path>_before-<id>``."""
+    first = True
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
+        nonlocal first
+        if first:
+            set_aside(batch.sparkSession, path)
+            first = False
         batch.write.mode("overwrite").parquet(path)
 
     writer = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
