@@ -68,9 +68,18 @@ NOTICES = {
         "The terms of the international agreement are subject to change.",
     ],
 }
-# Every notice above has one of these, so a passage without them can't be confirmed.
-CUES = ["licen", "redistribut", "permission"]
 MIN_TEMPLATE_SHARE = 0.6
+# Telling words of the notices, in lower case.  What is left of a notice without them is too
+# little to be confirmed, so a passage that has none needs no look.
+CUES = (
+    r"licen|redistribut|permission|apache|mozilla|\bbsd\b|\bgpl\b|\bcc\W+by\b|\bthe\W+mit\b"
+    r"|general\W+public|creative\W+commons|free\W+software|binary\W+forms|hereby\W+granted|use\W+this\W+file"
+    r"|source\W+code\W+(?:form|is\W+governed)|without\W+modification|free\W+of\W+charge|obtaining\W+a\W+copy"
+    r"|project\W+is\W+released|under\W+the\W+terms|subject\W+to\W+the\W+terms"
+)
+# Sentences end at a blank line, which has no letter or digit, or before a capital.
+SENTENCE_ENDS = r"\n[^\p{L}\p{N}]*\n|\r[^\p{L}\p{N}\n]*\r|(?<=[.!?])\s+(?:[#*/;%>-]+\s+)?(?=\p{Lu})"
+NOTICE_WORDS = max(len(notice.split()) for notices in NOTICES.values() for notice in notices)
 
 
 def _tokens(text: Column) -> Column:
@@ -121,36 +130,67 @@ def train_classifier(spark: SparkSession) -> tuple[PipelineModel, float]:
     return model, max(0.5, bound or 0.0)
 
 
+def _passages(text: Column) -> Column:
+    """Every line of every sentence, with the word before it and the words after it in the sentence.
+
+    As many words follow as the longest notice has, so a notice that wraps is whole in its first line and these.
+    """
+
+    def place(lines: Column) -> Column:
+        rest = lambda i: F.regexp_replace(F.array_join(F.slice(lines, i + 2, NOTICE_WORDS), " "), r"\s+(?:[#*/;%>-]+\s+)?", " ")
+        return F.transform(
+            lines,
+            lambda line, i: F.struct(
+                line.alias("line"),
+                F.substring_index(F.rtrim(F.coalesce(F.get(lines, i - 1), F.lit(""))), " ", -1).alias("before"),
+                F.substring_index(F.ltrim(rest(i)), " ", NOTICE_WORDS).alias("after"),
+            ),
+        )
+
+    return F.flatten(F.transform(F.transform(F.split(text, SENTENCE_ENDS), lambda sentence: F.split(sentence, r"[\r\n]+")), place))
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence statements of all documents, one row per passage with a licence word.
 
-    A passage is a sentence or line.  Returns doc_id, passage_no (from 0), passage, family,
-    probability and template_share, the share of the nearest notice's word pairs that the
-    passage has.  The family is ``unknown`` when the classifier isn't sure enough or no
-    notice confirms it.  Null and empty texts and texts without a licence word give no rows.
-    Equal passages are judged once, so a notice that millions of documents repeat costs little.
+    A passage is a line, or the part of a sentence in it.  A notice that wraps over lines is
+    one passage too: its first line and up to as many words after it as the longest notice has.
+    Later lines of it that have a licence word also count on their own.  Returns doc_id,
+    passage_no (from 0), passage, family, probability and template_share, the share of the
+    nearest notice's word pairs that the passage has.  The family is ``unknown`` when the
+    classifier isn't sure enough or no notice confirms it.  Null and empty texts and texts
+    without a licence word give no rows.  Equal passages are judged once, so a notice that
+    millions of documents repeat costs little.
     """
     spark = docs.sparkSession
     work = new_work_path(spark, "licenses")
-    has_cue = lambda text: F.greatest(*(F.contains(F.lower(text), F.lit(cue)) for cue in CUES))
-    found = docs.filter(has_cue(F.col("text"))).select(
-        "doc_id", F.posexplode(F.split("text", r"[\r\n]+|(?<=[.!?])\s+(?=\p{Lu})")).alias("passage_no", "passage")
-    )
-    found.filter(has_cue(F.col("passage"))).write.parquet(f"{work}/passages")
+    has_cue = lambda text: F.lower(text).rlike(CUES)
+    place = ["line", "before", "after"]
+    found = docs.filter(has_cue(F.col("text"))).select("doc_id", F.posexplode(_passages(F.col("text"))).alias("passage_no", "place"))
+    found = found.select("doc_id", "passage_no", "place.*")
+    found.filter(has_cue(F.concat_ws(" ", "line", "after"))).write.parquet(f"{work}/passages")
     passages = spark.read.parquet(f"{work}/passages")
 
     model, least = train_classifier(spark)
-    judged = _judge(model, passages.select("passage").distinct())
+    wrapped = F.struct(F.lit(True).alias("wraps"), F.concat_ws(" ", "line", "after").alias("passage"))
+    alone = F.struct(F.lit(False).alias("wraps"), F.col("line").alias("passage"))
+    readings = passages.select(place).distinct().select(*place, F.explode(F.when(F.col("after") == "", F.array(alone)).otherwise(F.array(alone, wrapped))).alias("reading"))
+    judged = _judge(model, readings.select(*place, "reading.*").filter(has_cue(F.col("passage"))))
     notices = spark.createDataFrame([(f, n) for f, all_ in NOTICES.items() if f != UNKNOWN for n in all_], "guess string, notice string")
-    own, template = _pairs(_tokens(F.col("passage"))), _pairs(_tokens(F.col("notice")))
+    template = _pairs(_tokens(F.col("notice")))
+    common = lambda *texts: F.size(F.array_intersect(_pairs(_tokens(F.concat_ws(" ", *texts))), template))
+    # A wrapped notice begins in this line if the line adds to it and the word before doesn't.
+    begins = ~F.col("wraps") | (common("after") < F.col("common")) & (common("before", "passage") == F.col("common"))
+    sure = (F.col("probability") >= least) & (F.col("share") >= MIN_TEMPLATE_SHARE) & begins
+    statement = F.struct("passage", F.when(F.col("sure"), F.col("guess")).otherwise(UNKNOWN).alias("family"), "probability", F.col("share").alias("template_share"))
     confirmed = (
         judged.join(F.broadcast(notices), "guess", "left")
-        .withColumn("share", F.coalesce(F.size(F.array_intersect(own, template)) / F.size(template), F.lit(0.0)))
-        .groupBy("passage", "guess", "probability")
-        .agg(F.max("share").alias("template_share"))
-    )
-    sure = (F.col("probability") >= least) & (F.col("template_share") >= MIN_TEMPLATE_SHARE)
-    confirmed.withColumn("family", F.when(sure, F.col("guess")).otherwise(UNKNOWN)).drop("guess").write.parquet(f"{work}/judged")
-    return passages.join(spark.read.parquet(f"{work}/judged"), "passage").select(
-        "doc_id", "passage_no", "passage", "family", "probability", "template_share"
+        .withColumn("common", common("passage"))
+        .withColumn("share", F.coalesce(F.col("common") / F.size(template), F.lit(0.0)))
+        .withColumn("sure", F.coalesce(sure, F.lit(False)))
+        .filter("sure or not wraps")
+        .groupBy(place)
+        .agg(F.max_by(statement, F.struct("sure", ~F.col("wraps"), "share")).alias("statement"))
     )
+    confirmed.write.parquet(f"{work}/judged")
+    return passages.join(spark.read.parquet(f"{work}/judged"), place).select("doc_id", "passage_no", "statement.*")

@@ -180,6 +180,40 @@ def test_license_statements(spark):
     assert _rows(found, "doc_id", "passage_no", "family") == {(1, 1, "mit"), (2, 0, "unknown")}
 
 
+def test_license_notices_that_wrap(spark):
+    gpl = """/*
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    mpl = """A title without a full stop
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    listed = "Licensed under CC BY 4.0\r\nReleased under the MIT License"
+    parted = "This work is licensed under a\n\nCreative Commons Attribution 4.0 International License."
+    docs = spark.createDataFrame(list(enumerate([gpl, mpl, mit, bsd, listed, parted])), "doc_id long, text string")
+    found = license_scan.scan_licenses(docs).filter("family <> 'unknown'").collect()
+    got = sorted((r["doc_id"], r["passage_no"], r["family"]) for r in found)
+    assert got == [(0, 1, "gpl-3.0"), (1, 1, "mpl-2.0"), (2, 0, "mit"), (3, 0, "bsd-3-clause"), (4, 0, "cc-by-4.0"), (4, 1, "mit")]
+
+
+def test_no_notice_is_confirmed_without_a_cue():
+    words = lambda text: re.findall(r"[a-z0-9]+", text)
+    pairs = lambda text: set(zip(words(text), words(text)[1:]))
+    for family, notices in license_scan.NOTICES.items():
+        for notice in map(str.lower, notices if family != license_scan.UNKNOWN else []):
+            left = set().union(*map(pairs, re.split(license_scan.CUES, notice)))
+            assert len(left & pairs(notice)) < license_scan.MIN_TEMPLATE_SHARE * len(pairs(notice)), notice
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(5))
