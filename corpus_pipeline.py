@@ -11,14 +11,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.decontaminate import find_contaminated
-from ledgerlake.llm.exact_dedup import exact_duplicates
+from ledgerlake.llm.exact_dedup import first_copies
 from ledgerlake.llm.jaccard_join import similar_documents
 from ledgerlake.llm.jobs import table
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.quality import keep_documents
-from ledgerlake.session import new_work_path
+from ledgerlake.session import new_work_path, written
 
 
 def drop_bad_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -28,24 +29,37 @@ def drop_bad_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return first_copies(docs)
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart whose doc_id is null or stands for several texts."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first of each group of texts that share 80% of their five-word shingles."""
-    later = similar_documents(docs, width=5, percent=80).filter("doc_id <> component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=5, percent=80)
+    later = written(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id"), "near-copies")
+    heads = later.select(F.col("component_id").alias("row_key"), "component_id").distinct()
+    members = written(keyed.select("row_key", "doc_id").join(later.unionByName(heads), "row_key"), "near-copies")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return keyed.join(members.join(first, "row_key", "left_anti"), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_contaminated(docs, table(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_key(docs)
+    leaks = find_contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the documents that the mix takes, with the words it takes of each, repeats counted."""
-    return docs.join(mix_sources(docs).filter("taken > 0").select("doc_id", "size", "taken"), "doc_id")
+    keyed = with_row_key(docs)
+    taken = mix_sources(keyed, carry=["row_key"]).filter("taken > 0").select("row_key", "size", "taken")
+    return keyed.join(taken, "row_key").select(*docs.columns, "size", "taken")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -13,9 +13,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.session import new_work_path
+from ledgerlake.session import new_work_path, written
 
 DIGESTS_PER_SHARD = 8192
+NO_ID = 2**63 - 1  # winner of a text that only rows without an id have
 INDEX_SCHEMA = "shard long, level_sizes array<int>, bits binary, digests binary, winners array<long>, copies array<long>"
 FOUND_SCHEMA = "digest binary, keep_id long, group_size long"
 
@@ -84,7 +85,8 @@ def _look_up(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
         words, slots = _as_words(rows["digest"]), np.frombuffer(shard["digests"], np.uint64).reshape(-1, 4)
         at = _ranks(words, sizes, bits)
         same = (at >= 0) & (slots[at] == words).all(axis=1)
-        keep[same] = np.asarray(shard["winners"])[at[same]]
+        winners = np.asarray(shard["winners"])[at[same]]
+        keep[same] = np.where(winners == NO_ID, keep[same], winners)
         size[same] += np.asarray(shard["copies"])[at[same]]
     return pd.DataFrame({"digest": rows["digest"], "keep_id": keep, "group_size": size})
 
@@ -93,7 +95,7 @@ def _distinct(digests: DataFrame, shards: int) -> DataFrame:
     """One row per digest; copies are counted before the shuffle, so a text that fills the table is one row a task."""
     return (
         digests.groupBy("digest")
-        .agg(F.min("doc_id").alias("winner"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("winner"), F.count(F.lit(1)).alias("copies"))
         .withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(shards)))
     )
 
@@ -106,7 +108,8 @@ def build_index(history: DataFrame, shards: int) -> DataFrame:
 def match_history(incoming: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     """Per distinct incoming digest: the id that stays and the copies, history included.
 
-    A digest in the index keeps the history's winner; any other keeps its smallest incoming id.
+    A digest in the index keeps the history's winner, unless that has no id; any other keeps
+    its smallest incoming id.
     """
     return (
         _distinct(incoming, shards)
@@ -119,7 +122,9 @@ def match_history(incoming: DataFrame, index: DataFrame, shards: int) -> DataFra
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """Group the equal texts of a table; the smallest doc_id of each group stays.
 
-    The earlier half of the ids is the history, the later half is looked up in it.
+    The earlier half of the ids is the history, the later half is looked up in it.  Rows
+    without an id belong to the history and stay only where no other row has their text.
+    Rows that repeat an id and a text are all marked alike.
     Texts are equal when they agree after every run of ASCII white space became one
     space; a null text counts as an empty one.  Returns for every row of ``docs``:
     doc_id, keep_id, group_size, kept and text_sha256.  An empty table gives no rows.
@@ -130,7 +135,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     digests = spark.read.parquet(f"{work}/digests")
     rows, middle = digests.agg(F.count(F.lit(1)), F.percentile_approx("doc_id", 0.5)).first()
     shards = rows // (2 * DIGESTS_PER_SHARD) + 1
-    early = F.col("doc_id") <= F.lit(middle or 0)
+    early = F.coalesce(F.col("doc_id") <= F.lit(middle or 0), F.lit(True))
     history = digests.filter(early)
     build_index(history, shards).write.parquet(f"{work}/index")
     index = spark.read.parquet(f"{work}/index")
@@ -140,10 +145,23 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     own = _distinct(history, shards).select("digest", F.col("winner").alias("keep_id"), F.col("copies").alias("group_size"))
     groups = own.unionByName(later).groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     groups.write.parquet(f"{work}/groups")
+    keep_id = F.when(F.col("keep_id") == NO_ID, F.col("doc_id")).otherwise(F.col("keep_id"))
     return digests.join(spark.read.parquet(f"{work}/groups"), "digest").select(
         "doc_id",
-        "keep_id",
+        keep_id.alias("keep_id"),
         "group_size",
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def first_copies(docs: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for every different text: one with the smallest doc_id."""
+    names = ["doc_id", "text_sha256"]
+    marks = exact_duplicates(docs).groupBy(names).agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("not kept or n > 1")
+    marks = written(marks.select(F.col("doc_id").alias("marked_id"), F.col("text_sha256").alias("marked_text"), "kept"), "copies")
+    named = docs.withColumn("text_sha256", F.lower(F.hex(normalized_digest(F.col("text")))))
+    same = (F.col("text_sha256") == F.col("marked_text")) & F.col("doc_id").eqNullSafe(F.col("marked_id"))
+    # Only rows that repeat both id and text have to meet.
+    repeated = named.join(marks.filter("kept"), same, "left_semi").dropDuplicates(names)
+    return named.join(marks, same, "left_anti").unionByName(repeated).select(docs.columns)

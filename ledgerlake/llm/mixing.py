@@ -116,6 +116,7 @@ def mix_sources(
     total_share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 20,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Take ``total_share`` of all words, shared among the sources by weight.
 
@@ -123,12 +124,12 @@ def mix_sources(
     belong to several.  Sources in code-point order, null last, get the weights in turn.
     Equal doc_ids count as separate rows with the same place in the order.  Returns per
     row: doc_id, size, source_size, target and taken (for several sources, the sums over
-    them).  Null and empty texts have size 0 and nothing is taken of them.
+    them), and the columns of ``docs`` named in ``carry``.  Null and empty texts have size 0 and nothing is taken of them.
     """
     spark = docs.sparkSession
     work = new_work_path(spark, "mixing")
     source = F.array_sort(F.array_distinct("sources")) if "sources" in docs.columns else F.array("source")
-    docs.select("doc_id", source.alias("pattern"), word_count(F.col("text")).alias("size")).write.parquet(f"{work}/sizes")
+    docs.select("doc_id", *carry, source.alias("pattern"), word_count(F.col("text")).alias("size")).write.parquet(f"{work}/sizes")
     sized = spark.read.parquet(f"{work}/sizes")
 
     found = sized.groupBy("pattern").agg(F.sum("size").alias("words")).limit(MAX_PATTERNS + 1).collect()
@@ -146,4 +147,4 @@ def mix_sources(
         for row, x, m in zip(found, sent, members, strict=True)
     ]
     wanted = spark.createDataFrame(plan, "pattern array<string>, wanted long, source_size long, target double")
-    return select_documents(sized, wanted, seed).select("doc_id", "size", "source_size", "target", "taken")
+    return select_documents(sized, wanted, seed).select("doc_id", "size", "source_size", "target", "taken", *carry)

@@ -9,10 +9,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import chat_format, decontaminate, exact_dedup, jaccard_join, license_scan, mixing, quality, suffix_dedup, url_filter, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest string, keys string"
@@ -58,6 +60,29 @@ def test_exact_duplicates(docs, texts):
     assert _rows(exact_dedup.exact_duplicates(docs), "doc_id", "keep_id", "group_size", "kept", "text_sha256") == want
 
 
+def test_rows_that_repeat_an_id_or_have_none(spark):
+    rows = [(None, "only here"), (None, "a b"), (2**60 + 1, "a b"), (7, "c"), (7, "c"), (7, "d"), (3, "d"), (8, "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept").collect()))
+    big = 2**60 + 1
+    assert got == Counter(
+        [(None, None, 1, True), (None, big, 2, False), (big, big, 2, True), (7, 7, 2, True), (7, 7, 2, True), (7, 3, 2, False), (3, 3, 2, True), (8, 8, 1, True)]
+    )
+    assert Counter(map(tuple, exact_dedup.first_copies(docs).collect())) == Counter([(None, "only here"), (big, "a b"), (7, "c"), (3, "d"), (8, "e")])
+
+
+def test_a_crawl_loaded_twice_is_mixed_once(spark):
+    rng = random.Random(4)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40))
+    near = text()
+    rows = [(i, text()) for i in range(12)] + [(3, near), (20, f"{near} more"), (5, f"{near} other"), (None, text())]
+    docs = spark.createDataFrame([(i, t, "web") for i, t in rows + rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_copies(spark, corpus_pipeline.drop_exact_copies(spark, docs, ""), "")
+    want = Counter(rows[:13] + rows[15:])
+    assert Counter(map(tuple, left.select("doc_id", "text").collect())) == want
+    assert Counter(map(tuple, corpus_pipeline.mix_by_source(spark, left, "").select("doc_id", "text").collect())) == want
+
+
 def test_perfect_hash_gives_every_digest_its_own_slot():
     words = np.random.default_rng(1).integers(0, 2**63, (3000, 4)).astype(np.uint64)
     import pandas as pd
