@@ -14,13 +14,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, shingle_hashes, text_bytes, word_hashes, word_starts
+from ledgerlake.session import written
 
 RADIUS = 23  # bits; fingerprints of sets as similar as 0.8 differ in 10 of 64 bits on average
 BLOCK_ITEMS = 5_000  # items compared in one pass over the documents
 MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_shingles long"
 
+HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
+
 _BITS = np.arange(64, dtype=np.uint64)
 _NEAR = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= RADIUS // 8
 
@@ -42,10 +46,11 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ItemIndex:
-    """Benchmark items ready for comparison, grouped by their number of shingles."""
+    """A block of benchmark items ready for comparison, grouped by their number of shingles, repeats counted."""
 
-    known: np.ndarray  # all shingles of the items, sorted
-    weights: np.ndarray  # of the known shingles; rare ones weigh more
+    known: np.ndarray  # all shingles of the items and those that several items of the benchmark share, sorted
+    own: np.ndarray  # whether an item of this block has the shingle
+    weights: np.ndarray  # of the known shingles; those that few items of the benchmark have weigh more
     rarest: float  # weight of a shingle that no item has
     by_size: dict[int, tuple[np.ndarray, np.ndarray, list[np.ndarray]]]  # ids, fingerprints, places in ``known``
 
@@ -56,16 +61,42 @@ class ItemIndex:
         return at, np.where(at >= 0, self.weights[at], self.rarest)
 
 
-def build_index(items: list[tuple[int, str]], width: int) -> ItemIndex | None:
-    sets = [(i, np.unique(found)) for i, text in items if len(found := _shingles(np.frombuffer(text.encode(), np.uint8), width))]
-    if not sets:
-        return None
-    known, holders = np.unique(np.concatenate([x for _, x in sets]), return_counts=True)
-    index = ItemIndex(known, 1 + np.log(len(sets) / holders), 1 + np.log(len(sets)), {})
+@dataclass
+class Holders:
+    """How many items of the whole benchmark have a shingle; one that isn't listed has one holder at most."""
+
+    items: int
+    shared: np.ndarray  # sorted
+    counts: np.ndarray
+
+
+def count_holders(items: DataFrame, width: int) -> Holders:
+    """Count the items and the holders of every shingle that more than one item has."""
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch["text"]:
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(_shingles(text_bytes(text), width)).view(np.int64))], names=["shingle"])
+
+    found = items.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().filter("count > 1").toArrow()
+    shared = found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shared)
+    return Holders(items.count(), shared[order], found["count"].to_numpy()[order])
+
+
+def build_index(items: list[tuple[int, str]], width: int, holders: Holders) -> ItemIndex:
+    """Index items that have at least a word each."""
+    texts = [(i, _shingles(np.frombuffer(text.encode(), np.uint8), width)) for i, text in items]
+    own = np.unique(np.concatenate([x for _, x in texts]))
+    known = np.union1d(own, holders.shared)
+    counts = np.ones(len(known))
+    counts[np.searchsorted(known, holders.shared)] = holders.counts
+    index = ItemIndex(known, np.isin(known, own), 1 + np.log(holders.items / counts), 1 + np.log(holders.items), {})
     groups: dict[int, list[tuple[int, np.ndarray, np.ndarray]]] = {}
-    for item, shingles in sets:
+    for item, shingles in texts:
+        # Windows count a repeated shingle each time, so the item's fingerprint does too.
         at, weights = index.weigh(shingles)
-        groups.setdefault(len(shingles), []).append((item, _fingerprints(_ballots(shingles, weights)[-1:])[0], at))
+        groups.setdefault(len(shingles), []).append((item, _fingerprints(_ballots(shingles, weights)[-1:])[0], np.unique(at)))
     for size, rows in groups.items():
         index.by_size[size] = (np.array([r[0] for r in rows]), np.stack([r[1] for r in rows]), [r[2] for r in rows])
     return index
@@ -80,7 +111,7 @@ def find_items(data: np.ndarray, index: ItemIndex, width: int, similarity: float
     if not len(shingles):
         return
     at, weights = index.weigh(shingles)
-    hits = at >= 0
+    hits = (at >= 0) & index.own[at]
     if not hits.any():
         return
     votes, before = _ballots(shingles, weights), np.concatenate(([0], np.cumsum(hits)))
@@ -113,15 +144,16 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, sim
     document without a match has no row.  Case and punctuation don't count.  Items of fewer
     than ``width`` words match only documents that consist of just these words; null and
     empty texts match nothing.  Items go in blocks of bounded size, each with a pass over
-    the documents, so any number of them can be compared.
+    the documents.  A shingle's weight comes from the whole benchmark, so the blocks don't
+    change what is found.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], MATCH_SCHEMA)
-    items = benchmark.select("item_id", "text").dropna().distinct().toLocalIterator()
+    items = written(benchmark.select("item_id", "text").dropna().filter(F.col("text").rlike(HAS_WORD)).distinct(), "benchmark")
+    holders = count_holders(items, width)
+    items = items.toLocalIterator()
     while block := [row for _, row in zip(range(BLOCK_ITEMS), items)]:
-        index = build_index([(r["item_id"], r["text"]) for r in block], width)
-        if index is None:
-            continue
+        index = build_index([(r["item_id"], r["text"]) for r in block], width, holders)
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

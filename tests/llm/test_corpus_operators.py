@@ -199,6 +199,27 @@ def test_benchmark_leaks(spark):
     assert _rows(found, "doc_id", "item_id") == {(1, 0), (3, 3), (6, 1), (6, 2), (7, 11)}
 
 
+def test_benchmark_items_with_repeated_parts(spark, monkeypatch):
+    rng = random.Random(6)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    refrain, longer, shared = words(10), words(14), words(30)
+    items = [
+        (1, " ".join(f"{refrain} {words(10)}" for _ in range(8))),
+        (2, " ".join(f"{longer} {words(6)}" for _ in range(8))),
+        *((i, f"{shared} {words(10)}") for i in range(3, 9)),
+    ]
+    docs = [(i, f"{words(30)} {text} {words(30)}") for i, text in items] + [(20, f"{words(9)} {shared} {words(9)}")]
+    tables = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontaminate.find_contaminated(*tables).collect()}
+    assert all(found[i, i] == 1 for i, _ in items)
+    # The verdicts don't depend on how the items fall into blocks.
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 3)
+    parted = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontaminate.find_contaminated(*tables, similarity=0.3).collect()}
+    monkeypatch.setattr(decontaminate, "BLOCK_ITEMS", 5_000)
+    whole = {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in decontaminate.find_contaminated(*tables, similarity=0.3).collect()}
+    assert parted == whole and len(whole) > len(items)
+
+
 def test_license_statements(spark):
     docs = [(1, "Some text.\nReleased under the MIT License.\nMore"), (2, "He lost his driver's license yesterday."), (3, None), (4, ""), (5, "Nothing here")]
     found = license_scan.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"))
