@@ -24,6 +24,7 @@ INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthle
 
 FEATURE_BITS = 18
 TRAINING_ROWS = 12_000  # bound of the labelled rows and of the training sample
+REVIEWED_SHARE = 0.4  # of the training sample, whatever share of all documents is reviewed
 SHARD_ROWS = 3_000  # the sample is trained in parts of about this many rows
 LEARNING_RATE, SPARSITY = 0.3, 0.01  # step size, and the pull of every weight towards 0
 MAX_CUES = 20_000  # bound of the learned cue words
@@ -154,6 +155,22 @@ def _review(row_quality: pa.Scalar, row_toxic: pa.Scalar) -> tuple[int | None, i
     return row_quality.as_py(), row_toxic.as_py()
 
 
+def training_sample(cast: DataFrame) -> tuple[DataFrame, int]:
+    """The documents that the scorer learns from, with ``place``, a random number each, and about how many they are.
+
+    ``cast`` has the votes on every document.  Reviewed documents fill a fixed share of the
+    sample and others the rest, so that faults which only reviewers see are learned from a
+    table of any size.  Where either are too few, all of them are taken.
+    """
+    reviewed = (F.element_at("low", -1) != ABSTAIN) | (F.element_at("toxic", -1) != ABSTAIN)
+    placed = cast.withColumn("place", F.xxhash64(F.lit(7), "doc_id"))
+    total, known = cast.agg(F.count(F.lit(1)), F.count_if(reviewed)).first()
+    parts = [(known, REVIEWED_SHARE * TRAINING_ROWS), (total - known, (1 - REVIEWED_SHARE) * TRAINING_ROWS)]
+    bounds = [int(min(1.0, wanted / max(1, rows)) * (1 << 20)) for rows, wanted in parts]
+    sampled = placed.filter(F.pmod("place", F.lit(1 << 20)) < F.when(reviewed, bounds[0]).otherwise(bounds[1]))
+    return sampled, int(sum(min(part) for part in parts))
+
+
 Models = dict[str, tuple[np.ndarray, float]]
 
 
@@ -162,7 +179,7 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
 
     ``labels`` (doc_id, quality, toxic) are reviewed documents; a bounded sample of them
     teaches the cue labellers and is one voter of its own.  The scorer is fitted on a
-    bounded sample of the documents.
+    bounded sample of the documents, see ``training_sample``.
     """
     spark = docs.sparkSession
     work = new_work_path(spark, "quality")
@@ -208,7 +225,6 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
             patterns = np.array([r[aspect] for r in found])
             _, chance = estimate_accuracies(patterns, np.array([r["count"] for r in found], float))
             posteriors[aspect] = {tuple(p): float(c) for p, c in zip(patterns.tolist(), chance, strict=True)}
-    total = cast.count()
 
     def training_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,11 +235,9 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
                 names=["shard", "features", "low", "toxic"],
             )
 
-    place = F.xxhash64(F.lit(7), "doc_id")
-    share = min(1.0, TRAINING_ROWS / max(1, total))
-    sampled = cast.withColumn("place", place).filter(F.pmod("place", F.lit(1 << 20)) < int(share * (1 << 20)))
+    sampled, size = training_sample(cast)
     sampled = sampled.withColumnRenamed("doc_id", "label_id")
-    shards = min(total, TRAINING_ROWS) // SHARD_ROWS + 1
+    shards = size // SHARD_ROWS + 1
     rows = base.join(F.broadcast(sampled), F.col("doc_id") == F.col("label_id")).select(
         "text", F.pmod(F.shiftright("place", 20), F.lit(shards)).alias("shard"), "low", "toxic"
     )

@@ -283,6 +283,16 @@ def test_quality_on_held_out_documents(spark):
     assert np.mean([i not in kept for i in held_out if i % 9 < 2]) > 0.9
 
 
+def test_reviewed_share_of_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 1_000)
+    for size in (5_000, 100_000):
+        cast = spark.range(size).selectExpr("id AS doc_id", "array(0, IF(id < 2000, 1, -1)) AS low", "array(-1, IF(id < 2000, 0, -1)) AS toxic")
+        sampled, expected = quality.training_sample(cast)
+        ids = [r["doc_id"] for r in sampled.select("doc_id").collect()]
+        assert expected == 1_000 and abs(len(ids) - 1_000) < 120
+        assert abs(np.mean([i < 2000 for i in ids]) - 0.4) < 0.06
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
