@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.llm import chat_format, decontaminate, exact_dedup, jaccard_join, license_scan, mixing, quality, suffix_dedup, url_filter, warc
+from ledgerlake.llm import chat_format, decontaminate, exact_dedup, grid_clusters, jaccard_join, license_scan, mixing, quality, suffix_dedup, url_filter, vector_links, warc
 from ledgerlake.session import new_work_path
 
 # Hosts and folders that the crawl takes or leaves; the longest rule that fits decides.
@@ -76,3 +76,13 @@ def group_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of each document without the passages that earlier documents have."""
     return suffix_dedup.remove_repeats(table(spark, root, "documents"))
+
+
+def group_similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with one label and a cosine of at least 0.93."""
+    return vector_links.link_vectors(table(spark, root, "embeddings"), cosine=0.93)
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Eight clusters of the embeddings, with their inertia."""
+    return grid_clusters.cluster_vectors(table(spark, root, "embeddings"))
