@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import cursor, diagnostics, quality, versions
+from ledgerlake.operators import cursor, diagnostics, history, people, quality, versions
 from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import load_audit, load_messages, raw_from_messages
 from ledgerlake.schemas import RAW_COLUMNS
@@ -71,6 +71,16 @@ def card_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.card_replay_duplicates(raw_from_messages(load_messages(spark, root)))
 
 
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each transaction and when it was valid, to read the raw table as of any moment."""
+    versions_of_all = history.transaction_history(valid_events(load_messages(spark, root)))
+    return versions_of_all.select("transaction_id", "version", "status", "amount", "timestamp", "valid_from", "valid_to", "is_current")
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every wallet account and card number."""
+    return people.resolve_customers(raw_from_messages(load_messages(spark, root)))
+
 
 WAREHOUSE_TABLE = "raw.raw_transactions"
 # Session settings naming the relational warehouse; without a URL the warehouse

@@ -29,6 +29,7 @@ from ledgerlake.streaming.metrics import (
     write_complete_table,
     write_finalized,
 )
+from ledgerlake.streaming.velocity import payment_velocity, read_alerts, write_alerts
 
 
 def lake_schema(spark: SparkSession, root: str, which: str):
@@ -161,3 +162,16 @@ def stream_daily_distinct_customers_approx(spark: SparkSession, root: str) -> Da
         return daily_distinct_customers(prepared.filter(F.col("is_valid")))
 
     return _metrics_run(spark, root, build, write_complete_table)
+
+
+def watch_velocity(spark: SparkSession, topic: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Alert on all payments that the landed topic holds by now; the same ``work`` resumes where the last run stopped."""
+    checked = ingest.validate_transactions(ingest.parse_events(read_topic_stream(spark, topic, files_per_trigger)))
+    valid = ingest.add_event_partitions(checked.filter("is_valid"))
+    run_to_completion([write_alerts(payment_velocity(valid), f"{work}/alerts", f"{work}/_checkpoint", None)])
+    return read_alerts(spark, f"{work}/alerts")
+
+
+def stream_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers with three or more payments within three hours, alerted on as they pay."""
+    return watch_velocity(spark, table_path(root, MESSAGES), new_work_path(spark, "velocity"))
