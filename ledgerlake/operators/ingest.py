@@ -62,6 +62,17 @@ def _wrong_types(payload: Column) -> Column:
     )
 
 
+def closes_once(text: Column) -> Column:
+    """Whether ``text`` as the only element of a JSON array ends that array nowhere itself.
+
+    Read as the only element of an array, an object with anything after it is an error.
+    Only a payload with a closing bracket could end that array early; such a payload must
+    also read as the field of an object.
+    """
+    closed = F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), "event string", STRICT_JSON)["event"].isNotNull()
+    return F.when(text.contains("]"), closed).otherwise(True)
+
+
 def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     """Decode each broker message into the 18 event fields plus broker metadata.
 
@@ -70,17 +81,13 @@ def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     ``keep_payload`` the decoded text is kept as ``raw_value`` for dead letters.
     """
     text = payload_text(F.col("value"))
-    # Read as the only element of an array, an object with anything after it is an error.
-    # Only a payload with a closing bracket could end that array early; such a payload
-    # must also read as the field of an object.
     payload = F.concat(F.lit("["), text, F.lit("]"))
-    closed = F.from_json(F.concat(F.lit('{"event":'), text, F.lit("}")), "event string", STRICT_JSON)["event"].isNotNull()
     # The decode is a one-row generator so that it runs once per message: filters
     # on the decoded fields cannot be pushed below a generator, which would
     # otherwise re-parse the JSON once per referenced field.
     decoded = F.struct(
         F.from_json(payload, ArrayType(EVENT_SCHEMA), STRICT_JSON).alias("_events"),
-        F.when(text.contains("]"), closed).otherwise(True).alias("_closed"),
+        closes_once(text).alias("_closed"),
         F.when(_may_have_wrong_type(text), _wrong_types(payload)).alias("_wrong"),
         F.col("timestamp").alias("kafka_timestamp"),
         F.col("offset").alias("kafka_offset"),

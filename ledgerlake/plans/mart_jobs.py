@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import diagnostics, marts, quality, staging
+from ledgerlake.operators import diagnostics, marts, patterns, quality, staging
 from ledgerlake.operators.fraud import fraud_scores
 from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
@@ -135,3 +135,8 @@ def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
     a model trained on the labelled rows before it."""
     enriched = enriched_from_messages(load_messages(spark, root))
     return fraud_scores(written(enriched, "fraud"), FRAUD_CUTOFF)
+
+
+def fraud_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Combinations of payment attributes with at least twice the usual fraud share."""
+    return patterns.fraud_patterns(enriched_from_messages(load_messages(spark, root)))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import cursor, diagnostics, history, people, quality, versions
+from ledgerlake.operators import cursor, diagnostics, history, people, profile, quality, versions
 from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import load_audit, load_messages, raw_from_messages
-from ledgerlake.schemas import RAW_COLUMNS
+from ledgerlake.schemas import EVENT_COLUMNS, RAW_COLUMNS
 from ledgerlake.session import new_work_path
 from ledgerlake.sources.warehouse import append_catalog_table, append_jdbc, read_catalog_table, read_jdbc
 
@@ -82,6 +82,11 @@ def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
     return people.resolve_customers(raw_from_messages(load_messages(spark, root)))
 
 
+def profile_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and most frequent values and the spread of numbers, per field of the raw table."""
+    return profile.profile_columns(raw_from_messages(load_messages(spark, root)).select(*EVENT_COLUMNS))
+
+
 WAREHOUSE_TABLE = "raw.raw_transactions"
 # Session settings naming the relational warehouse; without a URL the warehouse
 # table is a catalog table in the shared work folder.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import diagnostics, ingest, quality
+from ledgerlake.operators import diagnostics, drift, ingest, quality
 from ledgerlake.plans.inputs import load_cards, load_messages
 from ledgerlake.schemas import PARSED_COLUMNS, PARTITION_COLUMNS, VALIDATED_COLUMNS
 from ledgerlake.session import new_work_path
@@ -48,6 +48,11 @@ def dead_letter_reasons_daily(spark: SparkSession, root: str) -> DataFrame:
     return diagnostics.dead_letter_reasons_daily(validated)
 
 
+def message_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The fields and JSON types that producers really send, against the declared ones."""
+    return drift.message_schema_drift(load_messages(spark, root))
+
+
 def load_constraint_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Parsed rows a load must reject for a non-positive amount or a null customer."""
     parsed = ingest.parse_events(load_messages(spark, root))
@@ -103,10 +108,10 @@ def card_history_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def replay_card_export(spark: SparkSession, csv_path: str, topic_path: str, run_id: str, now: str) -> DataFrame:
+def replay_card_export(spark: SparkSession, csv_path: str, topic_path: str, run_id: str, now: str, null_cell: str = "") -> DataFrame:
     """Publish a card-history CSV export onto a topic as keyless JSON events and
     return the published messages read back (transaction id and JSON text)."""
-    events = normalize_card_transactions(read_card_csv(spark, csv_path), run_id, now)
+    events = normalize_card_transactions(read_card_csv(spark, csv_path, null_cell), run_id, now)
     publish_events(events, path=topic_path)
     published = read_topic(spark, topic_path)
     text = ingest.payload_text(F.col("value"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.schemas import CARD_SCHEMA, EVENT_FIELDS
+from ledgerlake.schemas import CARD_COLUMNS, CARD_SCHEMA, EVENT_FIELDS
 
 # Fixed values of every card-feed event.
 CARD_CONSTANTS = {
@@ -52,15 +52,24 @@ _DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
-def read_card_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export with a header row and every column declared as text."""
-    return (
-        spark.read.schema(CARD_SCHEMA)
-        .option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", "false")
-        .csv(path)
-    )
+# What stands for null in exports that this library writes, so that empty text stays empty text.
+NULL_CELL = "\0N"
+# Quotes inside a cell are doubled, and outer spaces belong to the cell.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def write_card_csv(cards: DataFrame, path: str) -> None:
+    """Write an export that ``read_card_csv(..., null_cell=NULL_CELL)`` reads back exactly as it was."""
+    cards.select(*CARD_COLUMNS).write.options(**_CSV, nullValue=NULL_CELL, emptyValue='""').csv(path)
+
+
+def read_card_csv(spark: SparkSession, path: str, null_cell: str = "") -> DataFrame:
+    """Read an export with a header row and every column declared as text.
+
+    ``null_cell`` is what stands for null, by default an empty cell.  A cell may hold line
+    breaks, so each file is read by one task; an export of many files is read in parallel.
+    """
+    return spark.read.schema(CARD_SCHEMA).options(**_CSV, nullValue=null_cell, emptyValue="", multiLine="true").csv(path)
 
 
 def _strip(c: Column) -> Column:
