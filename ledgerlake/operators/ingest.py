@@ -36,12 +36,12 @@ STRICT_JSON = {"allowSingleQuotes": "false"}
 def _may_have_wrong_type(text: Column) -> Column:
     """Whether a payload may hold a field of the wrong JSON type; never false when it does.
 
-    The pattern starts with a single quote character, so the field names are only tried
-    at quotes.  Names written with escapes can't be matched and count as suspicious.
+    The pattern stops at quotes only: at one that ends the name of a bare value, unless
+    the field is a number, or that of an amount given as text.  Names written with escapes
+    can't be told apart and count as suspicious.
     """
-    names = "|".join(TEXT_FIELDS)
     escaped = text.contains("\\u00") & text.rlike(r"\\u00[5-7]")
-    return text.rlike(rf'"(?:(?:{names})"\s*:\s*[-0-9tfNI{{\[]|amount"\s*:\s*")') | escaped
+    return text.rlike(r'"(?:(?=\s*:\s*[-0-9tfNI{\[])(?<!(?:amount|is_fraud)")|(?<=amount")\s*:\s*")') | escaped
 
 
 def _wrong_types(payload: Column) -> Column:
@@ -80,7 +80,7 @@ def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
     all-null fields; a field of the wrong JSON type is null on its own.  With
     ``keep_payload`` the decoded text is kept as ``raw_value`` for dead letters.
     """
-    text = payload_text(F.col("value"))
+    text = F.col("_text")
     payload = F.concat(F.lit("["), text, F.lit("]"))
     # The decode is a one-row generator so that it runs once per message: filters
     # on the decoded fields cannot be pushed below a generator, which would
@@ -94,7 +94,7 @@ def parse_events(messages: DataFrame, keep_payload: bool = False) -> DataFrame:
         F.col("partition").alias("kafka_partition"),
         *([text.alias("raw_value")] if keep_payload else []),
     )
-    parsed = messages.select(F.inline(F.array(decoded)))
+    parsed = messages.withColumn("_text", payload_text(F.col("value"))).select(F.inline(F.array(decoded)))
     flag = {name: i for i, name in enumerate([*TEXT_FIELDS, "amount"])}
     single = F.col("_closed") & (F.size("_events") == 1)
 
