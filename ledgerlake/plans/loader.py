@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.quality import judge_rows
 from ledgerlake.operators.versions import VERSION_ORDER, latest_per_key
 from ledgerlake.schemas import AUDIT_SCHEMA, BRONZE_COLUMNS, PARTITION_COLUMNS, RAW_COLUMNS
-from ledgerlake.sources.lake import merge_by_key, persist_for_reuse, replace_partitions_from, table_exists
+from ledgerlake.sources.lake import append_rows, merge_by_key, persist_for_reuse, read_table, replace_partitions_from, table_exists
 from ledgerlake.sources.topic import file_stream
 from ledgerlake.streaming.ingest import apply_trigger
 
@@ -207,14 +207,14 @@ def insert_new_into(spark: SparkSession, path: str, incoming: DataFrame, key: st
     """
     incoming = persist_for_reuse(incoming)
     if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(key).join(incoming.select(key), key, "left_semi")
+        stored = read_table(spark, path, [key]).join(incoming.select(key), key, "left_semi")
         new_rows = incoming.join(stored, key, "left_anti")
     else:
         new_rows = incoming
     new_rows = persist_for_reuse(new_rows)
     n = new_rows.count()
     if n:
-        new_rows.write.mode("append").parquet(path)
+        append_rows(new_rows, path)
     new_rows.unpersist()
     incoming.unpersist()
     return n

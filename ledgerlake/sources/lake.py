@@ -2,17 +2,19 @@
 and key-based merges that rewrite only the partitions they touch.
 
 Plain Parquet has no MERGE, so an upsert here (1) finds the partitions the update
-lands in plus those where its keys live now, (2) recomputes exactly those
-partitions into a staging folder, (3) records the swap in a marker file and (4)
-moves the staged folders into place and those they replace aside.  After a crash before the marker the table is
-untouched; after it, the next merge first finishes the recorded swap.  One writer
-at a time is assumed.
+lands in plus those where its keys live now, (2) writes the new contents of exactly
+those to a new folder and (3) points the table's partitions in the catalog at it.  Each
+partition switches in one catalog update, and a crash on the way is mended by merging
+again.  One writer at a time is assumed.
+
+A merged table is named after its folder and read with ``read_table``.  The catalog must
+outlive the session, as a metastore does.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -34,10 +36,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table with at least one file.
+    """True when a merged table is named after ``path``, or a readable Parquet table with a file lies there.
 
     Files below folders such as ``_temporary``, which a crashed write leaves, don't count.
     """
+    return spark.catalog.tableExists(table_name(path)) or _holds_files(spark, path)
+
+
+def _holds_files(spark: SparkSession, path: str) -> bool:
     if not path_exists(spark, path):
         return False
     fs, p = _fs(spark, path)
@@ -73,17 +79,24 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], m
     balanced(df, partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
+def table_name(path: str) -> str:
+    """The catalog name of the merged table at ``path``: a database for each parent folder."""
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    return f"lake_{hashlib.sha1(parent.encode()).hexdigest()[:10]}.`{leaf}`"
+
+
 def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a lake table from its root folder.
+    """Read a merged table through the catalog, and any other from its root folder.
 
     Reading the root (not a glob) makes Spark honour a streaming sink's commit
     log, so files of unfinished micro-batches are ignored.
     """
-    df = spark.read.parquet(path)
+    name = table_name(path)
+    df = spark.table(name) if spark.catalog.tableExists(name) else spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 
-def _partition_value(value) -> str:
+def _partition_value(value: object) -> str:
     if isinstance(value, dt.datetime):
         return value.strftime("%Y-%m-%d %H:%M:%S")
     if isinstance(value, dt.date):
@@ -104,32 +117,59 @@ def _touched_partitions(frames: Sequence[DataFrame], partition_cols: Sequence[st
     return [tuple(r) for r in union.distinct().collect()]
 
 
-def _stage(contents: DataFrame, partition_cols: Sequence[str], work_root: str) -> str:
-    """Write the new contents of a table's partitions beside it; returns their folder."""
-    staging = f"{work_root}/staging-{uuid.uuid4().hex[:12]}"
-    balanced(contents, partition_cols).write.partitionBy(*partition_cols).parquet(staging)
-    return staging
+def _partition_spec(cols: Sequence[str], values: tuple) -> str:
+    """The partition as SQL names it."""
+    literal = lambda v: "null" if v is None else str(v) if isinstance(v, int) else "'" + _partition_value(v).replace("'", "\\'") + "'"
+    return f"PARTITION ({', '.join(f'`{c}`={literal(v)}' for c, v in zip(cols, values, strict=True))})"
+
 
+def _create_table(spark: SparkSession, path: str, contents: DataFrame, partition_cols: Sequence[str]) -> None:
+    """Name the table at ``path`` in the catalog, with the partitions that its folder holds already."""
+    name, (parent, _, _) = table_name(path), path.rstrip("/").rpartition("/")
+    draft = f"{name.partition('.')[0]}.draft_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in contents.schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]} LOCATION '{parent}/_catalog'")
+    spark.sql(f"CREATE TABLE {draft} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'")
+    if _holds_files(spark, path):
+        spark.sql(f"MSCK REPAIR TABLE {draft}")
+    # Renamed last, so that no reader finds the table without its partitions.
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
-def swap_partitions(spark: SparkSession, path: str, staging: str, partition_cols: Sequence[str], touched: Sequence[tuple]) -> None:
-    """Replace the ``touched`` partitions of the table at ``path`` with those staged
-    (no other partition may be staged)."""
-    folders = {"/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, part)) for part in touched}
-    staged = sorted(x for x in folders if path_exists(spark, f"{staging}/{x}"))
-    swap = {"id": uuid.uuid4().hex, "staging": staging, "staged": staged, "emptied": sorted(folders - set(staged))}
-    fs, table = _fs(spark, path)
-    fs.mkdirs(table)
-    # Written under another name first, so that the marker is there whole or not at all.
-    draft, marker = (_fs(spark, f"{path}/{name}")[1] for name in (f"_swap-{swap['id']}.draft", SWAP_MARKER))
-    out = fs.create(draft, True)
-    out.write(bytearray(json.dumps(swap).encode()))
-    out.close()
-    _move(fs, draft, marker)
-    finish_swap(spark, path)
 
+def replace_partitions(spark: SparkSession, path: str, contents: DataFrame, partition_cols: Sequence[str], touched: Sequence[tuple], work_root: str) -> None:
+    """Give the ``touched`` partitions of the table at ``path`` new ``contents`` (which has rows of no others).
 
-SWAP_MARKER = "_swap.json"
-REPLACED = "_replaced"
+    The new files stay where they are written, in a new folder under ``work_root``.  The
+    files they replace stay, too, and removing them is left to the table's owner.
+    Partitions get their new rows before others lose them, so a reader in between may see
+    a moved row twice but misses none.
+    """
+    folder = f"{work_root}/{uuid.uuid4().hex}"
+    balanced(contents, partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    switch_partitions(spark, path, folder, contents, partition_cols, touched)
+
+
+def switch_partitions(spark: SparkSession, path: str, folder: str, contents: DataFrame, partition_cols: Sequence[str], touched: Sequence[tuple]) -> None:
+    """Point the ``touched`` partitions at those written to ``folder``, and drop the ones it lacks."""
+    name = table_name(path)
+    if not spark.catalog.tableExists(name):
+        _create_table(spark, path, contents, partition_cols)
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    added, moved, emptied = [], [], []
+    for values in touched:
+        label = "/".join(f"{c}={_partition_value(v)}" for c, v in zip(partition_cols, values, strict=True))
+        spec = _partition_spec(partition_cols, values)
+        if path_exists(spark, f"{folder}/{label}"):
+            (moved if label in known else added).append((spec, f"{folder}/{label}"))
+        else:
+            emptied.append(spec)
+    if added:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS " + " ".join(f"{spec} LOCATION '{place}'" for spec, place in added))
+    for spec, place in moved:
+        spark.sql(f"ALTER TABLE {name} {spec} SET LOCATION '{place}'")
+    if emptied:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(emptied)}")
+    spark.catalog.refreshTable(name)
 
 
 def _move(fs, source, target) -> None:
@@ -138,37 +178,6 @@ def _move(fs, source, target) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def finish_swap(spark: SparkSession, path: str) -> None:
-    """Carry out the partition swap recorded in the table's folder, if there is one.
-
-    Nothing is deleted: the partitions replaced go to ``_replaced/<swap id>`` in the
-    table's folder, which readers skip.  A staged folder that is gone was moved by an
-    earlier attempt, so repeating the swap is safe after a crash at any point.
-    """
-    fs, marker = _fs(spark, f"{path}/{SWAP_MARKER}")
-    if not fs.exists(marker):
-        return
-    stream = fs.open(marker)
-    swap = json.loads(spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    stream.close()
-    kept = f"{path}/{REPLACED}/{swap['id']}"
-
-    def keep_replaced(folder: str) -> None:
-        old, aside = (_fs(spark, f"{root}/{folder}")[1] for root in (path, kept))
-        if fs.exists(old):
-            _move(fs, old, aside)
-
-    for folder in swap["staged"]:
-        source, target = (_fs(spark, f"{root}/{folder}")[1] for root in (swap["staging"], path))
-        if fs.exists(source):
-            keep_replaced(folder)
-            _move(fs, source, target)
-    for folder in swap["emptied"]:
-        keep_replaced(folder)
-    _move(fs, marker, _fs(spark, f"{kept}/{SWAP_MARKER}")[1])
-    spark.catalog.refreshByPath(path)
-
-
 def move_into_place(df: DataFrame, path: str, folder: str) -> None:
     """Write ``df`` out of readers' sight, then move it to ``<path>/<folder>`` in one step."""
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
@@ -203,7 +212,6 @@ def merge_by_key(
     Finding the keys' current partitions reads only the key and partition
     columns of the table.
     """
-    finish_swap(spark, path)
     columns = updates.columns
     # The update is read by several jobs below (touched partitions, the merge
     # itself); keep it rather than recompute it from its sources each time.
@@ -212,9 +220,9 @@ def merge_by_key(
         if not table_exists(spark, path):
             touched = _touched_partitions([updates], partition_cols)
             if touched:
-                swap_partitions(spark, path, _stage(updates, partition_cols, work_root), partition_cols, touched)
+                replace_partitions(spark, path, updates, partition_cols, touched, work_root)
             return touched
-        target = spark.read.parquet(path).select(*columns)
+        target = read_table(spark, path, columns)
         homes = target.join(updates.select(key), key, "left_semi")
         touched = _touched_partitions([homes, updates], partition_cols)
         if not touched:
@@ -224,7 +232,7 @@ def merge_by_key(
         both = current.withColumn("_incoming", F.lit(0)).unionByName(updates.withColumn("_incoming", F.lit(1)))
         order = [F.col(c).desc() for c in (newer_first or [])] + [F.col("_incoming").desc()]
         merged = latest_per_key(both, key, order).drop("_incoming")
-        swap_partitions(spark, path, _stage(merged.select(*columns), partition_cols, work_root), partition_cols, touched)
+        replace_partitions(spark, path, merged.select(*columns), partition_cols, touched, work_root)
         return touched
     finally:
         updates.unpersist()
@@ -241,20 +249,29 @@ def replace_partitions_from(
     """Rebuild every partition of the table selected by ``partition_filter`` from
     ``contents``; partitions outside the filter are not touched.
 
-    ``contents`` is computed once: the days it holds are read from the staged folders.
+    ``contents`` is computed once: the days it holds are read from the folder it is written to.
     """
-    finish_swap(spark, path)
-    staging = _stage(contents.filter(partition_filter), partition_cols, work_root)
-    days = contents.select(*partition_cols).schema
-    homes = [spark.read.schema(days).parquet(staging)]
+    folder = f"{work_root}/{uuid.uuid4().hex}"
+    chosen = contents.filter(partition_filter)
+    balanced(chosen, partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    homes = [spark.read.schema(contents.select(*partition_cols).schema).parquet(folder)]
     if table_exists(spark, path):
-        homes.append(spark.read.schema(days).parquet(path).filter(partition_filter))
+        homes.append(read_table(spark, path, partition_cols).filter(partition_filter))
     touched = _touched_partitions(homes, partition_cols)
     if touched:
-        swap_partitions(spark, path, staging, partition_cols, touched)
+        switch_partitions(spark, path, folder, chosen, partition_cols, touched)
     return touched
 
 
+def append_rows(rows: DataFrame, path: str) -> None:
+    """Add rows to a merged table through the catalog, and to any other in its folder."""
+    spark, name = rows.sparkSession, table_name(path)
+    if spark.catalog.tableExists(name):
+        rows.select(*spark.table(name).columns).write.insertInto(name)
+    else:
+        rows.write.mode("append").parquet(path)
+
+
 def lake_presence(spark: SparkSession, path: str, partition_cols: Sequence[str] = ("year", "month", "day")) -> DataFrame:
     """One row: committed data files, distinct partitions, rows, and ``passed``
     (rows > 0).  A missing or empty lake gives (0, 0, 0, false)."""

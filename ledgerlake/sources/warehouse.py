@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.lake import move_into_place, path_exists
+from ledgerlake.sources.lake import move_into_place, path_exists, table_name
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, batch_size: int = 1000) -> None:
@@ -45,8 +45,12 @@ def append_catalog_table(df: DataFrame, name: str, path: str) -> None:
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Make the partitioned Parquet table at ``path`` readable as catalog table
-    ``name``, with the partitions it has now."""
+    """Make the partitioned Parquet table at ``path`` readable by ``name``: a merged
+    table through a view, always as it is, and any other with the partitions it has now."""
+    merged = table_name(path)
+    if spark.catalog.tableExists(merged):
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {merged}")
+        return
     if not spark.catalog.tableExists(name):
         spark.catalog.createTable(name, path=path, source="parquet")
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")

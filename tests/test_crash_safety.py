@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 import pytest
@@ -22,7 +21,7 @@ def _rows(spark, *rows):
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in spark.read.parquet(path).select("id", "value", "day").collect())
+    return sorted(tuple(r) for r in lake.read_table(spark, path).select("id", "value", "day").collect())
 
 
 def _merge(spark, path, updates, scratch):
@@ -33,22 +32,51 @@ BEFORE = [(1, "a", 1), (2, "b", 1), (3, "c", 2)]
 AFTER = [(1, "a", 1), (2, "new", 3), (3, "new", 2)]
 
 
-@pytest.mark.parametrize("stop_after", [0, 1, 2])
-def test_merge_ends_right_after_a_crash_during_the_swap(spark, scratch, monkeypatch, stop_after):
-    path = f"{scratch}/table"
+class Crash(RuntimeError):
+    """Made up for these tests."""
+
+
+@pytest.mark.parametrize("stop_after", [0, 1, 2, 3])
+def test_merging_again_mends_a_merge_that_crashed(spark, scratch, monkeypatch, stop_after):
+    path, updates = f"{scratch}/table", _rows(spark, (2, "new", 3), (3, "new", 2))
     _merge(spark, path, _rows(spark, *BEFORE), scratch)
+    run, changes = type(spark).sql, []
+
+    def failing(session, query, *args, **kwargs):
+        if query.startswith("ALTER TABLE"):
+            changes.append(query)
+            if len(changes) > stop_after:
+                raise Crash
+        return run(session, query, *args, **kwargs)
+
     with monkeypatch.context() as patched:
-        patched.setattr(lake, "finish_swap", lambda *_: None)
-        _merge(spark, path, _rows(spark, (2, "new", 3), (3, "new", 2)), scratch)
-    swap = json.load(open(f"{_local(path)}/_swap.json"))
-    for folder in swap["staged"][:stop_after]:
-        # The crash came after some folders had been moved; the next had only been deleted.
-        source, target = f"{_local(swap['staging'])}/{folder}", f"{_local(path)}/{folder}"
-        if os.path.exists(target):
-            os.rename(target, f"{target}-gone-{stop_after}".replace("day=", "_day"))
-        os.rename(source, target)
-    lake.finish_swap(spark, path)
+        patched.setattr(type(spark), "sql", failing)
+        try:
+            _merge(spark, path, updates, scratch)
+        except Crash:
+            pass
+    # Nothing is missing in between.
+    assert {key for key, *_ in _table(spark, path)} == {1, 2, 3}
+    _merge(spark, path, updates, scratch)
     assert _table(spark, path) == AFTER
+
+
+@pytest.mark.parametrize("stop_at", ["CREATE TABLE", "MSCK", "RENAME"])
+def test_a_stored_table_survives_a_crash_while_it_is_named(spark, scratch, monkeypatch, stop_at):
+    path = f"{scratch}/table"
+    lake.write_partitioned(_rows(spark, *BEFORE), path, ["day"])
+    run = type(spark).sql
+
+    def failing(session, query, *args, **kwargs):
+        if stop_at in query:
+            raise Crash
+        return run(session, query, *args, **kwargs)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(type(spark), "sql", failing)
+        with pytest.raises(Crash):
+            _merge(spark, path, _rows(spark, (2, "new", 3), (3, "new", 2)), scratch)
+    assert _table(spark, path) == BEFORE
     _merge(spark, path, _rows(spark, (2, "new", 3), (3, "new", 2)), scratch)
     assert _table(spark, path) == AFTER
 

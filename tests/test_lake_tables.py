@@ -17,7 +17,7 @@ from ledgerlake.plans.lake_jobs import loader_tables
 from ledgerlake.plans.loader import append_audit, incremental_load, insert_new_into, load_batch
 from ledgerlake.plans.stream_jobs import ingest_topic, lake_schema
 from ledgerlake.schemas import AUDIT_SCHEMA
-from ledgerlake.sources.lake import lake_presence, merge_by_key, write_partitioned
+from ledgerlake.sources.lake import lake_presence, merge_by_key, read_table, table_name, write_partitioned
 
 D = [dt.date(2025, 7, d) for d in range(1, 7)]
 
@@ -32,11 +32,11 @@ def test_merge_moves_keys_and_drops_emptied_partitions(spark, scratch):
     updates = _table(spark, [("A", D[2], 2, 2), ("C", D[1], 2, 2), ("E", D[4], 2, 2), ("N", D[5], 2, 2)])
     merge_by_key(spark, path, updates, "id", ["d"], work)
     expected = {("A", D[2], 2), ("B", D[0], 1), ("C", D[1], 2), ("E", D[4], 2), ("N", D[5], 2)}
-    got = {(r["id"], r["d"], r["v"]) for r in spark.read.parquet(path).collect()}
+    got = {(r["id"], r["d"], r["v"]) for r in read_table(spark, path).collect()}
     assert got == expected
-    assert not os.path.exists(f"{path}/d={D[3].isoformat()}")
+    assert f"d={D[3].isoformat()}" not in {r[0] for r in spark.sql(f"SHOW PARTITIONS {table_name(path)}").collect()}
     merge_by_key(spark, path, updates, "id", ["d"], work)
-    assert {(r["id"], r["d"], r["v"]) for r in spark.read.parquet(path).collect()} == expected
+    assert {(r["id"], r["d"], r["v"]) for r in read_table(spark, path).collect()} == expected
 
 
 def test_merge_with_version_order_ignores_older_updates(spark, scratch):
@@ -44,7 +44,7 @@ def test_merge_with_version_order_ignores_older_updates(spark, scratch):
     write_partitioned(_table(spark, [("A", D[0], 5, 5), ("B", D[0], 1, 1)]), path, ["d"])
     updates = _table(spark, [("A", D[1], 4, 4), ("B", D[1], 2, 2)])
     merge_by_key(spark, path, updates, "id", ["d"], work, newer_first=["ts"])
-    got = {(r["id"], r["d"], r["v"]) for r in spark.read.parquet(path).collect()}
+    got = {(r["id"], r["d"], r["v"]) for r in read_table(spark, path).collect()}
     assert got == {("A", D[0], 5), ("B", D[1], 2)}
 
 
@@ -62,7 +62,7 @@ def test_loader_over_split_bronze_equals_latest_versions(spark, scratch):
         tables = tables or loader_tables(scratch, lake.bronze)
         incremental_load(spark, tables, lake_schema(spark, root, "bronze"))
     incremental_load(spark, tables, lake_schema(spark, root, "bronze"))
-    raw = spark.read.parquet(tables.raw)
+    raw = read_table(spark, tables.raw)
     expected = latest_transaction_versions(load_messages(spark, root))
     cols = ["transaction_id", "status", "kafka_timestamp", "kafka_partition", "kafka_offset", "year", "month", "day"]
     assert raw.count() == expected.count()
@@ -80,10 +80,10 @@ def test_replayed_batch_and_audit_are_idempotent(spark, scratch):
     batch = spark.read.parquet(lake.bronze)
     first = load_batch(spark, tables, batch)
     append_audit(spark, tables, "batch-0", first, "SUCCESS", 1.0)
-    before = spark.read.parquet(tables.raw).collect()
+    before = read_table(spark, tables.raw).collect()
     again = load_batch(spark, tables, batch)
     append_audit(spark, tables, "batch-0", again, "SUCCESS", 1.0)
-    after = spark.read.parquet(tables.raw).collect()
+    after = read_table(spark, tables.raw).collect()
     assert sorted(map(tuple, before)) == sorted(map(tuple, after))
     assert spark.read.parquet(tables.audit).count() == 1
 
@@ -117,6 +117,22 @@ def test_insert_only_is_idempotent(spark, scratch):
     assert got == {("A", 1), ("B", 2)}
 
 
+def test_insert_only_load_into_a_merged_table(spark, scratch):
+    path = f"{scratch}/t"
+    merge_by_key(spark, path, _table(spark, [("A", D[0], 1, 1)]), "id", ["d"], f"{scratch}/_w")
+    incoming = _table(spark, [("A", D[0], 9, 9), ("B", D[0], 2, 2), ("C", D[1], 3, 3)])
+    assert insert_new_into(spark, path, incoming, "id") == 2
+    assert insert_new_into(spark, path, incoming, "id") == 0
+    assert {(r["id"], r["v"]) for r in read_table(spark, path).collect()} == {("A", 1), ("B", 2), ("C", 3)}
+
+
+def test_rows_without_a_partition_value_are_merged(spark, scratch):
+    path = f"{scratch}/t"
+    for version in (1, 2):
+        merge_by_key(spark, path, _table(spark, [("A", None, version, 1), ("it's", D[0], version, 1)]), "id", ["d"], f"{scratch}/_w")
+        assert {(r["id"], r["d"], r["v"]) for r in read_table(spark, path).collect()} == {("A", None, version), ("it's", D[0], version)}
+
+
 def test_presence_ignores_uncommitted_files(spark, scratch):
     root = f"{data_root()}/sf0.001"
     assert lake_presence(spark, f"{scratch}/missing").first()["passed"] is False
@@ -142,4 +158,4 @@ def test_rebuild_of_a_range_with_no_rows_drops_it(spark, scratch):
     empty = _table(spark, [("Z", D[5], 1, 1)])
     in_range = F.col("d") == F.lit(D[0])
     replace_partitions_from(spark, path, empty, in_range, ["d"], work)
-    assert {r["id"] for r in spark.read.parquet(path).collect()} == {"B"}
+    assert {r["id"] for r in read_table(spark, path).collect()} == {"B"}

@@ -16,6 +16,7 @@ from ledgerlake.plans.loader import constrained_load, incremental_load
 from ledgerlake.plans.stream_jobs import lake_schema, run_ingest
 from ledgerlake.plans.topic_jobs import land_card_export
 from ledgerlake.schemas import RAW_COLUMNS
+from ledgerlake.sources.lake import read_table, replace_partitions_from
 from ledgerlake.sources.warehouse import append_load
 
 
@@ -51,10 +52,10 @@ def test_broken_rows_stay_out_of_the_raw_table(spark, scratch):
     counts = {r["outcome"]: r["count"] for r in judged.groupBy("outcome").count().collect()}
     good = feed.filter("transaction_id <> '' and (isnan(amount) or amount > 0) and customer_id is not null")
     assert judged.count() == feed.count()
-    assert counts["loaded"] == good.select("transaction_id").distinct().count() == spark.read.parquet(f"{scratch}/raw").count()
+    assert counts["loaded"] == good.select("transaction_id").distinct().count() == lake_jobs.read_raw(spark, f"{scratch}/raw").count()
     assert counts["quarantined"] == feed.count() - good.count() == spark.read.parquet(f"{scratch}/quarantine").count()
     columns = ["transaction_id", "amount", "status", "kafka_offset"]
-    stored = spark.read.parquet(f"{scratch}/raw").select(columns)
+    stored = lake_jobs.read_raw(spark, f"{scratch}/raw").select(columns)
     assert stored.exceptAll(latest_per_key(good.select(*RAW_COLUMNS)).select(columns)).isEmpty()
 
 
@@ -70,19 +71,11 @@ def test_regional_report_adds_up_at_each_level(spark):
     assert got.exceptAll(by_country).isEmpty() and by_country.exceptAll(got).isEmpty()
 
 
-def test_replaced_partitions_are_kept_aside(spark, scratch):
-    from ledgerlake.sources.lake import replace_partitions_from
-
-    path = f"{scratch}/table"
+def test_replaced_files_are_kept_and_not_read(spark, scratch):
+    path, work = f"{scratch}/table", f"{scratch}/parts"
     days = [dt.date(2025, 1, 1), dt.date(2025, 1, 2)]
     for rows in ([(1, days[0]), (2, days[1])], [(3, days[0])]):
-        replace_partitions_from(spark, path, spark.createDataFrame(rows, "id int, day date"), F.lit(True), ["day"], f"{path}/_staging")
-    assert [tuple(r) for r in spark.read.parquet(path).select("id", "day").collect()] == [(3, days[0])]
-    aside = spark.read.option("recursiveFileLookup", "true").parquet(*[str(p) for p in _replaced(path)])
-    assert sorted(r["id"] for r in aside.collect()) == [1, 2]
-
-
-def _replaced(path):
-    import pathlib
-
-    return pathlib.Path(path.removeprefix("file:")).glob("_replaced/*/day=*")
+        replace_partitions_from(spark, path, spark.createDataFrame(rows, "id int, day date"), F.lit(True), ["day"], work)
+    assert [tuple(r) for r in read_table(spark, path).collect()] == [(3, days[0])]
+    files = spark.read.option("recursiveFileLookup", "true").parquet(work)
+    assert sorted(r["id"] for r in files.collect()) == [1, 2, 3]
