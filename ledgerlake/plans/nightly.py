@@ -12,15 +12,16 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, run_checks
+from ledgerlake.operators.quality import CheckFailed, assert_checks_pass, assert_flag, check_freshness, run_checks
 from ledgerlake.plans.lake_jobs import read_fact, read_raw
 from ledgerlake.plans.loader import LoadTables, incremental_load
 from ledgerlake.plans.transform import build_marts, read_published
-from ledgerlake.sources.lake import check_data_present as check_lake
+from ledgerlake.sources.lake import check_data_present as check_lake, read_table, table_exists
 
 DEFAULT_RETRIES = 2
 DEFAULT_RETRY_DELAY_SECONDS = 300.0
@@ -56,6 +57,30 @@ def run_steps(
     return spark.createDataFrame(outcomes, "step_order int, step string, status string, error string")
 
 
+def require_fresh_lake(spark: SparkSession, tables: LoadTables, results: str, now: dt.datetime) -> None:
+    """Add the freshness of the lake at ``now`` to the table ``results``, then fail unless it is fresh.
+
+    Rows that batch jobs landed beside the streamed lake count as arrivals, too.
+    """
+    lakes = [path for path in (tables.bronze, tables.landed) if path and table_exists(spark, path)]
+    arrivals = [read_table(spark, path, ["kafka_timestamp"]) for path in lakes]
+    arrived = reduce(DataFrame.unionByName, arrivals, spark.createDataFrame([], "kafka_timestamp timestamp"))
+    check_freshness(arrived, F.lit(now)).withColumn("checked_at", F.lit(now)).write.mode("append").parquet(results)
+    judged = spark.read.parquet(results).filter(F.col("checked_at") == F.lit(now))
+    assert_flag(judged, "fresh", f"nothing new in the lake within the allowed time before {now}")
+
+
+def gated_steps(spark: SparkSession, tables: LoadTables, bronze_schema, warehouse: str, now: dt.datetime) -> list[tuple[str, Callable[[], object]]]:
+    """A nightly run at ``now`` that loads and publishes only while the lake is fresh.
+
+    Each run's freshness is kept in ``<warehouse>/freshness``.  A stale night fails at the
+    first step, so the tables published last stay as they are.
+    """
+    steps = dict(nightly_steps(spark, tables, bronze_schema, warehouse, now.date()))
+    gate = lambda: require_fresh_lake(spark, tables, f"{warehouse}/freshness", now)
+    return [("check_freshness", gate), *((name, steps[name]) for name in ("load_raw", "build_marts"))]
+
+
 def nightly_steps(
     spark: SparkSession,
     tables: LoadTables,

@@ -64,9 +64,13 @@ def ingest_topic(
     work: str | None = None,
     start_offsets: DataFrame | None = None,
     with_metrics: bool = False,
+    files_per_trigger: int | None = None,
 ) -> LakePaths:
     """Stream the landed topic at ``topic`` into the lakes under ``work``.
 
+    ``files_per_trigger`` limits how many of the topic's files one micro-batch takes, as
+    ``max_offsets_per_trigger`` does for messages on a broker.
+
     Running it again with the same ``work`` resumes from the checkpoints and
     processes only files that arrived since.  ``start_offsets`` (partition,
     start_offset) has the first offset to process of each partition, at most one
@@ -75,7 +79,7 @@ def ingest_topic(
     sinks, with its own checkpoint, into ``<work>/minute_metrics``.
     """
     paths = LakePaths.under(work or new_work_path(spark, "ingest"))
-    stream = read_topic_stream(spark, topic)
+    stream = read_topic_stream(spark, topic, files_per_trigger)
     if start_offsets is not None:
         # Every micro-batch reads the start offsets again, so they are written first.
         starts = written(start_offsets.select("partition", "start_offset"), "start-offsets")
@@ -117,6 +121,25 @@ def dead_letter_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, paths.dead_letters, lake_schema(spark, root, "dead"), DEAD_LETTER_COLUMNS)
 
 
+def sink_totals(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """What each output of the ingest service holds: sink, messages, valid_messages, fraud_messages.
+
+    The two lakes together must account for every message that the minute metrics count.
+    """
+    fraud = F.count_if(F.coalesce(F.col("is_fraud") == 1, F.lit(False))).alias("fraud_messages")
+    lakes = {"bronze": paths.bronze, "dead_letters": paths.dead_letters}
+    counted = [
+        read_lake(spark, path, "is_valid boolean, is_fraud int", ["is_valid", "is_fraud"])
+        .agg(F.count("*").alias("messages"), F.count_if("is_valid").alias("valid_messages"), fraud)
+        .select(F.lit(sink).alias("sink"), "*")
+        for sink, path in lakes.items()
+    ]
+    minutes = spark.read.parquet(f"{paths.bronze.rsplit('/', 1)[0]}/minute_metrics")
+    totals = {"messages": "total_transactions", "valid_messages": "valid_transactions", "fraud_messages": "fraud_transactions"}
+    sums = minutes.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in totals.items()))
+    return reduce(DataFrame.unionByName, [*counted, sums.select(F.lit("minute_metrics").alias("sink"), "*")])
+
+
 def lake_presence_gate(spark: SparkSession, root: str) -> DataFrame:
     """Committed files, partitions and rows of the Bronze lake; fails the run
     when the lake is missing or empty."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from ledgerlake.operators.order_stats import BUCKET_WIDTH, median_distinct
 from ledgerlake.operators.quality import CheckFailed
-from ledgerlake.plans.nightly import run_steps
+from ledgerlake.plans.lake_jobs import loader_tables
+from ledgerlake.plans.nightly import require_fresh_lake, run_steps
 
 
 def test_errors_are_retried_and_the_last_one_is_kept(spark):
@@ -34,6 +37,23 @@ def test_failed_data_tests_are_named_and_not_retried(spark):
     assert [(r["status"], r["error"]) for r in got] == [("FAILED", "data tests failed: fact_not_null_amount")]
 
 
+def test_a_stale_lake_is_reported_before_it_fails_the_run(spark, scratch):
+    tables, results = loader_tables(scratch, f"{scratch}/bronze"), f"{scratch}/freshness"
+    at = lambda hour: dt.datetime(2025, 6, 1, hour, tzinfo=dt.timezone.utc)
+    arrivals = lambda hour, path: spark.createDataFrame([(at(hour),)], "kafka_timestamp timestamp").write.mode("append").parquet(path)
+    with pytest.raises(CheckFailed):
+        require_fresh_lake(spark, tables, results, at(1))
+    arrivals(2, tables.bronze)
+    require_fresh_lake(spark, tables, results, at(4))
+    with pytest.raises(CheckFailed, match="nothing new"):
+        require_fresh_lake(spark, tables, results, at(5))
+    # Rows that a batch job landed beside the stream are arrivals as well.
+    arrivals(5, tables.landed)
+    require_fresh_lake(spark, tables, results, at(6))
+    reported = {(r["age_seconds"], r["fresh"]) for r in spark.read.parquet(results).collect()}
+    assert reported == {(None, False), (7200.0, True), (10800.0, False), (3600.0, True)}
+
+
 def test_median_of_distinct_values(spark):
     far = 5 * BUCKET_WIDTH
     groups = {"odd": [3, 1, 1, 2], "even": [1, far + 2], "one": [7, 7], "far": [0, far, far + 1, 2 * far, None]}
