@@ -2,8 +2,10 @@
 
 Candidates: the hash range is cut into more parts than two similar sets can differ in, so
 similar sets agree in a whole part.  Sets that share a part's content are joined into
-groups.  A group is compared in size-banded tiles: bitmap signatures bound the overlap
-from above, and the sorted shingles of the pairs that remain are intersected.
+groups, which grow with the corpus and mostly hold sets that are not similar.  They are
+compared in size-banded tiles by small bitmap signatures, whose differing bits bound the
+overlap from above.  Only what remains linked is fetched, and its sorted shingles are
+intersected in tiles of the same kind.
 """
 
 from __future__ import annotations
@@ -17,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.text_arrays import mix, shingle_hashes, text_bytes, word_hashes
-from ledgerlake.session import new_work_path
+from ledgerlake.operators.graph import connected_components
+from ledgerlake.session import new_work_path, written
 
-BAND_GROWTH = 1.25  # size limits of the partition schemes grow by this factor
+MOST_FILTER_BITS = 1 << 27  # texts are filtered with a bitmap of at most this many ids' slots
 TILE_SHINGLES = 1_500_000  # a tile's side holds about this many shingles
 FIRST, LAST = np.uint64(0), np.uint64(2**64 - 1)
 
@@ -37,10 +39,11 @@ def set_digest(shingles: np.ndarray) -> int:
 
 
 @cache
-def _limits() -> np.ndarray:
+def _limits(percent: int) -> np.ndarray:
+    """Size limits of the partition schemes; linked sets are at most one limit apart."""
     limits = [6]
     while limits[-1] < 1 << 40:
-        limits.append(int(limits[-1] * BAND_GROWTH) + 1)
+        limits.append(limits[-1] * 100 // percent + 1)
     return np.array(limits)
 
 
@@ -51,7 +54,7 @@ def _scheme(band: int, percent: int) -> tuple[np.ndarray, int]:
     Two linked sets of at most ``limit`` shingles differ in at most ``most`` of them, so
     they agree in at least ``spare + 1`` parts.
     """
-    limit = int(_limits()[band])
+    limit = int(_limits(percent)[band])
     most = 2 * limit * (100 - percent) // (100 + percent)
     spare = 6 + most // 6
     parts = most + 1 + spare
@@ -66,7 +69,7 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     agree, get keys only in sets with more of them than a scheme spares; then the sets
     that agree in nothing but such parts meet as well.
     """
-    n, limits = len(shingles), _limits()
+    n, limits = len(shingles), _limits(percent)
     if 2 * (n * 100 // percent) * (100 - percent) < 100 + percent:
         return np.empty(0, np.uint64)  # so small that only equal sets link
     band = int(np.searchsorted(limits, n))
@@ -139,42 +142,63 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return blocks.repartition("key_range").mapInArrow(tie, "a long, b long").distinct()
 
 
-def _signatures(sets: list[np.ndarray]) -> np.ndarray:
-    """A bitmap per set with a bit for each shingle's hash, wide enough for the largest set."""
-    bits = max(64, 1 << int(2 * max(map(len, sets))).bit_length())
-    maps = np.zeros((len(sets), bits // 8), np.uint8)
-    for row, shingles in zip(maps, sets, strict=True):
-        marks = np.zeros(bits, bool)
-        marks[(mix(shingles) & np.uint64(bits - 1)).astype(np.int64)] = True
-        row[:] = np.packbits(marks)
-    return maps.view(np.uint64)
+def signature(shingles: np.ndarray) -> bytes:
+    """A bitmap with a bit for each shingle's hash, two to four times as many bits as shingles."""
+    marks = np.zeros(max(64, 1 << int(2 * len(shingles)).bit_length()), bool)
+    marks[(mix(shingles) & np.uint64(len(marks) - 1)).astype(np.int64)] = True
+    return np.packbits(marks).tobytes()
 
 
-def link_tile(ids: np.ndarray, sides: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+class Signatures:
+    """The bitmaps of sets in order of size.  Wider ones are folded to compare them with narrower ones."""
+
+    def __init__(self, maps: list[bytes]):
+        widths = np.array(list(map(len, maps)))
+        self.starts = {int(w): int(np.searchsorted(widths, w)) for w in np.unique(widths)}
+        self.widths, self.rows = widths, {(w, w): np.frombuffer(b"".join(m for m in maps if len(m) == w), np.uint64).reshape(-1, w // 8) for w in self.starts}
+
+    def _folded(self, width: int, to: int) -> np.ndarray:
+        if (width, to) not in self.rows:
+            wide = self._folded(width, 2 * to)
+            self.rows[width, to] = wide[:, : to // 8] | wide[:, to // 8 :]
+        return self.rows[width, to]
+
+    def apart(self, i: int, others: np.ndarray) -> np.ndarray:
+        """In how many bits each of the ``others``, none of them smaller, differs from set ``i``."""
+        width = int(self.widths[i])
+        own, found = self.rows[width, width][i - self.starts[width]], np.empty(len(others), np.int64)
+        for wide in np.unique(self.widths[others]).tolist():
+            some = self.widths[others] == wide
+            found[some] = np.bitwise_count(self._folded(wide, width)[others[some] - self.starts[wide]] ^ own).sum(axis=1, dtype=np.int64)
+        return found
+
+
+def link_tile(ids: np.ndarray, sides: np.ndarray, sizes: np.ndarray, maps: list[bytes], sets: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the linked documents of a tile; pairs already connected are skipped.
 
     ``sides``: 0 for a tile within one block, where all pairs count; 1 and 2 for the two
-    blocks of a mixed tile, where only pairs across them do.
+    blocks of a mixed tile, where only pairs across them do.  Without ``sets``, all pairs
+    that the signatures don't rule out are linked.
     """
-    sizes = np.array(list(map(len, sets)))
-    order = np.argsort(sizes, kind="stable")
-    ids, sides, sizes, sets = ids[order], sides[order], sizes[order], [sets[i] for i in order]
-    maps, group = _signatures(sets), np.arange(len(ids))
+    order = np.lexsort((ids, sizes))
+    ids, sides, sizes = ids[order], sides[order], sizes[order]
+    marks, group = Signatures([maps[i] for i in order]), np.arange(len(ids))
     for i in range(len(ids) - 1):
         end = np.searchsorted(sizes, sizes[i] * 100 // percent, side="right")
         rest = np.arange(i + 1, end)
         rest = rest[(group[rest] != group[i]) & ((sides[rest] != sides[i]) | (sides[i] == 0))]
         # Each differing bit needs a shingle that only one of the sets has.
-        apart = np.bitwise_count(maps[rest] ^ maps[i]).sum(axis=1, dtype=np.int64)
         total = sizes[rest] + sizes[i]
-        for j in rest[(total - apart) * (100 + percent) >= 2 * percent * total]:
+        for j in rest[(total - marks.apart(i, rest)) * (100 + percent) >= 2 * percent * total]:
             if group[j] == group[i]:
                 continue
-            at = np.minimum(np.searchsorted(sets[j], sets[i]), len(sets[j]) - 1)
-            common = int((sets[j][at] == sets[i]).sum())
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                group[group == group[j]] = group[i]
-                yield int(ids[i]), int(ids[j])
+            if sets is not None:
+                one, other = sets[order[i]], sets[order[j]]
+                common = int((other[np.minimum(np.searchsorted(other, one), len(other) - 1)] == one).sum())
+                if 100 * common < percent * (sizes[i] + sizes[j] - common):
+                    continue
+            group[group == group[j]] = group[i]
+            yield int(ids[i]), int(ids[j])
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
@@ -207,40 +231,64 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) found in the tiles; they connect exactly the documents that links connect."""
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([shingle_set(text_bytes(text), width).tobytes() for text in batch["text"]], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["rep"], batch["spots"], sets], names=["rep", "spots", "shingles"])
+def _compared(placed: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within the tiles of ``placed`` (tile, side, rep, n, map, and shingles where they decide)."""
+    exact = "shingles" in placed.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, tile in groupby(rows, key=lambda row: row[0].as_py()):
-            _, sides, ids, sets = zip(*tile, strict=True)
-            links = list(
-                link_tile(
-                    np.array([x.as_py() for x in ids]),
-                    np.array([x.as_py() for x in sides]),
-                    [np.frombuffer(x.as_buffer(), np.uint64) for x in sets],
-                    percent,
-                )
-            )
+            _, sides, ids, sizes, maps, *sets = zip(*tile, strict=True)
+            numbers = [np.array([x.as_py() for x in column]) for column in (ids, sides, sizes)]
+            shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets[0]] if exact else None
+            links = list(link_tile(*numbers, [x.as_py() for x in maps], shingles, percent))
             if links:
                 a, b = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
-    spots = tiles.groupBy("rep").agg(F.collect_set(F.struct("tile", "side")).alias("spots"))
+    columns = ["tile", "side", "rep", "n", "map", *(["shingles"] if exact else [])]
+    return placed.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
+
+
+def _texts_of(docs: DataFrame, reps: DataFrame) -> DataFrame:
+    """The documents (rep, text) that ``reps`` names, and few others: what a later join has to shuffle.
+
+    A bitmap with a slot for each hashed id drops most other texts where they are read.  Its
+    size is bounded; with more ids than it has room for it drops less, and loses nothing.
+    """
+    slots = min(MOST_FILTER_BITS, 1 << max(15, int(16 * reps.count()).bit_length()))
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(slots))
+    wanted = reps.select(slot("rep").alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros((slots // 32768 + 2, 4096), np.uint8)
+    for row in wanted.collect():
+        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Slot 0 is in bucket 0 at bit 0; slots from 1 on start with bucket 1.
+            bucket, place = (np.asarray(batch[name]) for name in ("bucket", "place"))
+            found = bits[bucket, place // 8] >> (place % 8).astype(np.uint8) & 1
+            yield batch.select(["rep", "text"]).filter(pa.array(found.astype(bool)))
+
+    placed = docs.select(F.col("doc_id").alias("rep"), "text", slot("doc_id").alias("slot")).filter("rep is not null")
+    placed = placed.select("rep", "text", F.bitmap_bucket_number("slot").alias("bucket"), F.bitmap_bit_position("slot").alias("place"))
+    return placed.mapInArrow(keep, "rep long, text string")
+
+
+def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) found in the tiles; they connect exactly the documents that links connect."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(text_bytes(text), width) for text in batch["text"]]
+            columns = [pa.array(map(len, sets), pa.int64()), *(pa.array(cells, pa.binary()) for cells in (map(signature, sets), (s.tobytes() for s in sets)))]
+            yield pa.RecordBatch.from_arrays([batch["rep"], batch["spots"], *columns], names=["rep", "spots", "n", "map", "shingles"])
+
+    spots = written(tiles.groupBy("rep").agg(F.collect_set(F.struct("tile", "side")).alias("spots")), "similar-tiles")
     kind = spots.schema["spots"].dataType.simpleString()
-    sets = docs.select("doc_id", "text").join(spots, F.col("doc_id") == F.col("rep")).select("rep", "spots", "text")
-    placed = sets.mapInArrow(fetch, f"rep long, spots {kind}, shingles binary").select(F.explode("spots").alias("spot"), "rep", "shingles")
-    return (
-        placed.select("spot.tile", "spot.side", "rep", "shingles")
-        .repartition("tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(compare, "a long, b long")
-    )
+    sets = _texts_of(docs, spots).join(spots, "rep").select("rep", "spots", "text")
+    placed = sets.mapInArrow(fetch, f"rep long, spots {kind}, n long, map binary, shingles binary")
+    return _compared(placed.select(F.explode("spots").alias("spot"), "rep", "n", "map", "shingles").select("spot.*", "rep", "n", "map", "shingles"), percent)
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -257,20 +305,22 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text_bytes(text), width) for text in batch["text"]]
-            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_digest, sets), pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest"])
+            columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_digest, sets), pa.int64()), pa.array(map(signature, sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "map"])
 
-    docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, digest long").write.parquet(f"{work}/sets")
+    docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, digest long, map binary").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     groups = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"))
     groups.write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
 
-    candidates = connected_components(candidate_pairs(docs, width, percent), f"{work}/candidates")
+    candidates = connected_components(candidate_pairs(docs, width, percent))
     members = groups.join(candidates, F.col("digest") == F.col("node")).select("rep", "n", "component")
-    _tiles(members, percent).write.parquet(f"{work}/tiles")
-    links = verified_links(docs, spark.read.parquet(f"{work}/tiles"), width, percent)
-    linked = connected_components(links, f"{work}/links")
+    tiles = written(_tiles(members, percent), "similar-tiles")
+    maps = sets.select(F.col("doc_id").alias("rep"), "n", "map")
+    likely = connected_components(_compared(tiles.join(maps, "rep"), percent))
+    members = groups.join(likely, F.col("rep") == F.col("node")).select("rep", "n", "component")
+    linked = connected_components(verified_links(docs, _tiles(members, percent), width, percent))
     named = groups.join(linked, F.col("rep") == F.col("node"), "left").select("digest", F.coalesce("component", "rep").alias("component_id"))
     named.write.parquet(f"{work}/named")
     return sets.join(spark.read.parquet(f"{work}/named"), "digest", "left").select(

@@ -92,7 +92,7 @@ def test_perfect_hash_gives_every_digest_its_own_slot():
     assert found["keep_id"].tolist() == list(range(3000)) and (found["group_size"] == 2).all()
 
 
-@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80)])
+@pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (3, 60)])
 def test_similar_documents(docs, texts, width, percent):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
