@@ -3,8 +3,10 @@
 A passage counts when at least 50 bytes agree.  Every 50-byte window selects an anchor,
 the 20-byte string in it with the least hash, so equal windows select equal anchors.
 Windows whose anchor no other document selects are done.  The stretches that remain meet
-by anchor, and there the suffixes are sorted: a suffix whose previous or next smaller
-document in suffix order shares 50 bytes with it repeats that document.
+by anchor, and there their suffixes are sorted.  The nearest suffixes of smaller documents
+before and after a suffix in that order give its longest previous factor: the longest
+string at that place which a smaller document has too.  Where it reaches 50 bytes, the
+passage is a later copy.
 """
 
 from __future__ import annotations
@@ -25,7 +27,8 @@ MATCH = 50
 GRAM = 20
 WINDOW = MATCH - GRAM + 1  # anchors to choose from in a window
 CHUNK = 1 << 16  # windows hashed at once
-SORTED_AT_ONCE = 1 << 19  # suffixes
+SORTED_AT_ONCE = 1 << 18  # suffixes
+GATHERED_AT_ONCE = 16 << 20  # bytes of text whose anchors a task holds
 CUT_AT_ONCE = 4 << 20  # bytes of text whose stretches a task holds
 
 _POWERS, _INVERSES = powers(CHUNK + MATCH), powers(CHUNK + MATCH, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -89,24 +92,57 @@ def stretches(data: np.ndarray, repeated: np.ndarray, shift: int) -> Iterator[tu
     return zip(starts[use].tolist(), ends[use].tolist(), keys[starts[use]].tolist(), strict=True)
 
 
+def nearest_smaller(values: np.ndarray, step: int) -> np.ndarray:
+    """For each value the nearest place before it (``step`` -1) or after it (1) with a smaller value; -1 without one.
+
+    Every place points at its neighbour first.  While what it points at isn't smaller, it
+    takes over that place's pointer, since nothing in between is smaller either.
+    """
+    count = len(values)
+    near = np.arange(count) + step
+    near[near == count] = -1
+    left = np.flatnonzero(near >= 0)
+    while len(left := left[values[near[left]] >= values[left]]):
+        near[left] = near[near[left]]
+        left = left[near[left] >= 0]
+    return near
+
+
+def longest_previous_factors(words: list[np.ndarray], docs: np.ndarray) -> np.ndarray:
+    """How many leading ``words`` each suffix shares with one of a smaller document.
+
+    ``words`` hold the suffixes' text, eight bytes each.  In suffix order no other suffix of
+    a smaller document shares more than the nearest one on either side.
+    """
+    order = np.lexsort((docs, *reversed(words)))
+    words, owners, longest = [w[order] for w in words], docs[order], np.zeros(len(docs), np.int8)
+    for step in (-1, 1):
+        near = nearest_smaller(owners, step)
+        own = np.flatnonzero(near >= 0)
+        for number, word in enumerate(words, 1):
+            own = own[word[own] == word[near[own]]]
+            longest[own] = np.maximum(longest[own], number)
+    found = np.empty_like(longest)
+    found[order] = longest
+    return found
+
+
 def repeated_windows(text: np.ndarray, windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Mark windows (places in ``text``) whose 50 bytes also begin in a smaller document.
 
-    Suffixes are sorted by their first 50 bytes, equal ones by document.  In that order the
-    previous smaller document of a suffix stands before it in its run of equal suffixes if
-    there is any, and no smaller one follows in the run; so the longest previous factor
-    reaches 50 bytes exactly where the run begins with a smaller document.
+    Many windows are sorted in parts.  Equal ones begin alike, and so fall in one part.
     """
     padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
     eight = np.zeros(len(text) + 1, np.uint64)
     for i in range(8):
         eight = (eight << np.uint64(8)) | padded[i : i + len(eight)]
-    columns = [eight[windows + at] for at in (0, 8, 16, 24, 32, 40, MATCH - 8)]
-    order = np.lexsort((docs, *reversed(columns)))
-    starts = _changes(*(c[order] for c in columns))
-    earliest = np.repeat(docs[order][starts], np.diff(np.append(starts, len(order))))
+    places = (*range(0, MATCH - 8, 8), MATCH - 8)
+    parts = -(-len(windows) // SORTED_AT_ONCE)
+    part = mix(eight[windows] ^ mix(eight[windows + MATCH - 8])) % np.uint64(max(parts, 1))
     marks = np.zeros(len(windows), bool)
-    marks[order] = earliest < docs[order]
+    for number in range(parts):
+        some = np.flatnonzero(part == number)
+        marks[some] = longest_previous_factors([eight[windows[some] + at] for at in places], docs[some]) == len(places)
     return marks
 
 
@@ -174,7 +210,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
         return [(int(owners[i]), keys[i:j].tobytes()) for i, j in zip(starts, np.append(starts, len(owners))[1:], strict=True)]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, GATHERED_AT_ONCE):
             keys, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 place, found = anchors(text_bytes(text))
@@ -189,8 +225,8 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
                 if b > a:
                     at = once[a:b]
-                    # The range gives a key's upper bits; a key that is settled here goes on without an owner.
-                    rows.append((i, (key[at] & 0xFFFFFFFF).astype(np.uint32).tobytes(), pack(np.where(several[at], -1, owner[at])), None, None))
+                    # The range gives a key's upper bits.  Keys that are settled here are marked as such.
+                    rows.append((i, (key[at] & 0xFFFFFFFF).astype(np.uint32).tobytes(), pack(owner[at]), None, several[at].tobytes()))
             rows += [(doc % (1 << bits), None, None, doc, found) for doc, found in spread(key[several], owner[several])]
             kinds = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays(
@@ -200,19 +236,20 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for number, blocks in groupby(cells, key=lambda row: row[0].as_py()):
-            keys, owners, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
+            keys, owners, marks, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)], []
             for _, low, owner, doc_id, settled in blocks:
                 if doc_id.is_valid:
                     rows.append((doc_id.as_py(), settled.as_buffer().to_pybytes()))
                 else:
                     keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number << 32)
                     owners.append(np.frombuffer(unpack(owner), np.int64))
-            key, owner = np.concatenate(keys), np.concatenate(owners)
+                    marks.append(np.frombuffer(settled.as_buffer(), bool))
+            key = np.concatenate(keys)
             order = np.argsort(key, kind="stable")
-            key, owner = key[order], owner[order]
+            key, owner, settled = key[order], np.concatenate(owners)[order], np.concatenate(marks)[order]
             starts = _changes(key)
             sizes = np.diff(np.append(starts, len(key)))
-            back = np.repeat(sizes > 1, sizes) & (owner != -1)
+            back = np.repeat(sizes > 1, sizes) & ~settled
             rows += spread(key[back], owner[back])
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "keys"])
 
@@ -297,18 +334,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns per row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs) and
     kept_sha256 of the bytes that stay.  Matches never cross documents and are judged on
-    the whole input.  A null text counts as empty; texts below 50 bytes stay as they are.
-    Doc ids must be unique.
+    the whole input.  A null text counts as empty; texts below 50 bytes stay as they are, and
+    so do those of rows without a doc_id, which repeat nothing and are repeated by nothing.
+    Rows that repeat a doc_id must repeat its text as well, and each has the same result.
     """
     spark = docs.sparkSession
     work = new_work_path(spark, "suffix-dedup")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = every.filter("doc_id is not null")
     bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
     spans = repeated_spans(texts, bits).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     cut = texts.join(spans, "doc_id").mapInArrow(_remove, "doc_id long, removed long, spans long, sha256 string")
     cut.write.parquet(f"{work}/cut")
-    whole = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
-    return whole.join(spark.read.parquet(f"{work}/cut"), "doc_id", "left").select(
+    whole = every.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
+    return whole.join(spark.read.parquet(f"{work}/cut").dropDuplicates(["doc_id"]), "doc_id", "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("removed", F.lit(0)).alias("n_removed"),

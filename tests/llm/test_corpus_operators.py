@@ -116,7 +116,7 @@ def test_tiles_of_a_large_group(docs, texts, monkeypatch):
     assert _rows(jaccard_join.similar_documents(docs), "doc_id", "component_id") == whole
 
 
-def test_repeated_passages(docs, texts):
+def _without_repeats(texts: dict[int, str | None]) -> set[tuple]:
     seen: set[bytes] = set()
     want = set()
     for i, text in sorted(texts.items()):
@@ -130,10 +130,48 @@ def test_repeated_passages(docs, texts):
         kept = bytes(np.frombuffer(data, np.uint8)[~gone[:-1]])
         runs = int((gone[1:] & ~gone[:-1]).sum() + gone[0])
         want.add((i, len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest()))
-    got = _rows(suffix_dedup.remove_repeats(docs), "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return want
+
+
+SPANS = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+
+
+def test_repeated_passages(docs, texts):
+    assert _rows(suffix_dedup.remove_repeats(docs), *SPANS) == _without_repeats(texts)
+
+
+def test_passages_of_odd_rows(spark):
+    rng = random.Random(8)
+    word = lambda n: "".join(rng.choice("abcdefghijk ") for _ in range(n))
+    passage = word(90)
+    # Negative ids own passages like any others, and one passage stands in very many texts.
+    texts = {i: f"{word(40)}{passage}{word(40)}" for i in range(-1, 1_500)}
+    repeated = [(5, texts[5]), (None, passage), (None, None)]
+    frame = spark.createDataFrame([*texts.items(), *repeated], "doc_id long, text string").repartition(6)
+    got = Counter(map(tuple, suffix_dedup.remove_repeats(frame).select(SPANS).collect()))
+    want = Counter(_without_repeats(texts))
+    want.update(row for row in _without_repeats(texts) if row[0] == 5)
+    want.update((None, len(t), 0, 0, hashlib.sha256(t.encode()).hexdigest()) for t in (passage, ""))
     assert got == want
 
 
+def test_longest_previous_factors(monkeypatch):
+    rng = np.random.default_rng(3)
+    docs = rng.integers(-5, 40, 400)
+    words = [rng.integers(0, 3, 400).astype(np.uint64) for _ in range(4)]
+    rows = list(zip(*words, strict=True))
+    shared = lambda a, b: next((n for n in range(4) if a[n] != b[n]), 4)
+    want = [max((shared(rows[i], rows[j]) for j in range(400) if docs[j] < docs[i]), default=0) for i in range(400)]
+    assert suffix_dedup.longest_previous_factors(words, docs).tolist() == want
+    # The marks don't depend on how many suffixes are sorted at once.
+    text = rng.integers(0, 2, 3_000).astype(np.uint8)
+    text[1_500:] = text[:1_500]
+    windows, owners = np.arange(2_900), np.arange(2_900) // 100
+    whole = suffix_dedup.repeated_windows(text, windows, owners)
+    monkeypatch.setattr(suffix_dedup, "SORTED_AT_ONCE", 100)
+    assert whole.any() and (suffix_dedup.repeated_windows(text, windows, owners) == whole).all()
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     columns = ["doc_id", "size", "source_size", "target", "taken"]
     first = _rows(mixing.mix_sources(docs), *columns)
