@@ -188,10 +188,6 @@ def settle(pieces: list[bytes], docs: list[int], starts: list[int], keys: list[i
     return np.concatenate(found)
 
 
-def _numbers(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(x.as_buffer().to_pybytes() for x in column), np.int64)
-
-
 def _span_batch(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(3)], names=["doc_id", "first", "last"])
 
@@ -200,8 +196,10 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
     """Anchor keys that several documents have, per document: doc_id, keys (packed).
 
     Keys travel packed, one block per task and key range.  A task settles keys that several
-    of its own documents share and sends each key once, however common it is.
+    of its own documents share and sends each key once, however common it is.  On the way
+    back they travel packed by bucket of documents.
     """
+    buckets = 1 << bits
 
     def spread(keys: np.ndarray, owners: np.ndarray) -> list[tuple[int, bytes]]:
         order = np.argsort(owners, kind="stable")
@@ -234,8 +232,8 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for number, blocks in groupby(cells, key=lambda row: row[0].as_py()):
+        blocks_in = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for number, blocks in groupby(blocks_in, key=lambda row: row[0].as_py()):
             keys, owners, marks, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)], []
             for _, low, owner, doc_id, settled in blocks:
                 if doc_id.is_valid:
@@ -250,12 +248,27 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
             starts = _changes(key)
             sizes = np.diff(np.append(starts, len(key)))
             back = np.repeat(sizes > 1, sizes) & ~settled
-            rows += spread(key[back], owner[back])
+            sent = [np.frombuffer(packed, np.int64) for _, packed in rows]
+            key = np.concatenate([key[back], *sent])
+            owner = np.concatenate([owner[back], np.repeat(np.array([doc for doc, _ in rows], np.int64), list(map(len, sent)))])
+            order = np.argsort(owner % buckets, kind="stable")
+            key, owner = key[order], owner[order]
+            starts = _changes(owner % buckets)
+            ends = np.append(starts, len(owner))[1:]
+            cells = [(int(owner[i] % buckets), pack(owner[i:j]), pack(key[i:j])) for i, j in zip(starts, ends, strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in cells], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "owners", "keys"])
+
+    def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for _, blocks in groupby(cells, key=lambda row: row[0].as_py()):
+            owners, keys = zip(*((np.frombuffer(unpack(o), np.int64), np.frombuffer(unpack(k), np.int64)) for _, o, k in blocks), strict=True)
+            rows = spread(np.concatenate(keys), np.concatenate(owners))
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())], names=["doc_id", "keys"])
 
     blocks = docs.mapInArrow(gather, "key_range long, low binary, owners binary, doc_id long, keys binary")
     # Sorted by key range, a partition is compared range by range and never held whole.
-    return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(compare, "doc_id long, keys binary")
+    shared = blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(compare, "bucket long, owners binary, keys binary")
+    return shared.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(regroup, "doc_id long, keys binary")
 
 
 def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
@@ -267,7 +280,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
             for doc_id, text, known in zip(batch["doc_id"], batch["text"], batch["keys"], strict=True):
                 data = text_bytes(text)
                 raw, doc = data.tobytes(), doc_id.as_py()
-                for first, last, key in stretches(data, _numbers(known.values), 32 - bits):
+                for first, last, key in stretches(data, np.frombuffer(known.as_buffer(), np.int64), 32 - bits):
                     pieces.append(raw[first : last + MATCH])
                     owners.append(doc)
                     starts.append(first)
@@ -305,8 +318,7 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
             docs_, starts, _, keys = np.concatenate(facts, axis=1)
             yield _span_batch(settle(pieces, docs_.tolist(), starts.tolist(), keys.tolist()))
 
-    known = repeated_anchors(docs, bits).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    blocks = docs.join(known, "doc_id").mapInArrow(cut, "key_range long, pieces binary, facts binary, done binary")
+    blocks = docs.join(repeated_anchors(docs, bits), "doc_id").mapInArrow(cut, "key_range long, pieces binary, facts binary, done binary")
     # Here too one range is held at a time.
     return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(meet, "doc_id long, first long, last long")
 
