@@ -12,19 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import mix, shingle_hashes, text_bytes, word_hashes
+from ledgerlake.llm.text_arrays import mix, shingle_hashes, text_bytes, text_slices, word_hashes
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.session import new_work_path, written
 
 MOST_FILTER_BITS = 1 << 27  # texts are filtered with a bitmap of at most this many ids' slots
 TILE_SHINGLES = 1_500_000  # a tile's side holds about this many shingles
+KEYED_AT_ONCE, DESCRIBED_AT_ONCE = 16 << 20, 4 << 20  # bytes of text whose keys, or sets, a task holds
 FIRST, LAST = np.uint64(0), np.uint64(2**64 - 1)
 
 
@@ -109,7 +109,7 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
     bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, KEYED_AT_ONCE):
             keys, owners, seen = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], set()
             for text in batch["text"]:
                 shingles = shingle_set(text_bytes(text), width)
@@ -231,17 +231,31 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each tile, given batches in order of tile."""
+    held, current = [], None
+    for batch in batches:
+        tiles = batch["tile"].to_numpy()
+        starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1])) if len(tiles) else []
+        for start, end in zip(starts, [*starts[1:], len(tiles)]):
+            if held and tiles[start] != current:
+                yield pa.Table.from_batches(held)
+                held = []
+            current = tiles[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _compared(placed: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within the tiles of ``placed`` (tile, side, rep, n, map, and shingles where they decide)."""
     exact = "shingles" in placed.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for _, tile in groupby(rows, key=lambda row: row[0].as_py()):
-            _, sides, ids, sizes, maps, *sets = zip(*tile, strict=True)
-            numbers = [np.array([x.as_py() for x in column]) for column in (ids, sides, sizes)]
-            shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets[0]] if exact else None
-            links = list(link_tile(*numbers, [x.as_py() for x in maps], shingles, percent))
+        for tile in _each_tile(batches):
+            numbers = [tile[name].to_numpy() for name in ("rep", "side", "n")]
+            shingles = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]] if exact else None
+            links = list(link_tile(*numbers, tile["map"].to_pylist(), shingles, percent))
             if links:
                 a, b = zip(*links, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
@@ -279,7 +293,7 @@ def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int)
     """Links (a, b) found in the tiles; they connect exactly the documents that links connect."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, DESCRIBED_AT_ONCE):
             sets = [shingle_set(text_bytes(text), width) for text in batch["text"]]
             columns = [pa.array(map(len, sets), pa.int64()), *(pa.array(cells, pa.binary()) for cells in (map(signature, sets), (s.tobytes() for s in sets)))]
             yield pa.RecordBatch.from_arrays([batch["rep"], batch["spots"], *columns], names=["rep", "spots", "n", "map", "shingles"])
@@ -303,7 +317,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     work = new_work_path(spark, "jaccard")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, DESCRIBED_AT_ONCE):
             sets = [shingle_set(text_bytes(text), width) for text in batch["text"]]
             columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_digest, sets), pa.int64()), pa.array(map(signature, sets), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "map"])
