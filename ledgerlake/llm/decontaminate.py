@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, shingle_hashes, text_bytes, word_hashes, word_starts
+from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, releasing, shingle_hashes, text_bytes, word_hashes, word_starts
 from ledgerlake.session import written
 
 RADIUS = 23  # bits; fingerprints of sets as similar as 0.8 differ in 10 of 64 bits on average
 BLOCK_ITEMS = 5_000  # items compared in one pass over the documents
+WINDOWS_AT_ONCE = 4096  # windows of a text whose votes a task holds
 MATCH_SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_shingles long"
 
 HAS_WORD = r"[0-9A-Za-z]|[^\x00-\x7F]"
@@ -78,7 +79,7 @@ def count_holders(items: DataFrame, width: int) -> Holders:
             for text in batch["text"]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.unique(_shingles(text_bytes(text), width)).view(np.int64))], names=["shingle"])
 
-    found = items.select("text").mapInArrow(shingles, "shingle long").groupBy("shingle").count().filter("count > 1").toArrow()
+    found = items.select("text").mapInArrow(releasing(shingles), "shingle long").groupBy("shingle").count().filter("count > 1").toArrow()
     shared = found["shingle"].to_numpy().astype(np.int64).view(np.uint64)
     order = np.argsort(shared)
     return Holders(items.count(), shared[order], found["count"].to_numpy()[order])
@@ -114,27 +115,33 @@ def find_items(data: np.ndarray, index: ItemIndex, width: int, similarity: float
     hits = (at >= 0) & index.own[at]
     if not hits.any():
         return
-    votes, before = _ballots(shingles, weights), np.concatenate(([0], np.cumsum(hits)))
-    for size, (ids, prints, sets) in index.by_size.items():
-        length = min(size, len(shingles))
-        starts = np.flatnonzero(before[length:] > before[:-length])
-        best: dict[int, tuple[float, int]] = {}
-        for some in np.array_split(starts, len(starts) // 4096 + 1):
+    before = np.concatenate(([0], np.cumsum(hits)))
+    longest = min(max(index.by_size), len(shingles))
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    for begin in range(0, len(shingles), WINDOWS_AT_ONCE):
+        part = slice(begin, begin + WINDOWS_AT_ONCE + longest)
+        if not hits[part].any():
+            continue
+        votes = _ballots(shingles[part], weights[part])
+        for size, (ids, prints, sets) in index.by_size.items():
+            length = min(size, len(shingles))
+            after = before[begin + length : begin + length + WINDOWS_AT_ONCE]
+            some = np.flatnonzero(after > before[begin : begin + len(after)])
             own = _fingerprints(votes[some + length] - votes[some])
             near = np.zeros((len(some), len(ids)), bool)
             for byte in range(8):
                 near |= _NEAR[own[:, byte][:, None], prints[:, byte]]
             rows, items = np.nonzero(near)
             close = np.bitwise_count(own[rows] ^ prints[items]).sum(axis=1) <= RADIUS
-            for start, item in zip(some[rows[close]], items[close], strict=True):
+            for start, item in zip(begin + some[rows[close]], items[close], strict=True):
                 _, first = np.unique(shingles[start : start + length], return_index=True)
                 window, mass = at[start + first], weights[start + first].sum()
                 common = index.weights[np.intersect1d(window[window >= 0], sets[item])].sum()
                 value = common / (mass + index.weights[sets[item]].sum() - common)
-                if value >= similarity and value > best.get(item, (0, 0))[0]:
-                    best[item] = (value, int(start))
-        for item, (value, start) in best.items():
-            yield int(ids[item]), float(value), start, length
+                if value >= similarity and value > best.get((size, item), (0, 0))[0]:
+                    best[size, item] = (value, int(start))
+    for (size, item), (value, start) in best.items():
+        yield int(index.by_size[size][0][item]), float(value), start, min(size, len(shingles))
 
 
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -167,5 +174,5 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, sim
                 names = ["doc_id", "item_id", "similarity", "first_word", "n_shingles"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(search, MATCH_SCHEMA))
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(releasing(search), MATCH_SCHEMA))
     return found

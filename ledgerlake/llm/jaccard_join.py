@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import mix, shingle_hashes, text_bytes, text_slices, word_hashes
+from ledgerlake.llm.text_arrays import mix, releasing, shingle_hashes, text_bytes, text_slices, word_hashes
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.session import new_work_path, written
 
@@ -138,8 +138,8 @@ def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
         pairs = np.unique(np.concatenate((found, ties.reshape(-1, 2))), axis=0)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
-    blocks = docs.select("text").mapInArrow(gather, "key_range long, keys binary, owners binary, ties binary")
-    return blocks.repartition("key_range").mapInArrow(tie, "a long, b long").distinct()
+    blocks = docs.select("text").mapInArrow(releasing(gather), "key_range long, keys binary, owners binary, ties binary")
+    return blocks.repartition("key_range").mapInArrow(releasing(tie), "a long, b long").distinct()
 
 
 def signature(shingles: np.ndarray) -> bytes:
@@ -261,7 +261,7 @@ def _compared(placed: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     columns = ["tile", "side", "rep", "n", "map", *(["shingles"] if exact else [])]
-    return placed.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(compare, "a long, b long")
+    return placed.select(columns).repartition("tile").sortWithinPartitions("tile").mapInArrow(releasing(compare), "a long, b long")
 
 
 def _texts_of(docs: DataFrame, reps: DataFrame) -> DataFrame:
@@ -286,7 +286,7 @@ def _texts_of(docs: DataFrame, reps: DataFrame) -> DataFrame:
 
     placed = docs.select(F.col("doc_id").alias("rep"), "text", slot("doc_id").alias("slot")).filter("rep is not null")
     placed = placed.select("rep", "text", F.bitmap_bucket_number("slot").alias("bucket"), F.bitmap_bit_position("slot").alias("place"))
-    return placed.mapInArrow(keep, "rep long, text string")
+    return placed.mapInArrow(releasing(keep), "rep long, text string")
 
 
 def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -301,7 +301,7 @@ def verified_links(docs: DataFrame, tiles: DataFrame, width: int, percent: int)
     spots = written(tiles.groupBy("rep").agg(F.collect_set(F.struct("tile", "side")).alias("spots")), "similar-tiles")
     kind = spots.schema["spots"].dataType.simpleString()
     sets = _texts_of(docs, spots).join(spots, "rep").select("rep", "spots", "text")
-    placed = sets.mapInArrow(fetch, f"rep long, spots {kind}, n long, map binary, shingles binary")
+    placed = sets.mapInArrow(releasing(fetch), f"rep long, spots {kind}, n long, map binary, shingles binary")
     return _compared(placed.select(F.explode("spots").alias("spot"), "rep", "n", "map", "shingles").select("spot.*", "rep", "n", "map", "shingles"), percent)
 
 
@@ -322,7 +322,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             columns = [batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array(map(set_digest, sets), pa.int64()), pa.array(map(signature, sets), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "digest", "map"])
 
-    docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n long, digest long, map binary").write.parquet(f"{work}/sets")
+    docs.select("doc_id", "text").mapInArrow(releasing(describe), "doc_id long, n long, digest long, map binary").write.parquet(f"{work}/sets")
     sets = spark.read.parquet(f"{work}/sets")
     groups = sets.filter("n > 0").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"))
     groups.write.parquet(f"{work}/groups")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, stem_hashes, text_bytes, word_hashes, word_starts
+from ledgerlake.llm.text_arrays import PLAIN_BREAKS, PLAIN_VALUES, mix, releasing, stem_hashes, text_bytes, word_hashes, word_starts
 from ledgerlake.session import new_work_path
 
 # English insults that mark a text as toxic.
@@ -195,7 +195,7 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
             )
 
     seen = base.join(F.broadcast(reviewed), F.col("doc_id") == F.col("label_id")).select("text", "toxic")
-    seen.mapInArrow(features, "toxic int, words array<int>, stems array<int>").write.parquet(f"{work}/reviewed")
+    seen.mapInArrow(releasing(features), "toxic int, words array<int>, stems array<int>").write.parquet(f"{work}/reviewed")
     cues = {"insults": np.zeros(1 << FEATURE_BITS, bool)}
     cues["insults"][_slots(word_hashes(np.frombuffer(INSULTS.encode(), np.uint8), values=PLAIN_VALUES), 1)] = True
     seen_rows, seen_bad = spark.read.parquet(f"{work}/reviewed").agg(F.count("toxic"), F.sum("toxic")).first()
@@ -216,7 +216,7 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([x[0] for x in said], kind), pa.array([x[1] for x in said], kind)], names=["doc_id", "low", "toxic"])
 
     voted = base.join(F.broadcast(reviewed), F.col("doc_id") == F.col("label_id"), "left").select("doc_id", "text", "quality", "toxic")
-    voted.mapInArrow(vote, "doc_id long, low array<int>, toxic array<int>").write.parquet(f"{work}/votes")
+    voted.mapInArrow(releasing(vote), "doc_id long, low array<int>, toxic array<int>").write.parquet(f"{work}/votes")
     cast = spark.read.parquet(f"{work}/votes")
     posteriors = {}
     for aspect in ("low", "toxic"):
@@ -242,7 +242,7 @@ def train_models(docs: DataFrame, labels: DataFrame) -> Models:
         "text", F.pmod(F.shiftright("place", 20), F.lit(shards)).alias("shard"), "low", "toxic"
     )
     trained = (
-        rows.mapInArrow(training_rows, "shard long, features array<int>, low double, toxic double")
+        rows.mapInArrow(releasing(training_rows), "shard long, features array<int>, low double, toxic double")
         .groupBy("shard")
         .applyInPandas(_train, "aspect string, bias double, weights binary")
         .collect()
@@ -277,7 +277,7 @@ def keep_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             low, toxic = map(np.array, _judge(batch["text"], models))
             yield batch.filter(pa.array((low <= 0.5) & (toxic <= 0.5), pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(releasing(keep), docs.schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -289,5 +289,5 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
             chances = [pa.array(x, pa.float64()) for x in _judge(batch["text"], models)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *chances], names=["doc_id", "p_low_quality", "p_toxic"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, p_low_quality double, p_toxic double")
+    scored = docs.select("doc_id", "text").mapInArrow(releasing(score), "doc_id long, p_low_quality double, p_toxic double")
     return scored.withColumn("kept", (F.col("p_low_quality") <= 0.5) & (F.col("p_toxic") <= 0.5))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,3 +119,23 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         starts = np.flatnonzero(np.diff(slot, prepend=-1))
         for start, end in zip(starts, np.append(starts, len(slot))[1:], strict=True):
             yield batch.slice(start, end - start)
+
+
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing(function: BatchFunction) -> BatchFunction:
+    """Let a function for ``mapInArrow`` give its freed memory back to the system when a task ends.
+
+    Spark keeps Python workers for later tasks.  Without this, each idle one holds on to the
+    memory of its largest batch, beside the workers that run.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+        if trim:
+            trim(0)
+
+    return run

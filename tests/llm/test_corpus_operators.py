@@ -258,6 +258,21 @@ def test_benchmark_items_with_repeated_parts(spark, monkeypatch):
     assert parted == whole and len(whole) > len(items)
 
 
+def test_benchmark_items_across_the_parts_of_a_long_text(monkeypatch):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    items = [(1, words(12)), (2, words(40)), (3, words(90))]
+    nobody = decontaminate.Holders(len(items), np.empty(0, np.uint64), np.empty(0, np.int64))
+    index = decontaminate.build_index(items, 5, nobody)
+    text = np.frombuffer(" ".join([words(4080), items[1][1], words(300), items[2][1], words(5), items[0][1], words(4000), items[1][1]]).encode(), np.uint8)
+    whole = sorted(decontaminate.find_items(text, index, 5, 0.3))
+    assert [(item, first, n) for item, _, first, n in whole] == [(1, 4515, 8), (2, 4080, 36), (3, 4420, 86)]
+    monkeypatch.setattr(decontaminate, "WINDOWS_AT_ONCE", 7)
+    parted = sorted(decontaminate.find_items(text, index, 5, 0.3))
+    assert [(item, first) for item, _, first, _ in parted] == [(item, first) for item, _, first, _ in whole]
+    assert np.allclose([x[1] for x in parted], 1)
+
+
 def test_license_statements(spark):
     docs = [(1, "Some text.\nReleased under the MIT License.\nMore"), (2, "He lost his driver's license yesterday."), (3, None), (4, ""), (5, "Nothing here")]
     found = license_scan.scan_licenses(spark.createDataFrame(docs, "doc_id long, text string"))
