@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import diagnostics, marts, patterns, quality, staging
+from ledgerlake.operators import diagnostics, features, marts, patterns, quality, staging
 from ledgerlake.operators.fraud import fraud_scores
 from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
@@ -140,3 +140,13 @@ def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
 def fraud_patterns(spark: SparkSession, root: str) -> DataFrame:
     """Combinations of payment attributes with at least twice the usual fraud share."""
     return patterns.fraud_patterns(enriched_from_messages(load_messages(spark, root)))
+
+
+def fraud_features(spark: SparkSession, root: str) -> DataFrame:
+    """What was known about customer and merchant just before each payment, to train fraud models."""
+    return features.fraud_features(enriched_from_messages(load_messages(spark, root)))
+
+
+def compromise_points(spark: SparkSession, root: str) -> DataFrame:
+    """Merchants where customers paid shortly before their first fraud."""
+    return features.compromise_points(enriched_from_messages(load_messages(spark, root)))

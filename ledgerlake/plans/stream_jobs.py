@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import ingest
+from ledgerlake.operators.gaps import lost_message_ranges
 from ledgerlake.operators.order_stats import median_distinct
 from ledgerlake.operators.quality import assert_flag
 from ledgerlake.plans.inputs import MESSAGES, load_messages, table_path
@@ -121,6 +122,13 @@ def dead_letter_rows(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, paths.dead_letters, lake_schema(spark, root, "dead"), DEAD_LETTER_COLUMNS)
 
 
+def lost_messages(spark: SparkSession, paths: LakePaths) -> DataFrame:
+    """Ranges of messages that neither lake of an ingest holds, between others that one does."""
+    columns = ["kafka_partition", "kafka_offset", "kafka_timestamp"]
+    kept = [read_lake(spark, path, "kafka_partition int, kafka_offset long, kafka_timestamp timestamp", columns) for path in (paths.bronze, paths.dead_letters)]
+    return lost_message_ranges(reduce(DataFrame.unionByName, kept))
+
+
 def sink_totals(spark: SparkSession, paths: LakePaths) -> DataFrame:
     """What each output of the ingest service holds: sink, messages, valid_messages, fraud_messages.
 
