@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 import zstandard
+from pyspark.sql import SparkSession
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -121,6 +123,22 @@ def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
             yield batch.slice(start, end - start)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 2000) -> Iterator[None]:
+    """Hand texts to Python in batches of at most ``rows`` rows while jobs run inside this block.
+
+    Executors hold every batch twice, in the JVM and in the Python worker, and with whole
+    texts Spark's default of 10,000 rows takes a large part of their memory.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(rows, int(before)) if int(before) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
