@@ -19,6 +19,7 @@ from ledgerlake.llm.jaccard_join import similar_documents
 from ledgerlake.llm.jobs import table
 from ledgerlake.llm.mixing import mix_sources
 from ledgerlake.llm.quality import keep_documents
+from ledgerlake.llm.text_arrays import small_batches
 from ledgerlake.session import new_work_path, written
 
 
@@ -40,7 +41,8 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the first of each group of texts that share 80% of their five-word shingles."""
     keyed = with_row_key(docs)
-    groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=5, percent=80)
+    with small_batches(spark):
+        groups = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"), width=5, percent=80)
     later = written(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key"), "component_id"), "near-copies")
     heads = later.select(F.col("component_id").alias("row_key"), "component_id").distinct()
     members = written(keyed.select("row_key", "doc_id").join(later.unionByName(heads), "row_key"), "near-copies")
@@ -51,8 +53,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     keyed = with_row_key(docs)
-    leaks = find_contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, root, "benchmark"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(docs.columns)
+    with small_batches(spark):
+        leaks = find_contaminated(keyed.select(F.col("row_key").alias("doc_id"), "text"), table(spark, root, "benchmark"))
+        leaks = written(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "benchmark-leaks")
+    return keyed.join(leaks, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
