@@ -6,10 +6,11 @@ them, so the reader takes archives from any storage that Spark reads.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 2 << 20  # an archive is closed once it holds this much; one longer record may exceed it
 MIN_REVISIT_BYTES = 100
 RECORD_SCHEMA = (
-    "archive string, start long, end long, problem string, page_id long, url string, record_type string, "
+    "archive string, start long, end long, inner_start long, inner_end long, intact boolean, problem string, page_id long, url string, record_type string, "
     "refers_to long, payload_bytes long, payload_digest string, payload binary"
 )
 _NEXT = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 _FEED = 1 << 16
+_CUT = "truncated member"
 
 
 def _record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -81,20 +83,34 @@ def write_warc(pages: DataFrame) -> DataFrame:
     return rows.select("page_id", "url", "html", "digest", "refers_to").mapInArrow(_write_archives, "path string, content binary")
 
 
-def _member(archive: memoryview, start: int) -> tuple[bytes, int]:
-    """Unpack the gzip member at ``start``; its checksum is verified.  Gives the data and the member's end."""
+def _unpack(archive: memoryview, start: int) -> tuple[bytes, int, str]:
+    """Unpack the gzip member at ``start``: its data, where it ends, and what is wrong with it.
+
+    Of a damaged member the data are all that comes before the damage, and the end is where
+    the damage shows.
+    """
     unpacker, at, data = zlib.decompressobj(31), start, []
     while not unpacker.eof:
         piece = archive[at : at + _FEED]
         if not piece:
-            raise ValueError("truncated member")
-        data.append(unpacker.decompress(piece))
+            return b"".join(data), at, _CUT
+        before = unpacker.copy()
+        try:
+            data.append(unpacker.decompress(piece))
+        except zlib.error as error:
+            try:
+                for i in range(len(piece)):
+                    data.append(before.decompress(piece[i : i + 1]))
+                    at += 1
+            except zlib.error:
+                pass
+            return b"".join(data), at, str(error)
         at += len(piece)
-    return b"".join(data), at - len(unpacker.unused_data)
+    return b"".join(data), at - len(unpacker.unused_data), ""
 
 
-def _parse(data: bytes, start: int, whole: bool) -> tuple[dict, int]:
-    """Read the record at ``start`` and check its length, end mark and digests.  ``whole``: nothing may follow it."""
+def _parse(data: bytes, start: int, proven: bool = False) -> tuple[dict, int]:
+    """Read the record at ``start`` and check its length, end mark and digest.  ``proven``: it must have a digest."""
     head_end = data.find(b"\r\n\r\n", start)
     if not data.startswith(b"WARC/1.", start) or head_end < 0:
         raise ValueError("no record header")
@@ -102,11 +118,16 @@ def _parse(data: bytes, start: int, whole: bool) -> tuple[dict, int]:
     fields = {k.strip().lower(): v.strip() for k, mark, v in (line.partition(":") for line in lines) if mark}
     block_start = head_end + 4
     block_end = block_start + int(fields["content-length"])
-    if data[block_end : block_end + 4] != b"\r\n\r\n" or whole and block_end + 4 != len(data):
+    if block_end < block_start or data[block_end : block_end + 4] != b"\r\n\r\n":
         raise ValueError("wrong record length")
     block = data[block_start:block_end]
-    if (digest := fields.get("warc-block-digest", "")).startswith("sha256:") and digest[7:] != hashlib.sha256(block).hexdigest():
+    kind, _, digest = fields.get("warc-block-digest", "").partition(":")
+    if kind == "sha256" and digest != hashlib.sha256(block).hexdigest():
+        raise ValueError("wrong block digest")
+    if kind == "sha1" and digest != base64.b32encode(hashlib.sha1(block).digest()).decode():
         raise ValueError("wrong block digest")
+    if proven and kind not in ("sha256", "sha1"):
+        raise ValueError("no block digest")
     http, _, payload = block.partition(b"\r\n\r\n")
     length = re.search(rb"(?i)\r\ncontent-length:\s*(\d+)", http)
     page = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
@@ -122,29 +143,67 @@ def _parse(data: bytes, start: int, whole: bool) -> tuple[dict, int]:
     }, block_end + 4
 
 
+def _unpacked_records(data: bytes, proven: bool) -> Iterator[dict]:
+    """The records of a member's data one after another, and the gaps between them."""
+    at, gap, problem = 0, None, ""
+    while at < len(data):
+        try:
+            record, end = _parse(data, at, proven)
+        except (ValueError, KeyError) as error:
+            gap, problem = (at, str(error)) if gap is None else (gap, problem)
+            found = data.find(b"WARC/1.", at + 1)
+            at = found if found >= 0 else len(data)
+            continue
+        if gap is not None:
+            yield {"inner_start": gap, "inner_end": at, "problem": problem}
+            gap = None
+        yield {"inner_start": at, "inner_end": end, **record}
+        at = end
+    if gap is not None:
+        yield {"inner_start": gap, "inner_end": len(data), "problem": problem}
+
+
 def salvage(archive: bytes) -> Iterator[dict]:
     """Yield an archive's sound records and the byte ranges given up.
 
     After a failed check the search goes on at the next gzip member or version line, so
     one damaged record costs no other.  A gap is a row with a problem and no page.
+
+    A gzip member may hold any number of records.  A record or gap inside a sound member
+    has the member's ``start`` and ``end``, and its place in the unpacked data as
+    ``inner_start`` and ``inner_end``.  A damaged member is a gap, but where the damage can
+    be located, its other readable records are recovered if their own digests prove them.
+    They are not ``intact``, since no checksum covers their headers.
     """
-    view, at, gap, problem = memoryview(archive), 0, None, ""
+    view, at, gap, problem, unpacked = memoryview(archive), 0, None, "", 0
     while at < len(archive):
+        rows: Iterable[dict] = ()
         try:
             if archive.startswith(b"\x1f\x8b", at):
-                data, end = _member(view, at)
-                record, _ = _parse(data, 0, whole=True)
+                data, end, fault = _unpack(view, at)
+                if fault:
+                    # If all records pass, the damage is in one of their headers, and none can be trusted.
+                    if fault == _CUT or any("problem" in row for row in _unpacked_records(data, proven=True)):
+                        for row in _unpacked_records(data, proven=True):
+                            if "problem" not in row:
+                                yield {"start": at, "end": end, "intact": False, **row}
+                    unpacked = max(unpacked, end)
+                    raise ValueError(fault)
+                rows = _unpacked_records(data, proven=False)
             else:
-                record, end = _parse(archive, at, whole=False)
-        except (ValueError, KeyError, zlib.error) as error:
+                record, end = _parse(archive, at)
+                rows = [record]
+        except (ValueError, KeyError) as error:
             gap, problem = (at, str(error)) if gap is None else (gap, problem)
-            found = _NEXT.search(archive, at + 1)
-            at = found.start() if found else len(archive)
+            # Version lines in bytes that were unpacked have been looked at.
+            starts = (m.start() for m in _NEXT.finditer(archive, at + 1) if m[0].startswith(b"\x1f") or m.start() >= unpacked)
+            at = next(starts, len(archive))
             continue
         if gap is not None:
             yield {"start": gap, "end": at, "problem": problem}
             gap = None
-        yield {"start": at, "end": end, **record}
+        for row in rows:
+            yield {"start": at, "end": end, **({} if "problem" in row else {"intact": True}), **row}
         at = end
     if gap is not None:
         yield {"start": gap, "end": len(archive), "problem": problem}
@@ -152,7 +211,7 @@ def salvage(archive: bytes) -> Iterator[dict]:
 
 _ARROW_SCHEMA = pa.schema(
     [
-        (name, {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}[kind])
+        (name, {"string": pa.string(), "long": pa.int64(), "boolean": pa.bool_(), "binary": pa.binary()}[kind])
         for name, kind in (column.split() for column in RECORD_SCHEMA.split(", "))
     ]
 )

@@ -6,6 +6,7 @@ names the operators use themselves.  Insults and damaged bytes are made up too.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 import re
@@ -205,6 +206,39 @@ def test_warc_round_trip_and_salvage(spark):
     assert (rows[2]["start"], rows[2]["end"]) == (4 + len(one), 4 + len(one) + len(two))
 
 
+def test_salvage_of_members_with_several_records(spark):
+    """The archives are made up and damaged on purpose."""
+    rng = random.Random(2)
+    bodies = [bytes(rng.randrange(256) for _ in range(3_000)) for _ in range(5)]
+    plain = [gzip.decompress(warc._record(i, None, body, hashlib.sha256(body).hexdigest(), None)) for i, body in enumerate(bodies)]
+    sound = lambda archive: [(r["page_id"], r["intact"]) for r in warc.salvage(archive) if "problem" not in r]
+    every = [(i, True) for i in range(5)]
+    assert sound(gzip.compress(b"".join(plain))) == sound(b"".join(plain)) == every
+    assert sound(gzip.compress(b"")) == [] == sound(b"")
+
+    # A damaged record inside a sound member costs no other, and its place is known.
+    spoilt = plain[1][:-100] + b"?" + plain[1][-99:]
+    packed = gzip.compress(b"".join([plain[0], spoilt, *plain[2:]]))
+    rows = list(warc.salvage(packed))
+    assert [r.get("page_id") for r in rows] == [0, None, 2, 3, 4]
+    assert (rows[1]["inner_start"], rows[1]["inner_end"], rows[1]["end"]) == (len(plain[0]), len(plain[0] + plain[1]), len(packed))
+
+    # Of a damaged member the records with a right digest are recovered, each once, also where the bytes are stored as they are.
+    for level in (0, 6):
+        whole, after = gzip.compress(b"".join(plain), level), warc._record(9, None, b"z", "", None)
+        assert sound(whole[: len(whole) * 7 // 10] + after) == [(0, False), (1, False), (2, False), (9, True)]
+        wrong = gzip.compress(b"".join([plain[0], spoilt, *plain[2:]]), level)[:-8] + whole[-8:]
+        assert sound(wrong + after) == [*((i, False) for i in (0, 2, 3, 4)), (9, True)]
+        assert [(r["start"], r["end"]) for r in warc.salvage(wrong + after) if "problem" in r] == [(0, len(wrong))]
+        # Nothing tells which header a wrong checksum is about.
+        wrong = whole[:-8] + bytes([whole[-8] ^ 1]) + whole[-7:]
+        assert [r.get("page_id") for r in warc.salvage(wrong + after)] == [None, 9]
+
+    archives = spark.createDataFrame([("a", bytearray(gzip.compress(b"".join(plain)))), ("b", bytearray())], "path string, content binary")
+    got = warc.read_warc(archives).orderBy("page_id").collect()
+    assert [(r["page_id"], bytes(r["payload"]), r["intact"]) for r in got] == [(i, body, True) for i, body in enumerate(bodies)]
+
+
 def test_chat_snapshots_collapse(spark):
     turns = [
         (1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", "hi"), (3, 0, "user", "hi"), (3, 1, "assistant", "yes"),
