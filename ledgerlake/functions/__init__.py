@@ -2,6 +2,7 @@
 
 from ledgerlake.functions.columns import (
     avg_money,
+    keyed_digest,
     local_datetime,
     pct_rate,
     surrogate_key,
@@ -13,6 +14,7 @@ from ledgerlake.functions.columns import (
 
 __all__ = [
     "avg_money",
+    "keyed_digest",
     "local_datetime",
     "pct_rate",
     "surrogate_key",

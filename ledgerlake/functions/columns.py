@@ -6,6 +6,8 @@ codegen and never call back into Python.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,3 +70,11 @@ def avg_money(total: Column, count: Column) -> Column:
 def surrogate_key(*parts: Column) -> Column:
     """Lower-case hex MD5 of the parts joined by '-', nulls written as a placeholder."""
     return F.md5(F.concat_ws("-", *[F.coalesce(p.cast("string"), F.lit(NULL_KEY_PART)) for p in parts]))
+
+
+def keyed_digest(text: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text as lower-case hex; null for null."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)

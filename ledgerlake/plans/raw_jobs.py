@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.operators import cursor, diagnostics, history, people, profile, quality, versions
+from ledgerlake.operators import cursor, diagnostics, history, people, privacy, profile, quality, versions
 from ledgerlake.operators.ingest import valid_events
 from ledgerlake.plans.inputs import load_audit, load_messages, raw_from_messages
 from ledgerlake.schemas import EVENT_COLUMNS, RAW_COLUMNS
-from ledgerlake.session import new_work_path
+from ledgerlake.session import new_work_path, written
 from ledgerlake.sources.warehouse import append_catalog_table, append_jdbc, read_catalog_table, read_jdbc
 
 
@@ -119,3 +121,13 @@ def warehouse_export(spark: SparkSession, root: str) -> DataFrame:
         append_catalog_table(raw, name, f"{work}/raw_transactions")
         back = read_catalog_table(spark, name)
     return back.select("transaction_id", "customer_name", "amount", "failure_reason", "kafka_offset")
+
+
+def pseudonymous_export(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions for outside analysts, written as a dataset of its own: customers as tokens, rare places coarsened.
+
+    The secret behind the tokens is the setting ``spark.ledgerlake.export.secret``.  Without
+    it each export gets a new one, so its tokens match no other export's.
+    """
+    secret = spark.conf.get("spark.ledgerlake.export.secret", None) or secrets.token_hex(32)
+    return written(privacy.pseudonymous_export(written(raw_from_messages(load_messages(spark, root)), "export-input"), secret), "export")
