@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import byte_values, mix, pack, powers, text_bytes, text_slices, unpack
+from ledgerlake.llm.text_arrays import byte_values, mix, pack, powers, small_batches, text_bytes, text_slices, unpack
 from ledgerlake.session import new_work_path
 
 MATCH = 50
@@ -30,13 +30,19 @@ CHUNK = 1 << 16  # windows hashed at once
 SORTED_AT_ONCE = 1 << 18  # suffixes
 GATHERED_AT_ONCE = 16 << 20  # bytes of text whose anchors a task holds
 CUT_AT_ONCE = 4 << 20  # bytes of text whose stretches a task holds
+RANGE_TEXT = 4 << 20  # bytes of text for each range of keys, whose anchors and stretches a task holds
+MOST_RANGES = 1 << 16
 
 _POWERS, _INVERSES = powers(CHUNK + MATCH), powers(CHUNK + MATCH, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = byte_values(np.zeros(256, bool), np.arange(256))
 
 
 def _select(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Anchor of each window of at most ``CHUNK``: its place and hash."""
+    """Anchor of each window of at most ``CHUNK``: its place and hash.
+
+    Anchors are picked for small hashes, so these are hashed again: ranges of keys then get
+    even shares of them.
+    """
     count = len(data) - GRAM + 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _POWERS[: len(data)], out=sums[1:])
@@ -48,7 +54,7 @@ def _select(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     least = np.minimum(least[: count - WINDOW + 1], least[WINDOW - span :])
     place = (least & low).astype(np.int64)
-    return place, hashes[place]
+    return place, mix(hashes[place])
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -293,7 +299,8 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
             kept = np.flatnonzero(own)[np.argsort(key[own], kind="stable")]
             number = key[kept] >> 32
             begins = _changes(number)
-            rows = [(0, b"", b"", np.array(done, np.int64).tobytes())]
+            # What is settled meets nothing, so any range can take it.  Each task's batches are dealt to all of them.
+            rows = [(done[0][0] % (1 << bits), b"", b"", np.array(done, np.int64).tobytes())] if done else []
             for a, b in zip(begins, np.append(begins, len(kept))[1:], strict=True):
                 some = kept[a:b]
                 facts = np.array([(owners[i], starts[i], len(pieces[i]), keys[i]) for i in some], np.int64)
@@ -315,14 +322,26 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
                     ends = np.cumsum(columns[2]).tolist()
                     pieces += [raw[a:b] for a, b in zip([0, *ends], ends)]
                     facts.append(columns)
-            docs_, starts, _, keys = np.concatenate(facts, axis=1)
-            yield _span_batch(settle(pieces, docs_.tolist(), starts.tolist(), keys.tolist()))
+            if pieces:
+                docs_, starts, _, keys = np.concatenate(facts, axis=1)
+                yield _span_batch(settle(pieces, docs_.tolist(), starts.tolist(), keys.tolist()))
 
     blocks = docs.join(repeated_anchors(docs, bits), "doc_id").mapInArrow(cut, "key_range long, pieces binary, facts binary, done binary")
     # Here too one range is held at a time.
     return blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(meet, "doc_id long, first long, last long")
 
 
+def range_bits(texts: DataFrame) -> int:
+    """Into how many ranges (2 to this power) to cut the keys.
+
+    There are several for each task of a shuffle, and more where there is more text, so what
+    a range holds doesn't grow with the table.
+    """
+    size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(4 * tasks, -(-size // RANGE_TEXT)) - 1, MOST_RANGES - 1).bit_length()
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, CUT_AT_ONCE):
         rows = []
@@ -354,10 +373,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     work = new_work_path(spark, "suffix-dedup")
     every = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = every.filter("doc_id is not null")
-    bits = (4 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
-    spans = repeated_spans(texts, bits).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
+    spans = repeated_spans(texts, range_bits(texts)).groupBy("doc_id").agg(F.collect_list("first").alias("firsts"), F.collect_list("last").alias("lasts"))
     cut = texts.join(spans, "doc_id").mapInArrow(_remove, "doc_id long, removed long, spans long, sha256 string")
-    cut.write.parquet(f"{work}/cut")
+    with small_batches(spark):
+        cut.write.parquet(f"{work}/cut")
     whole = every.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
     return whole.join(spark.read.parquet(f"{work}/cut").dropDuplicates(["doc_id"]), "doc_id", "left").select(
         "doc_id",

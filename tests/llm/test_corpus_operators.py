@@ -173,6 +173,20 @@ def test_longest_previous_factors(monkeypatch):
     assert whole.any() and (suffix_dedup.repeated_windows(text, windows, owners) == whole).all()
 
 
+def test_key_ranges_hold_even_shares():
+    # Random letters, made up for this test.
+    text = np.random.default_rng(5).integers(97, 123, 200_000).astype(np.uint8)
+    place, keys = suffix_dedup.anchors(text)
+    shares = np.bincount((keys[np.unique(place, return_index=True)[1]] >> np.uint64(58)).astype(np.int64), minlength=64)
+    assert shares.max() < 2 * shares.mean()
+
+
+def test_more_text_gets_more_key_ranges(docs, monkeypatch):
+    few = suffix_dedup.range_bits(docs)
+    monkeypatch.setattr(suffix_dedup, "RANGE_TEXT", 1)
+    assert suffix_dedup.range_bits(docs) > few
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     columns = ["doc_id", "size", "source_size", "target", "taken"]
     first = _rows(mixing.mix_sources(docs), *columns)
