@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORICAL = ["device_type", "merchant_category", "payment_method", "currency", "time_of_day", "transaction_size", "hour_text", "weekday_text"]
+# What the features, the label and the result are made of.
+SOURCES = [
+    *("transaction_id", "customer_id", "transaction_date", "is_fraud", "amount", "transaction_hour", "day_of_week"),
+    *(name for name in CATEGORICAL if not name.endswith("_text")),
+]
 NUMERIC = ["log_amount", "customer_prior_rate", "customer_prior_rows_log", "customer_has_history"]
 
 

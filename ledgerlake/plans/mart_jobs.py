@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import diagnostics, features, marts, patterns, quality, staging
-from ledgerlake.operators.fraud import fraud_scores
+from ledgerlake.operators.fraud import SOURCES, fraud_scores
 from ledgerlake.operators.incremental import lookback_window as lookback_rows
 from ledgerlake.plans.inputs import enriched_from_messages, load_messages, raw_from_messages
 from ledgerlake.plans.transform import materialize
@@ -134,7 +134,7 @@ def fraud_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Fraud probability of every transaction dated on or after the cutoff, from
     a model trained on the labelled rows before it."""
     enriched = enriched_from_messages(load_messages(spark, root))
-    return fraud_scores(written(enriched, "fraud"), FRAUD_CUTOFF)
+    return fraud_scores(written(enriched.select(SOURCES), "fraud"), FRAUD_CUTOFF)
 
 
 def fraud_patterns(spark: SparkSession, root: str) -> DataFrame:
