@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.versions import latest_per_key
+from ledgerlake.session import STORED
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,7 +77,7 @@ def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "errorifexists") -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols`` to a new table, or
     add it to a stored one with ``append``."""
-    balanced(df, partition_cols).write.mode(mode).partitionBy(*partition_cols).parquet(path)
+    balanced(df, partition_cols).write.options(**STORED).mode(mode).partitionBy(*partition_cols).parquet(path)
 
 
 def table_name(path: str) -> str:
@@ -145,7 +146,7 @@ def replace_partitions(spark: SparkSession, path: str, contents: DataFrame, part
     a moved row twice but misses none.
     """
     folder = f"{work_root}/{uuid.uuid4().hex}"
-    balanced(contents, partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    balanced(contents, partition_cols).write.options(**STORED).partitionBy(*partition_cols).parquet(folder)
     switch_partitions(spark, path, folder, contents, partition_cols, touched)
 
 
@@ -181,7 +182,7 @@ def _move(fs, source, target) -> None:
 def move_into_place(df: DataFrame, path: str, folder: str) -> None:
     """Write ``df`` out of readers' sight, then move it to ``<path>/<folder>`` in one step."""
     staging = f"{path}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(staging)
+    df.write.options(**STORED).parquet(staging)
     fs, source = _fs(df.sparkSession, staging)
     _move(fs, source, _fs(df.sparkSession, f"{path}/{folder}")[1])
 
@@ -253,7 +254,7 @@ def replace_partitions_from(
     """
     folder = f"{work_root}/{uuid.uuid4().hex}"
     chosen = contents.filter(partition_filter)
-    balanced(chosen, partition_cols).write.partitionBy(*partition_cols).parquet(folder)
+    balanced(chosen, partition_cols).write.options(**STORED).partitionBy(*partition_cols).parquet(folder)
     homes = [spark.read.schema(contents.select(*partition_cols).schema).parquet(folder)]
     if table_exists(spark, path):
         homes.append(read_table(spark, path, partition_cols).filter(partition_filter))

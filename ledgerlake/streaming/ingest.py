@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlake.operators.ingest import bronze_rows, dead_letter_rows, prepare_messages
 from ledgerlake.schemas import PARTITION_COLUMNS
+from ledgerlake.session import STORED
 
 DEFAULT_TRIGGER = "30 seconds"
 
@@ -58,6 +59,7 @@ def write_lake_stream(rows: DataFrame, path: str, checkpoint: str, trigger: str
         rows.writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*PARTITION_COLUMNS)
+        .options(**STORED)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .queryName(name)

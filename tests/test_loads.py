@@ -16,6 +16,7 @@ from ledgerlake.plans.loader import constrained_load, incremental_load
 from ledgerlake.plans.stream_jobs import lake_schema, run_ingest
 from ledgerlake.plans.topic_jobs import land_card_export
 from ledgerlake.schemas import RAW_COLUMNS
+from ledgerlake.session import written
 from ledgerlake.sources.lake import read_table, replace_partitions_from
 from ledgerlake.sources.warehouse import append_load
 
@@ -79,3 +80,7 @@ def test_replaced_files_are_kept_and_not_read(spark, scratch):
     assert [tuple(r) for r in read_table(spark, path).collect()] == [(3, days[0])]
     files = spark.read.option("recursiveFileLookup", "true").parquet(work)
     assert sorted(r["id"] for r in files.collect()) == [1, 2, 3]
+
+
+def test_stored_rows_are_compressed_tightly(spark):
+    assert all(name.endswith(".zstd.parquet") for name in written(spark.range(3), "rows").inputFiles())
