@@ -216,7 +216,9 @@ def merge_by_key(
     columns = updates.columns
     # The update is read by several jobs below (touched partitions, the merge
     # itself); keep it rather than recompute it from its sources each time.
-    updates = persist_for_reuse(updates)
+    # One that the caller keeps stays kept for the caller's later jobs.
+    kept = updates.storageLevel != StorageLevel.NONE
+    updates = updates if kept else persist_for_reuse(updates)
     try:
         if not table_exists(spark, path):
             touched = _touched_partitions([updates], partition_cols)
@@ -236,7 +238,8 @@ def merge_by_key(
         replace_partitions(spark, path, merged.select(*columns), partition_cols, touched, work_root)
         return touched
     finally:
-        updates.unpersist()
+        if not kept:
+            updates.unpersist()
 
 
 def replace_partitions_from(

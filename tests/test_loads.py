@@ -17,7 +17,7 @@ from ledgerlake.plans.stream_jobs import lake_schema, run_ingest
 from ledgerlake.plans.topic_jobs import land_card_export
 from ledgerlake.schemas import RAW_COLUMNS
 from ledgerlake.session import written
-from ledgerlake.sources.lake import read_table, replace_partitions_from
+from ledgerlake.sources.lake import merge_by_key, persist_for_reuse, read_table, replace_partitions_from
 from ledgerlake.sources.warehouse import append_load
 
 
@@ -84,3 +84,10 @@ def test_replaced_files_are_kept_and_not_read(spark, scratch):
 
 def test_stored_rows_are_compressed_tightly(spark):
     assert all(name.endswith(".zstd.parquet") for name in written(spark.range(3), "rows").inputFiles())
+
+
+def test_a_merge_leaves_the_callers_rows_cached(spark, scratch):
+    rows = persist_for_reuse(spark.range(3).selectExpr("id", "id % 2 as part"))
+    merge_by_key(spark, f"{scratch}/table", rows, "id", ["part"], f"{scratch}/_staging")
+    assert rows.is_cached and rows.storageLevel.useMemory
+    rows.unpersist()
