@@ -162,6 +162,9 @@ def first_copies(docs: DataFrame) -> DataFrame:
     marks = written(marks.select(F.col("doc_id").alias("marked_id"), F.col("text_sha256").alias("marked_text"), "kept"), "copies")
     named = docs.withColumn("text_sha256", F.lower(F.hex(normalized_digest(F.col("text")))))
     same = (F.col("text_sha256") == F.col("marked_text")) & F.col("doc_id").eqNullSafe(F.col("marked_id"))
+    single = named.join(marks, same, "left_anti").select(docs.columns)
+    if marks.filter("kept").isEmpty():
+        return single
     # Only rows that repeat both id and text have to meet.
     repeated = named.join(marks.filter("kept"), same, "left_semi").dropDuplicates(names)
-    return named.join(marks, same, "left_anti").unionByName(repeated).select(docs.columns)
+    return single.unionByName(repeated.select(docs.columns))

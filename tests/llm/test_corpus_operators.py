@@ -403,3 +403,9 @@ def test_empty_tables(spark):
         quality.keep_documents(none, labels), decontaminate.find_contaminated(none, items), license_scan.scan_licenses(none),
     ]
     assert [r.count() for r in results] == [0] * 7
+
+
+def test_first_copies_without_repeated_ids_read_the_texts_once(spark):
+    kept = exact_dedup.first_copies(spark.createDataFrame([(1, "a b"), (2, "a  b"), (3, "c")], "doc_id long, text string"))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Union" not in kept._jdf.queryExecution().optimizedPlan().toString()
