@@ -31,7 +31,9 @@ SORTED_AT_ONCE = 1 << 18  # suffixes
 GATHERED_AT_ONCE = 16 << 20  # bytes of text whose anchors a task holds
 CUT_AT_ONCE = 4 << 20  # bytes of text whose stretches a task holds
 RANGE_TEXT = 4 << 20  # bytes of text for each range of keys, whose anchors and stretches a task holds
+LEAST_RANGE_TEXT = 1 << 20  # ranges below this size aren't worth a task of their own
 MOST_RANGES = 1 << 16
+RETURNED_AT_ONCE = 1 << 19  # shared anchors that a task collects before it sends them back
 
 _POWERS, _INVERSES = powers(CHUNK + MATCH), powers(CHUNK + MATCH, pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _VALUES = byte_values(np.zeros(256, bool), np.arange(256))
@@ -198,6 +200,50 @@ def _span_batch(rows: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(rows[:, i]) for i in range(3)], names=["doc_id", "first", "last"])
 
 
+def _by_bucket(held: list[tuple[np.ndarray, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """One row for each bucket of documents, with all ``held`` keys and owners that belong there."""
+    key, owner = (np.concatenate(column) for column in zip(*held, strict=True))
+    bucket = (mix(owner.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    key, owner, bucket = key[order], owner[order], bucket[order]
+    starts = _changes(bucket)
+    cells = [(pack(owner[i:j]), pack(key[i:j])) for i, j in zip(starts, np.append(starts, len(owner))[1:], strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), *(pa.array([c[i] for c in cells], pa.binary()) for i in (0, 1))], names=["bucket", "owners", "keys"])
+
+
+def shared_by_bucket(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Find the keys that several documents have, in blocks that come in order of key range.
+
+    They are collected over many ranges before they are sent to their documents' buckets.
+    A row for each range and bucket would make rows with the square of the table's size.
+    """
+    held, count = [], 0
+    blocks_in = (row for batch in batches for row in zip(*batch.columns, strict=True))
+    for number, blocks in groupby(blocks_in, key=lambda row: row[0].as_py()):
+        keys, owners, marks = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)]
+        for _, low, owner, doc_id, settled in blocks:
+            if doc_id.is_valid:
+                sent = np.frombuffer(settled.as_buffer(), np.int64)
+                held.append((sent, np.full(len(sent), doc_id.as_py())))
+                count += len(sent)
+            else:
+                keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number << 32)
+                owners.append(np.frombuffer(unpack(owner), np.int64))
+                marks.append(np.frombuffer(settled.as_buffer(), bool))
+        key = np.concatenate(keys)
+        order = np.argsort(key, kind="stable")
+        key, owner, settled = key[order], np.concatenate(owners)[order], np.concatenate(marks)[order]
+        sizes = np.diff(np.append(_changes(key), len(key)))
+        back = np.repeat(sizes > 1, sizes) & ~settled
+        held.append((key[back], owner[back]))
+        count += int(back.sum())
+        if count >= RETURNED_AT_ONCE:
+            yield _by_bucket(held, buckets)
+            held, count = [], 0
+    if count:
+        yield _by_bucket(held, buckets)
+
+
 def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
     """Anchor keys that several documents have, per document: doc_id, keys (packed).
 
@@ -205,7 +251,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
     of its own documents share and sends each key once, however common it is.  On the way
     back they travel packed by bucket of documents.
     """
-    buckets = 1 << bits
+    buckets = max(1, (1 << bits) // 4)  # a bucket's keys take less room than a range's keys and text
 
     def spread(keys: np.ndarray, owners: np.ndarray) -> list[tuple[int, bytes]]:
         order = np.argsort(owners, kind="stable")
@@ -237,33 +283,6 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
                 [pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=["key_range", "low", "owners", "doc_id", "keys"]
             )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks_in = (row for batch in batches for row in zip(*batch.columns, strict=True))
-        for number, blocks in groupby(blocks_in, key=lambda row: row[0].as_py()):
-            keys, owners, marks, rows = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, bool)], []
-            for _, low, owner, doc_id, settled in blocks:
-                if doc_id.is_valid:
-                    rows.append((doc_id.as_py(), settled.as_buffer().to_pybytes()))
-                else:
-                    keys.append(np.frombuffer(low.as_buffer(), np.uint32).astype(np.int64) | number << 32)
-                    owners.append(np.frombuffer(unpack(owner), np.int64))
-                    marks.append(np.frombuffer(settled.as_buffer(), bool))
-            key = np.concatenate(keys)
-            order = np.argsort(key, kind="stable")
-            key, owner, settled = key[order], np.concatenate(owners)[order], np.concatenate(marks)[order]
-            starts = _changes(key)
-            sizes = np.diff(np.append(starts, len(key)))
-            back = np.repeat(sizes > 1, sizes) & ~settled
-            sent = [np.frombuffer(packed, np.int64) for _, packed in rows]
-            key = np.concatenate([key[back], *sent])
-            owner = np.concatenate([owner[back], np.repeat(np.array([doc for doc, _ in rows], np.int64), list(map(len, sent)))])
-            order = np.argsort(owner % buckets, kind="stable")
-            key, owner = key[order], owner[order]
-            starts = _changes(owner % buckets)
-            ends = np.append(starts, len(owner))[1:]
-            cells = [(int(owner[i] % buckets), pack(owner[i:j]), pack(key[i:j])) for i, j in zip(starts, ends, strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array([c[i] for c in cells], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "owners", "keys"])
-
     def regroup(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (row for batch in batches for row in zip(*batch.columns, strict=True))
         for _, blocks in groupby(cells, key=lambda row: row[0].as_py()):
@@ -273,7 +292,7 @@ def repeated_anchors(docs: DataFrame, bits: int) -> DataFrame:
 
     blocks = docs.mapInArrow(gather, "key_range long, low binary, owners binary, doc_id long, keys binary")
     # Sorted by key range, a partition is compared range by range and never held whole.
-    shared = blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(compare, "bucket long, owners binary, keys binary")
+    shared = blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(lambda rows: shared_by_bucket(rows, buckets), "bucket long, owners binary, keys binary")
     return shared.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(regroup, "doc_id long, keys binary")
 
 
@@ -334,12 +353,13 @@ def repeated_spans(docs: DataFrame, bits: int) -> DataFrame:
 def range_bits(texts: DataFrame) -> int:
     """Into how many ranges (2 to this power) to cut the keys.
 
-    There are several for each task of a shuffle, and more where there is more text, so what
-    a range holds doesn't grow with the table.
+    There are several for each task of a shuffle, as far as there is text for them, and more
+    where there is more text, so what a range holds doesn't grow with the table.
     """
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(4 * tasks, -(-size // RANGE_TEXT)) - 1, MOST_RANGES - 1).bit_length()
+    ranges = max(min(4 * tasks, size // LEAST_RANGE_TEXT), -(-size // RANGE_TEXT), 1)
+    return min(ranges - 1, MOST_RANGES - 1).bit_length()
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

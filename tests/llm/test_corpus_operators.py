@@ -13,6 +13,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -187,6 +188,32 @@ def test_more_text_gets_more_key_ranges(docs, monkeypatch):
     assert suffix_dedup.range_bits(docs) > few
 
 
+def test_little_text_gets_few_key_ranges_however_many_tasks_there_are(spark, docs):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 500)
+    try:
+        assert suffix_dedup.range_bits(docs) <= 1
+    finally:
+        spark.conf.set(name, before)
+
+
+def test_shared_anchors_of_many_ranges_return_in_one_row_for_each_bucket():
+    # Made-up anchors: 300 ranges, in each of which the same 200 documents share two keys.
+    owners = np.repeat(np.arange(-100, 100), 2)
+    low = np.tile(np.array([3, 9], np.uint32), 200)
+    row = (low.tobytes(), suffix_dedup.pack(owners), None, np.zeros(400, bool).tobytes())
+    columns = [pa.array(range(300)), *(pa.array([cell] * 300, kind) for cell, kind in zip(row, (pa.binary(), pa.binary(), pa.int64(), pa.binary())))]
+    batch = pa.RecordBatch.from_arrays(columns, names=["key_range", "low", "owners", "doc_id", "keys"])
+    found = list(suffix_dedup.shared_by_bucket(iter([batch]), 8))
+    assert sum(map(len, found)) <= 8
+    got = Counter()
+    for cell in found:
+        for owner, key in zip(cell["owners"], cell["keys"]):
+            got.update(zip(*(np.frombuffer(suffix_dedup.unpack(x), np.int64).tolist() for x in (owner, key))))
+    assert got == Counter((doc, number << 32 | key) for doc in range(-100, 100) for number in range(300) for key in (3, 9))
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, texts):
     columns = ["doc_id", "size", "source_size", "target", "taken"]
     first = _rows(mixing.mix_sources(docs), *columns)
