@@ -1,8 +1,9 @@
 """Exact self-join of documents by the Jaccard similarity of their word shingles.
 
-Candidates: the hash range is cut into more parts than two similar sets can differ in, so
-similar sets agree in a whole part.  Sets that share a part's content are joined into
-groups, which grow with the corpus and mostly hold sets that are not similar.  They are
+A set with too many shingles that no other set has is similar to none, which settles most
+of them.  Candidates among the others: the hash range is cut into more parts than two
+similar sets can differ in, so similar sets agree in a whole part.  Sets that share a part's
+content are joined into groups, which can hold many sets that are not similar.  They are
 compared in size-banded tiles by small bitmap signatures, whose differing bits bound the
 overlap from above.  Only what remains linked is fetched, and its sorted shingles are
 intersected in tiles of the same kind.
@@ -12,19 +13,22 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text_arrays import mix, releasing, shingle_hashes, text_bytes, text_slices, word_hashes
+from ledgerlake.llm.suffix_dedup import range_bits
+from ledgerlake.llm.text_arrays import mix, pack, releasing, shingle_hashes, text_bytes, text_slices, unpack, word_hashes
 from ledgerlake.operators.graph import connected_components
 from ledgerlake.session import new_work_path, written
 
 MOST_FILTER_BITS = 1 << 27  # texts are filtered with a bitmap of at most this many ids' slots
 TILE_SHINGLES = 1_500_000  # a tile's side holds about this many shingles
 KEYED_AT_ONCE, DESCRIBED_AT_ONCE = 16 << 20, 4 << 20  # bytes of text whose keys, or sets, a task holds
+COUNTS_AT_ONCE = 1 << 20  # sets whose own shingles a task counts before it sends the counts on
 FIRST, LAST = np.uint64(0), np.uint64(2**64 - 1)
 
 
@@ -97,16 +101,105 @@ def link_equal_keys(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, n
     return keys[heads], owners[heads], np.unique(np.stack((owners[other], lead[other]), axis=1), axis=0)
 
 
-def candidate_pairs(docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _add_counts(totals: dict[int, np.ndarray], part: int, counts: np.ndarray) -> None:
+    short, long = sorted((totals.get(part, counts[:0]), counts), key=len)
+    totals[part] = np.append(long[: len(short)] + short, long[len(short) :])
+
+
+def linkable_sets(docs: DataFrame, width: int, percent: int, bits: int) -> DataFrame:
+    """Digests of the sets that may be similar to another one; all that are, and few others.
+
+    Similar sets share ``percent`` of the shingles of each.  So a set is left out when more
+    than the rest of its shingles stand in no other set.  Half of the hashes are enough to
+    tell for most sets.  They travel packed, one block per batch of texts and key range.
+    """
+    buckets = max(1, (1 << bits) // 4)
+    rows_of = lambda batches: (row for batch in batches for row in zip(*batch.columns, strict=True))
+    binary = lambda rows, first, names: pa.RecordBatch.from_arrays(
+        [pa.array([r[i] for r in rows], pa.int64() if i < first else pa.binary()) for i in range(len(names))], names=names
+    )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, KEYED_AT_ONCE):
+            sizes, found = {}, [np.empty(0, np.uint64)]
+            for text in batch["text"]:
+                shingles = shingle_set(text_bytes(text), width)
+                name = set_digest(shingles)
+                if len(shingles) and name not in sizes:
+                    half = shingles[: np.searchsorted(shingles, np.uint64(1 << 63))]
+                    found.append((half << np.uint64(1)) >> np.uint64(32 - bits))
+                    sizes[name] = len(shingles), len(half)
+            if not sizes:
+                continue
+            names, (size, halves) = np.array(list(sizes), np.int64), np.array(list(sizes.values()), np.int64).T
+            keys, first, times = np.unique(np.concatenate(found), return_index=True, return_counts=True)
+            # What several sets of this batch have is sent once, as the property of none of them.
+            owners = np.where(times > 1, len(names), np.repeat(np.arange(len(names)), halves)[first]).astype(np.uint32)
+            part = set_digest(names.view(np.uint64))
+            cuts = [0, *np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32)), len(keys)]
+            low = keys.astype(np.uint32)
+            rows = [(i, part, pack(np.diff(low[a:b], prepend=np.uint32(0))), pack(owners[a:b]), None) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            rows.append((part % (1 << bits), part, None, None, pack(np.stack((names, size * (100 - percent) // 100)))))
+            yield binary(rows, 2, ["key_range", "part", "low", "owners", "sets"])
+
+    def packed(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        rows = []
+        for bucket, parts in groupby(sorted(totals, key=lambda part: part % buckets), key=lambda part: part % buckets):
+            some = list(parts)
+            rows.append((bucket, pack(np.array([(part, len(totals[part])) for part in some])), pack(np.concatenate([totals[part] for part in some])), None))
+        return binary(rows, 1, ["bucket", "parts", "counts", "sets"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for _, blocks in groupby(rows_of(batches), key=lambda row: row[0].as_py()):
+            parts, keys, owners = [], [np.empty(0, np.uint32)], []
+            for _, part, low, owner, sets in blocks:
+                if sets.is_valid:
+                    number = part.as_py()
+                    yield binary([(number % buckets, pack(np.array([(number, 0)])), None, sets.as_py())], 1, ["bucket", "parts", "counts", "sets"])
+                else:
+                    parts.append(part.as_py())
+                    keys.append(np.cumsum(np.frombuffer(unpack(low), np.uint32), dtype=np.uint32))
+                    owners.append(np.frombuffer(unpack(owner), np.uint32))
+            _, first, times = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+            alone = np.zeros(sum(map(len, keys)), bool)
+            alone[first[times == 1]] = True
+            for part, owner, own in zip(parts, owners, np.split(alone, np.cumsum(list(map(len, owners)))), strict=False):
+                _add_counts(totals, part, np.bincount(owner[own]))
+            if sum(map(len, totals.values())) >= COUNTS_AT_ONCE:
+                yield packed(totals)
+                totals = {}
+        if totals:
+            yield packed(totals)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, cells in groupby(rows_of(batches), key=lambda row: row[0].as_py()):
+            totals, described = {}, {}
+            for _, parts, counts, sets in cells:
+                numbers, lengths = np.frombuffer(unpack(parts), np.int64).reshape(-1, 2).T
+                if sets.is_valid:
+                    described[int(numbers[0])] = np.frombuffer(unpack(sets), np.int64).reshape(2, -1)
+                else:
+                    for part, own in zip(numbers.tolist(), np.split(np.frombuffer(unpack(counts), np.int64), np.cumsum(lengths)), strict=False):
+                        _add_counts(totals, part, own)
+            for part, (names, most) in described.items():
+                _add_counts(totals, part, np.zeros(len(names), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(names[totals[part][: len(names)] <= most])], names=["digest"])
+
+    blocks = docs.select("text").mapInArrow(releasing(gather), "key_range long, part long, low binary, owners binary, sets binary")
+    counts = blocks.repartition("key_range").sortWithinPartitions("key_range").mapInArrow(releasing(count), "bucket long, parts binary, counts binary, sets binary")
+    return counts.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(releasing(judge), "digest long").distinct()
+
+
+def candidate_pairs(docs: DataFrame, width: int, percent: int, bits: int) -> DataFrame:
     """Pairs (a, b) of set digests that tie together all sets with a common key.
 
     Keys travel packed, one block per task and key range.  Each task first ties its own
     sets, and sends every key once, so a key that a third of all documents have reaches
     the next stage once per task.
     """
-    # A block stands for the upper bits of its keys, and the next 32 bits are sent.  Keys that
-    # agree by chance only add candidates.
-    bits = (4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length()
+    # A block stands for the upper ``bits`` of its keys, and the next 32 bits are sent.  Keys
+    # that agree by chance only add candidates.
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, KEYED_AT_ONCE):
@@ -328,7 +421,9 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups.write.parquet(f"{work}/groups")
     groups = spark.read.parquet(f"{work}/groups")
 
-    candidates = connected_components(candidate_pairs(docs, width, percent))
+    bits = range_bits(docs)
+    linkable = written(groups.join(linkable_sets(docs, width, percent, bits), "digest").select("rep"), "linkable-sets")
+    candidates = connected_components(candidate_pairs(_texts_of(docs, linkable), width, percent, bits))
     members = groups.join(candidates, F.col("digest") == F.col("node")).select("rep", "n", "component")
     tiles = written(_tiles(members, percent), "similar-tiles")
     maps = sets.select(F.col("doc_id").alias("rep"), "n", "map")

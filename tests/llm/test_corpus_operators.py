@@ -118,6 +118,18 @@ def test_tiles_of_a_large_group(docs, texts, monkeypatch):
     assert _rows(jaccard_join.similar_documents(docs), "doc_id", "component_id") == whole
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, monkeypatch):
+    rng = random.Random(12)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    passage, text = words(60), words(200)
+    rows = [(i, f"{words(70)} {passage} {words(70)}") for i in range(80)] + [(100, text), (90, f"{text} more")]
+    docs, compared, tiles = spark.createDataFrame(rows, "doc_id long, text string").repartition(5), [], jaccard_join._tiles
+    monkeypatch.setattr(jaccard_join, "_tiles", lambda members, percent: compared.append({r["rep"] for r in members.collect()}) or tiles(members, percent))
+    got = _rows(jaccard_join.similar_documents(docs), "doc_id", "component_id")
+    assert got == {(i, i) for i in range(80)} | {(90, 90), (100, 90)}
+    assert compared == [{90, 100}] * 2
+
+
 def _without_repeats(texts: dict[int, str | None]) -> set[tuple]:
     seen: set[bytes] = set()
     want = set()
