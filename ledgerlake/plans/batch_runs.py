@@ -22,7 +22,8 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the seven published models after a first run over the raw
     table of all messages."""
     warehouse = f"{new_work_path(spark, 'marts')}/warehouse"
-    return build_all(spark, raw_from_messages(load_messages(spark, root)), warehouse, MARTS_RUN_DATE)
+    raw = written(raw_from_messages(load_messages(spark, root)), "raw")
+    return build_all(spark, raw, warehouse, MARTS_RUN_DATE)
 
 
 def nightly_run(spark: SparkSession, root: str, run_date: dt.date = MARTS_RUN_DATE) -> DataFrame:

@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import marts, staging
-from ledgerlake.operators.incremental import DEFAULT_LOOKBACK_DAYS
+from ledgerlake.operators.incremental import DEFAULT_LOOKBACK_DAYS, as_date
 from ledgerlake.plans.lake_jobs import merge_fact, read_fact, write_fact
-from ledgerlake.sources.lake import persist_for_reuse, table_exists
+from ledgerlake.sources.lake import table_exists
 from ledgerlake.sources.warehouse import register_table
 
 VIEWS = ["stage_transactions", "stage_merchants", "enrich_transactions"]
@@ -67,6 +67,16 @@ def read_published(spark: SparkSession, name: str, warehouse: str) -> DataFrame:
     return spark.table(f"{warehouse_database(spark, warehouse)}.{name}")
 
 
+def recent_partitions(enriched: DataFrame, as_of: dt.date, days: int) -> DataFrame:
+    """Leave out the raw table's partitions of event days before ``as_of - days``.
+
+    Rows lie in the partition of their transaction date, so no row of the lookback
+    window is lost, and the older partitions aren't read.
+    """
+    day = F.make_date("partition_year", "partition_month", "partition_day")
+    return enriched.filter(F.coalesce(day >= F.date_sub(as_date(as_of), days), F.lit(True)))
+
+
 def build_marts(
     spark: SparkSession,
     raw: DataFrame,
@@ -74,18 +84,22 @@ def build_marts(
     run_date: dt.date | None = None,
     days: int = DEFAULT_LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Build every model from ``raw`` and report (table_name, rows) per object."""
-    raw = persist_for_reuse(raw)
+    """Build every model from ``raw`` and report (table_name, rows) per object.
+
+    ``raw`` should be a stored table: each model reads the columns it needs from it,
+    which takes far less time than keeping whole enriched rows for all of them.
+    """
     staged = staging.stage_transactions(raw)
     merchants = staging.stage_merchants(raw)
-    enriched = persist_for_reuse(staging.enrich_transactions(staged))
+    enriched = staging.enrich_transactions(staged)
     materialize(spark, staged, "stage_transactions", "view")
     materialize(spark, merchants, "stage_merchants", "view")
     materialize(spark, enriched, "enrich_transactions", "view")
 
     fact_path = f"{warehouse}/fact_transactions"
     if table_exists(spark, fact_path):
-        merge_fact(spark, fact_path, enriched, run_date or dt.date.today(), days, f"{warehouse}/_staging")
+        as_of = run_date or dt.date.today()
+        merge_fact(spark, fact_path, recent_partitions(enriched, as_of, days), as_of, days, f"{warehouse}/_staging")
     else:
         write_fact(enriched, fact_path)
 
@@ -102,8 +116,6 @@ def build_marts(
     counts = [(name, spark.table(name).count()) for name in VIEWS]
     counts.append(("fact_transactions", read_fact(spark, fact_path).count()))
     counts += [(name, read_published(spark, name, warehouse).count()) for name in REBUILT]
-    enriched.unpersist()
-    raw.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows bigint").select(
         "table_name", F.col("rows").cast("bigint")
     )

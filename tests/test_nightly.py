@@ -8,8 +8,14 @@ import pytest
 
 from ledgerlake.operators.order_stats import BUCKET_WIDTH, median_distinct
 from ledgerlake.operators.quality import CheckFailed
+from ledgerlake.operators.versions import VERSION_ORDER, latest_transaction_versions
+from ledgerlake.plans import transform
+from ledgerlake.plans.inputs import load_messages
 from ledgerlake.plans.lake_jobs import loader_tables
 from ledgerlake.plans.nightly import require_fresh_lake, run_steps
+from ledgerlake.schemas import PARTITION_COLUMNS
+from ledgerlake.sources.lake import merge_by_key, read_table
+from topic_builder import event, message, write_topic
 
 
 def test_errors_are_retried_and_the_last_one_is_kept(spark):
@@ -60,3 +66,23 @@ def test_median_of_distinct_values(spark):
     rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v long")
     got = {r["g"]: r["median"] for r in median_distinct(rows, "g", "v").collect()}
     assert got == {"odd": 2, "even": (far + 3) // 2, "one": 7, "far": (2 * far + 1) // 2}
+
+
+def test_a_later_build_reads_only_recent_days_for_the_fact(spark, scratch, tmp_path, monkeypatch):
+    # Made-up payments, one a day from June 1 to 9.
+    sent = [
+        message(0, day, dt.datetime(2025, 6, day, 12), event(f"T{day}", "C1", "Shop", "Food", 10.0 * day, "SUCCESS", "UPI", f"2025-06-{day:02}T10:00:00", 0))
+        for day in range(1, 10)
+    ]
+    rows = latest_transaction_versions(load_messages(spark, write_topic(str(tmp_path), sent)))
+    load = lambda some: merge_by_key(spark, f"{scratch}/raw", some, "transaction_id", PARTITION_COLUMNS, f"{scratch}/_staging", VERSION_ORDER)
+    build = lambda day: transform.build_marts(spark, read_table(spark, f"{scratch}/raw"), f"{scratch}/warehouse", dt.date(2025, 6, day))
+    load(rows.filter("day < 9"))
+    build(8)
+
+    read, merge = [], transform.merge_fact
+    monkeypatch.setattr(transform, "merge_fact", lambda spark, path, enriched, *rest: (read.extend(enriched.inputFiles()), merge(spark, path, enriched, *rest)))
+    load(rows.filter("day = 9"))
+    counts = {r["table_name"]: r["rows"] for r in build(9).collect()}
+    assert {int(f.split("/day=")[1].split("/")[0]) for f in read} == {6, 7, 8, 9}
+    assert counts["fact_transactions"] == counts["enrich_transactions"] == counts["daily_revenue_summary"] == 9
